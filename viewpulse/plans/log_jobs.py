@@ -34,22 +34,24 @@ def guide_logs(spark: SparkSession, tables: str) -> DataFrame:
     return L.validated_log_fields(guide_lines(spark, tables))
 
 
-# DuckDB: typed fields of guide log lines, split like Java (trailing empty
-# fields dropped) with the channel parsed strictly after trimming U+0000-U+0020.
-GUIDE_LOG_FIELDS_SQL = r"""
+# DuckDB: typed fields of log lines, split like Java (trailing empty fields
+# dropped) with the channel parsed strictly after trimming U+0000-U+0020.
+LOG_FIELDS_SQL_TEMPLATE = r"""
 WITH split_lines AS (
-  SELECT file_name, line_no, received_at, value,
+  SELECT file_name, line_no, {received_at} AS received_at, value,
          CASE WHEN value = '' THEN ['']
               WHEN rtrim(value, '|') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(value, '|'), '|') END AS p
-  FROM guide_log_lines),
+  FROM {table}),
 logs AS (
-  SELECT file_name, line_no, received_at, p[1] AS created, p[2] AS device, p[3] AS page,
-         p[4] AS provider, p[5] AS category,
+  SELECT file_name, line_no, received_at, value, len(p) AS n_fields, p[1] AS created, p[2] AS device,
+         p[3] AS page, p[4] AS provider, p[5] AS category,
          CASE WHEN regexp_matches(regexp_replace(p[6], '^[\x01-\x20]+|[\x01-\x20]+$', '', 'g'), '^[+-]?[0-9]+$')
               THEN TRY_CAST(regexp_replace(p[6], '^[\x01-\x20]+|[\x01-\x20]+$', '', 'g') AS INTEGER) END AS channel
   FROM split_lines)
 """
+GUIDE_LOG_FIELDS_SQL = LOG_FIELDS_SQL_TEMPLATE.format(table="guide_log_lines", received_at="received_at")
+EXPORT_LOG_FIELDS_SQL = LOG_FIELDS_SQL_TEMPLATE.format(table="export_log_lines", received_at="NULL")
 
 
 def parse_logs(spark: SparkSession, tables: str) -> DataFrame:
@@ -360,3 +362,25 @@ def log_line_validation(spark: SparkSession, tables: str) -> DataFrame:
             ((F.col("status") == L.STATUS_OK) & (F.length("created") < 13)).alias("short_created"),
         ))
     return sources[0].unionByName(sources[1])
+
+
+LATE_LOG_LINES_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, value FROM guide_log_lines),
+f AS (SELECT file_name, line_no, split_part(value, '|', 1) AS created,
+             regexp_extract(file_name, 'pv/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 1) AS fd,
+             regexp_extract(file_name, 'pv/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 2) AS fh FROM d),
+g AS (SELECT *, substr(created, 1, 13) AS lh FROM f
+      WHERE regexp_full_match(substr(created, 1, 13), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3])') AND fd <> ''),
+h AS (SELECT file_name, line_no, created,
+             CAST(date_diff('day', TRY_CAST(substr(lh, 1, 10) AS DATE), TRY_CAST(fd AS DATE)) * 24
+                  + CAST(fh AS INTEGER) - CAST(substr(lh, 12, 2) AS INTEGER) AS INTEGER) AS lateness_hours FROM g)
+SELECT * FROM h WHERE lateness_hours > 0
+"""
+
+_LINE_STATUS = ("CASE WHEN n_fields < 6 THEN 'missing_channel' WHEN channel IS NULL THEN 'bad_channel' ELSE 'ok' END")
+LOG_LINE_STATUS_SQL = (
+    "SELECT * FROM (" + GUIDE_LOG_FIELDS_SQL + f"SELECT 'guide' AS source, file_name, line_no, {_LINE_STATUS} AS status, "
+    f"({_LINE_STATUS} = 'ok' AND length(created) < 13) AS short_created FROM logs) UNION ALL SELECT * FROM ("
+    + EXPORT_LOG_FIELDS_SQL + f"SELECT 'export' AS source, file_name, line_no, {_LINE_STATUS} AS status, "
+    f"({_LINE_STATUS} = 'ok' AND coalesce(length(created) < 13, false)) AS short_created FROM logs)"
+)
