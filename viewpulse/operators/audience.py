@@ -30,20 +30,17 @@ def with_audience_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def _line_ref(lines: DataFrame, value: str) -> Column:
-    pieces = [F.lit("malformed audience line")]
-    if "file_name" in lines.columns and "line_no" in lines.columns:
-        pieces += [F.lit(" at "), F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
-                   F.coalesce(F.col("line_no").cast("string"), F.lit("?"))]
-    pieces += [F.lit(": '"), F.coalesce(F.substring(F.col(value), 1, 200), F.lit("<null>")), F.lit("'")]
-    return F.concat(*pieces)
+def _line_ref(value: str) -> Column:
+    # Only the line itself: naming lineage columns here would make every scan
+    # read them.  The validation jobs report locations of bad lines.
+    return F.concat(F.lit("malformed audience line: '"), F.coalesce(F.substring(F.col(value), 1, 200), F.lit("<null>")), F.lit("'"))
 
 
 def parse_audiences(lines: DataFrame, value: str = "value") -> DataFrame:
     """``ca_id, clients`` (plus the input's other columns) for every line;
     the job fails on the first line without a client field."""
     fields = with_audience_fields(lines, value)
-    return require(fields, F.col("valid"), _line_ref(lines, value)).drop("valid", value)
+    return require(fields, F.col("valid"), _line_ref(value)).drop("valid", value)
 
 
 def audience_edges(audiences: DataFrame) -> DataFrame:

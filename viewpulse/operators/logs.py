@@ -56,19 +56,16 @@ def with_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def _line_ref(lines: DataFrame, value: str) -> Column:
-    pieces = [F.lit("malformed log line")]
-    if "file_name" in lines.columns and "line_no" in lines.columns:
-        pieces += [F.lit(" at "), F.coalesce(F.col("file_name"), F.lit("?")), F.lit(":"),
-                   F.coalesce(F.col("line_no").cast("string"), F.lit("?"))]
-    pieces += [F.lit(": '"), F.coalesce(F.substring(F.col(value), 1, 200), F.lit("<null>")), F.lit("'")]
-    return F.concat(*pieces)
+def _line_ref(value: str) -> Column:
+    # Only the line itself: naming lineage columns here would make every scan
+    # read them.  The validation jobs report locations of bad lines.
+    return F.concat(F.lit("malformed log line: '"), F.coalesce(F.substring(F.col(value), 1, 200), F.lit("<null>")), F.lit("'"))
 
 
 def validated_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     """All fields of every line; the job fails on the first invalid line."""
     fields = with_log_fields(lines, value)
-    return require(fields, F.col("status") == STATUS_OK, _line_ref(lines, value)).drop("status")
+    return require(fields, F.col("status") == STATUS_OK, _line_ref(value)).drop("status")
 
 
 def parse_logs(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -81,6 +81,11 @@ EXPORT_QUARANTINE_SQL = EXPORT_LOG_FIELDS_SQL + (
     "FROM logs WHERE channel IS NULL")
 
 
+# DuckDB: partner export lines that load into the log table.
+EXPORT_LOADED_LOGS_SQL = EXPORT_LOG_FIELDS_SQL + (
+    "SELECT created, provider, category, channel FROM logs WHERE channel IS NOT NULL")
+
+
 def all_sources_channel_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Views per channel over guide logs and valid partner lines together;
     the left-out partner lines go to a quarantine table with their reason."""
