@@ -16,14 +16,42 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """True for a ``.parquet`` path or a folder holding Parquet files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "*.parquet"))
+    return found is not None and len(found) > 0
+
+
 def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Lines from text files (``value``, plus ``file_name``) or a Parquet table.
 
     Text is read with Spark's line reader, never the CSV reader, so quotes
-    and commas stay part of the line.  ``fmt`` defaults to Parquet for paths
-    ending in ``.parquet`` and to text otherwise.
+    and commas stay part of the line.  ``fmt`` defaults to Parquet for a
+    ``.parquet`` path or a folder of Parquet files, and to text otherwise.
     """
-    fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "text")
+    fmt = fmt or ("parquet" if holds_parquet(spark, path) else "text")
     if fmt == "parquet":
         return spark.read.parquet(path)
     return spark.read.text(path).withColumn("file_name", F.input_file_name())

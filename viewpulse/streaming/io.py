@@ -15,12 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+from viewpulse.sources.files import is_file, path_exists
 
 
 def stream_table(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,7 +27,7 @@ def stream_table(spark: SparkSession, source: str, max_files_per_trigger: int |
     """
     schema = spark.read.parquet(source).schema
     path = source
-    if _is_file(spark, source):
+    if is_file(spark, source):
         head, tail = posixpath.split(source.rstrip("/"))
         path = posixpath.join(head, f"[{tail[0]}]{tail[1:]}")
     reader = spark.readStream.schema(schema)
@@ -59,17 +54,11 @@ def run_available(writer, checkpoint: str) -> None:
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """All batch folders with their ``batch_id``; empty when none was written."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def latest_per_key(batches: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For every key, the values written by the latest batch."""
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
