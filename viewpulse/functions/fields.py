@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 # Java's String.trim() removes every code point from U+0000 to U+0020.
-_EDGE_CONTROL_CHARS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JAVA_TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 # A word: ASCII letters, digits and underscore only.  Java's '$' also
 # matches before one final line terminator, which the word rule keeps.
@@ -50,7 +50,7 @@ def java_split(c: ColumnLike, delimiter: str) -> Column:
 
 def parse_int32(c: ColumnLike) -> Column:
     """Strict 32-bit integer, or null where Java's parseInt(trim) would throw."""
-    stripped = F.regexp_replace(_col(c), _EDGE_CONTROL_CHARS, "")
+    stripped = F.trim(_col(c), F.lit(JAVA_TRIM_CHARS))
     return F.when(stripped.rlike(_SIGNED_DIGITS), stripped.try_cast("int"))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.fields import day_hour, java_split, parse_int32, require
+from viewpulse.functions.fields import day_hour, parse_int32, require
 from viewpulse.operators.ranking import top_k
 
 LOG_HEADER = "created|device|page|provider|category|channel"
@@ -25,30 +25,37 @@ MISSING_CHANNEL = "missing_channel"
 BAD_CHANNEL = "bad_channel"
 
 
-def _parts(value: str = "value") -> Column:
-    return java_split(value, "|")
+def _log_parts(value: str) -> Column:
+    # Fields 0 to 5 plus the rest of the line.  For a line whose field 5 is a
+    # valid channel this equals Java's split, which differs only by dropping
+    # trailing empty fields.
+    return F.split(F.col(value), r"\|", 7)
+
+
+def _java_field_count(value: str) -> Column:
+    """Fields Java's split would keep (capped at 6): trailing empties dropped."""
+    return F.size(F.split(F.rtrim(F.col(value), F.lit("|")), r"\|", 6))
 
 
 def with_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the typed fields and a ``status`` to every line, never failing.
 
-    ``status`` is 'ok', 'missing_channel' (fewer than six fields) or
-    'bad_channel' (field 5 is not a 32-bit integer).
+    ``status`` is 'ok', 'missing_channel' (fewer than six fields once
+    trailing empty fields are dropped) or 'bad_channel' (field 5 is not a
+    32-bit integer).
     """
-    parts = _parts(value)
-    staged = lines.withColumn("_parts", parts)
+    staged = lines.withColumn("_parts", _log_parts(value))
     p = F.col("_parts")
-    channel = parse_int32(F.get(p, 5))
     return (
         staged.withColumn("created", F.get(p, 0))
         .withColumn("device", F.get(p, 1))
         .withColumn("page", F.get(p, 2))
         .withColumn("provider", F.get(p, 3))
         .withColumn("category", F.get(p, 4))
-        .withColumn("channel", channel)
+        .withColumn("channel", parse_int32(F.get(p, 5)))
         .withColumn(
             "status",
-            F.when(F.coalesce(F.size(p), F.lit(0)) < 6, F.lit(MISSING_CHANNEL))
+            F.when(F.coalesce(_java_field_count(value), F.lit(0)) < 6, F.lit(MISSING_CHANNEL))
             .when(F.col("channel").isNull(), F.lit(BAD_CHANNEL))
             .otherwise(F.lit(STATUS_OK)),
         )
@@ -63,9 +70,23 @@ def _line_ref(value: str) -> Column:
 
 
 def validated_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """All fields of every line; the job fails on the first invalid line."""
-    fields = with_log_fields(lines, value)
-    return require(fields, F.col("status") == STATUS_OK, _line_ref(value)).drop("status")
+    """All fields of every line; the job fails on the first invalid line.
+
+    A line is valid exactly when field 5 parses, so the check needs no
+    field count: a missing field 5 parses as null.
+    """
+    staged = lines.withColumn("_parts", _log_parts(value))
+    p = F.col("_parts")
+    fields = (
+        staged.withColumn("created", F.get(p, 0))
+        .withColumn("device", F.get(p, 1))
+        .withColumn("page", F.get(p, 2))
+        .withColumn("provider", F.get(p, 3))
+        .withColumn("category", F.get(p, 4))
+        .withColumn("channel", parse_int32(F.get(p, 5)))
+        .drop("_parts")
+    )
+    return require(fields, F.col("channel").isNotNull(), _line_ref(value))
 
 
 def parse_logs(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -20,7 +20,10 @@ groups are blocked explicitly:
   spreads over many tasks, while ordinary groups (one block) join as usual;
 * the degree table that picks the block counts is an aggregate; Spark's
   adaptive execution broadcasts the hot-group list when it is small and
-  falls back to a shuffled join (with skew splitting) when it is not.
+  falls back to a shuffled join (with skew splitting) when it is not;
+* the weighted table feeds the degrees and both join sides, so it is
+  written once to the checkpoint folder instead of being recomputed from
+  the raw input for each of them.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.sources.workspace import materialize
+
 DEFAULT_BLOCK = 1024
 
 
@@ -60,7 +65,7 @@ def item_pairs_within_groups(
     ``names`` gives the two item column names.
     """
     first, second = names or (f"{item}_1", f"{item}_2")
-    tagged = _blocked(weighted, group, block)
+    tagged = _blocked(materialize(weighted), group, block)
     own_block = F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = tagged.select(

@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables (``<dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread the rows of a source that yields fewer partitions than the
+    cluster has cores (a few large row groups or unsplittable gzip files),
+    so that line parsing does not run in a handful of tasks.  Large inputs
+    already have many partitions and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,8 +64,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     """
     fmt = fmt or ("parquet" if holds_parquet(spark, path) else "text")
     if fmt == "parquet":
-        return spark.read.parquet(path)
-    return spark.read.text(path).withColumn("file_name", F.input_file_name())
+        return ensure_parallelism(spark.read.parquet(path))
+    return ensure_parallelism(spark.read.text(path).withColumn("file_name", F.input_file_name()))
 
 
 def write_lines(df: DataFrame, path: str, value: str | Column = "value") -> None:

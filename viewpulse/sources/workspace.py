@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -41,3 +41,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
     return f"{work_root(spark)}/viewpulse/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a plan reads the same intermediate several times (Spark would
+    otherwise recompute it per branch) and where a long lineage should be cut
+    so that a lost executor does not force recomputation from the input.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
