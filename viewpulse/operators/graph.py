@@ -52,34 +52,43 @@ def component_sizes(labels: DataFrame, node: str) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tolerance: float = 1e-8, max_iterations: int = 500) -> DataFrame:
+             tolerance: float = 1e-6, max_iterations: int = 500, check_every: int = 5) -> DataFrame:
     """``(node, rank)``: weighted PageRank over directed edges.
 
     A node passes ``damping`` of its rank to its out-neighbours in
-    proportion to edge weight; teleport is uniform.  Every node must have
-    out-edges (true for an undirected graph given in both directions).
-    Iterates until no rank changes by more than ``tolerance`` relative to
-    itself; the error left is then about tolerance * damping / (1 - damping).
+    proportion to edge weight; teleport is uniform over the nodes with
+    out-edges (every node of an undirected graph given in both directions).
+
+    The transition table (plus a zero-weight self-row per node, so every
+    node receives a sum) is hash-partitioned by source and cached once: a
+    round is one join that moves only the rank table and one aggregate.
+    Each round refers to the previous ranks once, so the plan grows by one
+    join per round; it is checkpointed every ``check_every`` rounds, when the
+    largest relative change since the last checkpoint is compared with
+    ``tolerance`` (the error left is of the same order).
     """
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
-    transitions = (edges.join(out_weight, src)
-                   .select(src, dst, (F.col(weight) / F.col("_out")).alias("_p"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = transitions.select(F.col(src).alias("node")).distinct()
+    moves = edges.join(out_weight, src).select(src, dst, (F.col(weight) / F.col("_out")).alias("_p"))
+    nodes = moves.select(F.col(src).alias("node")).distinct().checkpoint(eager=True)
     n = nodes.count()
+    stays = nodes.select(F.col("node").alias(src), F.col("node").alias(dst), F.lit(0.0).alias("_p"))
+    transitions = moves.unionByName(stays).repartition(partitions, src).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    previous = ranks
     try:
-        for _ in range(max_iterations):
-            contrib = (transitions.join(ranks.withColumnRenamed("node", src), src)
-                       .groupBy(F.col(dst).alias("node")).agg(F.sum(F.col("_p") * F.col("rank")).alias("_in")))
-            fresh = (ranks.join(contrib, "node", "left")
-                     .select("node", F.col("rank").alias("_old"),
-                             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-            fresh = fresh.checkpoint(eager=True)
-            change = fresh.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0] or 0.0
-            ranks = fresh.drop("_old")
-            if change < tolerance:
-                break
+        for iteration in range(1, max_iterations + 1):
+            ranks = (transitions.join(ranks.withColumnRenamed("node", src), src)
+                     .groupBy(F.col(dst).alias("node"))
+                     .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("_p") * F.col("rank"))).alias("rank")))
+            if iteration % check_every == 0:
+                ranks = ranks.checkpoint(eager=True)
+                change = (ranks.join(previous.withColumnRenamed("rank", "_old"), "node")
+                          .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0] or 0.0)
+                previous = ranks
+                if change < tolerance:
+                    break
+        ranks = ranks.checkpoint(eager=True)
     finally:
         transitions.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]

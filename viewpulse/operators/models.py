@@ -41,6 +41,7 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
                  .select("cluster", dim, F.col("_x").alias("_c"))).checkpoint(eager=True)
     previous_cost = None
     assigned = None
+    spark = points.sparkSession
     try:
         for _ in range(max_iterations):
             c_norms = centroids.groupBy("cluster").agg(F.sum(F.col("_c") * F.col("_c")).alias("_cc"))
@@ -51,13 +52,18 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
                     .select(entity, F.struct((F.col("_cc") - 2 * F.col("_dot")).alias("s"), "cluster").alias("_k")))
             best = dots.groupBy(entity).agg(F.min("_k").alias("_best"))
             fb = F.struct(F.lit(float(fallback["_cc"])).alias("s"), F.lit(int(fallback["cluster"])).alias("cluster"))
-            assigned = (norms.join(best, entity, "left")
-                        .select(entity, "_xx", F.least(F.coalesce("_best", fb), fb).alias("_pick"))
-                        .select(entity, F.col("_pick.cluster").alias("cluster"),
-                                F.greatest(F.col("_xx") + F.col("_pick.s"), F.lit(0.0)).alias("_d2")))
-            assigned = assigned.checkpoint(eager=True)
-            cost = assigned.agg(F.sum("_d2")).first()[0] or 0.0
-            sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"))
+            fresh = (norms.join(best, entity, "left")
+                     .select(entity, "_xx", F.least(F.coalesce("_best", fb), fb).alias("_pick"))
+                     .select(entity, F.col("_pick.cluster").alias("cluster"),
+                             F.greatest(F.col("_xx") + F.col("_pick.s"), F.lit(0.0)).alias("_d2"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+            # One row per cluster: its size and cost (k rows reach the driver).
+            stats = fresh.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"), F.sum("_d2").alias("_cost")).collect()
+            if assigned is not None:
+                assigned.unpersist()
+            assigned = fresh
+            cost = sum(r["_cost"] for r in stats)
+            sizes = spark.createDataFrame([(r["cluster"], r["_n"]) for r in stats], "cluster int, _n long")
             moved = (x.join(assigned.select(entity, "cluster"), entity).groupBy("cluster", dim)
                      .agg(F.sum("_x").alias("_sum")).join(sizes, "cluster")
                      .select("cluster", dim, (F.col("_sum") / F.col("_n")).alias("_c")))
@@ -67,6 +73,7 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
             if previous_cost is not None and previous_cost - cost <= tolerance * max(previous_cost, 1e-12):
                 break
             previous_cost = cost
+        assigned = assigned.checkpoint(eager=True)
     finally:
         x.unpersist()
     return assigned.select(entity, F.col("cluster").cast("int"), F.sqrt("_d2").alias("distance"))
