@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import java_split, require
 from viewpulse.operators.pairs import item_pairs_within_groups, pair_totals, weighted_items
+from viewpulse.sources.workspace import materialize
 
 
 def with_audience_fields(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -84,8 +85,9 @@ def audience_set_sizes(audiences: DataFrame) -> DataFrame:
 
 def jaccard_pairs(audiences: DataFrame) -> DataFrame:
     """Jaccard similarity of the client sets of ids that share a client."""
-    shared = shared_clients(audiences)
-    sizes = audience_set_sizes(audiences)
+    members = materialize(listings(audiences).withColumn("m", F.lit(1).cast("bigint")))
+    shared = pair_totals(members, "client", "ca_id", "m", total="shared", materialized=True)
+    sizes = members.groupBy("ca_id").agg(F.count(F.lit(1)).alias("size"))
     s1 = sizes.select(F.col("ca_id").alias("ca_id_1"), F.col("size").alias("_s1"))
     s2 = sizes.select(F.col("ca_id").alias("ca_id_2"), F.col("size").alias("_s2"))
     union = F.col("_s1") + F.col("_s2") - F.col("shared")
@@ -97,10 +99,13 @@ def jaccard_pairs(audiences: DataFrame) -> DataFrame:
 
 
 def symmetric(pairs: DataFrame, total: str = "total") -> DataFrame:
-    """Both directions of every pair: ``(ca_id, other_id, total)``."""
-    forward = pairs.select(F.col("ca_id_1").alias("ca_id"), F.col("ca_id_2").alias("other_id"), total)
-    backward = pairs.select(F.col("ca_id_2").alias("ca_id"), F.col("ca_id_1").alias("other_id"), total)
-    return forward.unionByName(backward)
+    """Both directions of every pair: ``(ca_id, other_id, total)``, in one
+    pass over ``pairs`` (a union of two selects would compute it twice)."""
+    both = F.array(
+        F.struct(F.col("ca_id_1").alias("ca_id"), F.col("ca_id_2").alias("other_id")),
+        F.struct(F.col("ca_id_2").alias("ca_id"), F.col("ca_id_1").alias("other_id")),
+    )
+    return pairs.select(F.explode(both).alias("_d"), total).select("_d.ca_id", "_d.other_id", total)
 
 
 def client_baskets(audiences: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.sources.workspace import materialize
+
 
 def bipartite_components(members: DataFrame, node: str, via: str, nodes: DataFrame,
                          max_iterations: int = 100) -> DataFrame:
@@ -68,6 +70,7 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     ``tolerance`` (the error left is of the same order).
     """
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = materialize(edges.select(src, dst, weight))
     out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
     moves = edges.join(out_weight, src).select(src, dst, (F.col(weight) / F.col("_out")).alias("_p"))
     nodes = moves.select(F.col(src).alias("node")).distinct().checkpoint(eager=True)

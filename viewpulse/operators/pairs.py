@@ -57,15 +57,17 @@ def item_pairs_within_groups(
     weight: str = "m",
     block: int = DEFAULT_BLOCK,
     names: tuple[str, str] | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Rows ``(group, item_1, item_2, weight_1, weight_2)`` for item_1 < item_2.
 
-    ``weighted`` holds one row per (group, item).  Output columns are named
+    ``weighted`` holds one row per (group, item); pass ``materialized=True``
+    when it is already written (checkpointed).  Output columns are named
     ``<item>_1``/``<item>_2`` and ``<weight>_1``/``<weight>_2`` unless
     ``names`` gives the two item column names.
     """
     first, second = names or (f"{item}_1", f"{item}_2")
-    tagged = _blocked(materialize(weighted), group, block)
+    tagged = _blocked(weighted if materialized else materialize(weighted), group, block)
     own_block = F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = tagged.select(
@@ -91,10 +93,11 @@ def pair_totals(
     total: str = "total",
     block: int = DEFAULT_BLOCK,
     names: tuple[str, str] | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """``(item_1, item_2, total)`` with total = sum over groups of w1 * w2."""
     first, second = names or (f"{item}_1", f"{item}_2")
-    pairs = item_pairs_within_groups(weighted, group, item, weight, block, (first, second))
+    pairs = item_pairs_within_groups(weighted, group, item, weight, block, (first, second), materialized)
     return pairs.groupBy(first, second).agg(
         F.sum(F.col(f"{weight}_1") * F.col(f"{weight}_2")).cast("bigint").alias(total)
     )

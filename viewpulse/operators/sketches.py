@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewpulse.sources.workspace import materialize
+
 # Relative standard error 1%: HLL++ with 2^14 registers; exact-looking for small counts.
 DISTINCT_RSD = 0.01
 
@@ -85,6 +87,7 @@ def minhash_candidates(
             lambda b: F.xxhash64(F.slice("sig", b * band_rows + 1, band_rows)),
         )).alias("_band", "_bucket"),
     )
+    buckets = materialize(buckets)  # both join sides read it
     left = buckets.select(F.col(item).alias(first), "_band", "_bucket")
     right = buckets.select(F.col(item).alias(second), "_band", "_bucket")
     return (left.join(right, ["_band", "_bucket"]).where(F.col(first) < F.col(second))
@@ -103,7 +106,7 @@ def minhash_similar_pairs(
     so the reported similarity is exact and false candidates drop out.
     """
     first, second = f"{item}_1", f"{item}_2"
-    distinct_members = members.select(item, element).distinct()
+    distinct_members = materialize(members.select(item, element).distinct())
     candidates = minhash_candidates(distinct_members, item, element, functions, band_rows)
     m1 = distinct_members.select(F.col(item).alias(first), element)
     m2 = distinct_members.select(F.col(item).alias(second), element)

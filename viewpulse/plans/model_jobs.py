@@ -12,6 +12,7 @@ from viewpulse.operators import text as T
 from viewpulse.plans.audience_jobs import audiences
 from viewpulse.plans.log_jobs import guide_logs
 from viewpulse.plans.text_jobs import text_lines
+from viewpulse.sources.workspace import materialize
 
 CLUSTERS = 8
 RECOMMENDATIONS = 10
@@ -32,6 +33,7 @@ def device_channel_clusters(spark: SparkSession, tables: str, k: int = CLUSTERS)
 
 
 def _indexed_listings(listings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    listings = materialize(listings)
     clients = M.dense_ids(listings, "client", "user")
     ids = M.dense_ids(listings, "ca_id", "item")
     indexed = listings.join(clients, "client").join(ids, "ca_id").select(
