@@ -1,8 +1,9 @@
-"""Every job with a stated answer, compared with its DuckDB statement at sf0.01."""
+"""Every job with a stated answer, compared with its DuckDB statement at sf0.01
+and on the odd tables (repeated rows and keys)."""
 
 import pytest
 
-from tests.compare import assert_same
+from tests.compare import assert_same, data_dir
 from viewpulse.plans import audience_jobs as AJ
 from viewpulse.plans import load_jobs as LD
 from viewpulse.plans import log_jobs as LJ
@@ -42,9 +43,13 @@ CASES = [
     (ST.streaming_channel_counts, LJ.CHANNEL_COUNTS_SQL), (ST.streaming_hour_window_counts, ST.HOUR_WINDOW_COUNTS_SQL),
     (ST.streaming_common_pairs, AJ.COMMON_PAIRS_SQL), (ST.streaming_log_quarantine, LD.EXPORT_LOADED_LOGS_SQL),
     (ST.streaming_dedup_logs, LJ.DEDUP_LOG_LINES_SQL), (ST.streaming_word_count, TJ.WORD_COUNT_SQL),
+    (LJ.collector_lateness, LJ.COLLECTOR_LATENESS_SQL), (LD.export_partner_quality, LD.EXPORT_PARTNER_QUALITY_SQL),
+    (AJ.audience_growth, AJ.AUDIENCE_GROWTH_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j, _ in CASES])
-def test_job_matches_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, scale, job, sql):
+    tables = data_dir(scale)
+    assert_same(job(spark, tables), tables, sql)

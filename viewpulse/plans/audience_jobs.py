@@ -182,3 +182,26 @@ def audience_table_load(spark: SparkSession, tables: str, output: str | None = N
 
 
 AUDIENCE_TABLE_SQL = AUDIENCE_FIELDS_SQL + "SELECT file_name, line_no, ca_id, clients FROM audiences"
+
+
+def audience_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per audience id and file day: its lines that day and the clients
+    listed under it for the first time that day, to follow how lists grow."""
+    aud = audiences(spark, tables).withColumn(
+        "file_day", F.regexp_extract("file_name", r"(?:^|/)audience/(\d{4}-\d{2}-\d{2})/", 1))
+    lines = aud.groupBy("ca_id", "file_day").agg(F.count(F.lit(1)).alias("lines"))
+    first_seen = (aud.select("ca_id", "file_day", F.explode("clients").alias("client"))
+                  .groupBy("ca_id", "client").agg(F.min("file_day").alias("file_day")))
+    new = first_seen.groupBy("ca_id", "file_day").agg(F.count(F.lit(1)).alias("new_clients"))
+    return lines.join(new, ["ca_id", "file_day"], "left").select(
+        "ca_id", "file_day", "lines", F.coalesce("new_clients", F.lit(0)).cast("bigint").alias("new_clients"))
+
+
+AUDIENCE_GROWTH_SQL = AUDIENCE_FIELDS_SQL + r"""
+, dated AS (SELECT *, regexp_extract(file_name, 'audience/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS file_day FROM audiences),
+first_seen AS (SELECT ca_id, client, min(file_day) AS file_day FROM (SELECT ca_id, file_day, unnest(clients) AS client FROM dated) GROUP BY 1, 2),
+per_line AS (SELECT ca_id, file_day, count(*) AS lines FROM dated GROUP BY 1, 2),
+new AS (SELECT ca_id, file_day, count(*) AS new_clients FROM first_seen GROUP BY 1, 2)
+SELECT p.ca_id, p.file_day, p.lines, coalesce(n.new_clients, 0) AS new_clients
+FROM per_line p LEFT JOIN new n ON p.ca_id = n.ca_id AND p.file_day = n.file_day
+"""

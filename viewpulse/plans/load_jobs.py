@@ -178,3 +178,27 @@ def log_audiences(spark: SparkSession, tables: str, output: str | None = None,
 
 LOG_AUDIENCES_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT channel::VARCHAR AS ca_id, list_sort(list(device)) AS clients "
                      "FROM logs WHERE device <> '' GROUP BY channel")
+
+
+def export_partner_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per partner and export day: lines, valid lines, lines by defect and the
+    share of bad lines, to follow each partner's feed quality."""
+    checked = classify_export_lines(read_table(spark, tables, EXPORT_LOGS))
+    partner = F.regexp_extract("file_name", r"([^/]+?)(?:-[0-9]+)?\.[^./]+$", 1)
+    day = F.regexp_extract("file_name", r"(?:^|/)export/(\d{4}-\d{2}-\d{2})/", 1)
+    counts = checked.groupBy(partner.alias("partner"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("status") == L.STATUS_OK, 1)).alias("valid"),
+        F.count(F.when(F.col("status") == L.MISSING_CHANNEL, 1)).alias("missing_channel"),
+        F.count(F.when(F.col("status") == L.BAD_CHANNEL, 1)).alias("bad_channel"),
+    )
+    return counts.withColumn("bad_share", (F.col("lines") - F.col("valid")) / F.col("lines"))
+
+
+EXPORT_PARTNER_QUALITY_SQL = EXPORT_LOG_FIELDS_SQL + (
+    "SELECT regexp_extract(file_name, '([^/]+?)(-[0-9]+)?\\.[^./]+$', 1) AS partner, "
+    "regexp_extract(file_name, 'export/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS day, count(*) AS lines, "
+    "count(*) FILTER (WHERE channel IS NOT NULL) AS valid, "
+    "count(*) FILTER (WHERE n_fields < 6) AS missing_channel, "
+    "count(*) FILTER (WHERE n_fields >= 6 AND channel IS NULL) AS bad_channel, "
+    "count(*) FILTER (WHERE channel IS NULL) / count(*) AS bad_share FROM logs GROUP BY 1, 2")

@@ -333,9 +333,11 @@ DEDUP_CHANNEL_COUNTS_SQL = GUIDE_LOG_FIELDS_SQL.replace(
 ) + "SELECT channel, count(*) AS total FROM logs GROUP BY 1"
 
 
-def late_log_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines filed under a later hour than their created hour, with the delay."""
-    lines = guide_lines(spark, tables).select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
+def line_lateness(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, created, lateness_hours)`` per distinct line:
+    whole hours from the created hour to the hour of the file it arrived in,
+    null when created does not start with 'yyyy-MM-dd HH' (or 'T')."""
+    unique = lines.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
     created = F.get(F.split("value", r"\|", 2), 0)
     line_hour = F.substring(created, 1, 13)
     well_formed = line_hour.rlike(r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3])$")
@@ -343,12 +345,26 @@ def late_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     line_date = F.substring(line_hour, 1, 10).try_cast("date")
     lateness = (F.date_diff(file_date.try_cast("date"), line_date) * 24
                 + file_hh.cast("int") - F.substring(line_hour, 12, 2).cast("int"))
-    return (
-        lines.select("file_name", "line_no", created.alias("created"), well_formed.alias("_ok"),
-                     lateness.cast("int").alias("lateness_hours"))
-        .where(F.col("_ok") & (F.col("lateness_hours") > 0))
-        .drop("_ok")
-    )
+    return unique.select("file_name", "line_no", created.alias("created"),
+                         F.when(well_formed, lateness).cast("int").alias("lateness_hours"))
+
+
+def late_log_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines filed under a later hour than their created hour, with the delay."""
+    return line_lateness(guide_lines(spark, tables)).where(F.col("lateness_hours") > 0)
+
+
+def collector_lateness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per edge collector: distinct lines, late lines, their share and the
+    longest delay in hours, to find collectors that hold files back."""
+    per_line = line_lateness(guide_lines(spark, tables)).withColumn(
+        "collector", F.regexp_extract("file_name", r"([^/]+)\.[^./]+$", 1))
+    late = F.col("lateness_hours") > 0
+    return per_line.groupBy("collector").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(late, 1)).alias("late_lines"),
+        F.coalesce(F.max(F.when(late, F.col("lateness_hours"))), F.lit(0)).alias("max_lateness_hours"),
+    ).withColumn("late_share", F.col("late_lines") / F.col("lines"))
 
 
 def log_line_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -377,6 +393,24 @@ h AS (SELECT file_name, line_no, created,
 SELECT * FROM h WHERE lateness_hours > 0
 """
 
+# DuckDB: per collector, distinct lines, late lines and the longest delay.
+COLLECTOR_LATENESS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, value FROM guide_log_lines),
+f AS (SELECT file_name, split_part(value, '|', 1) AS created,
+             regexp_extract(file_name, 'pv/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 1) AS fd,
+             regexp_extract(file_name, 'pv/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 2) AS fh FROM d),
+h AS (SELECT file_name,
+             CASE WHEN regexp_full_match(substr(created, 1, 13), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3])')
+                  THEN CAST(date_diff('day', TRY_CAST(substr(created, 1, 10) AS DATE), TRY_CAST(fd AS DATE)) * 24
+                            + TRY_CAST(fh AS INTEGER) - CAST(substr(created, 12, 2) AS INTEGER) AS INTEGER) END
+             AS lateness_hours FROM f)
+SELECT regexp_extract(file_name, '([^/]+)\.[^./]+$', 1) AS collector, count(*) AS lines,
+       count(*) FILTER (WHERE lateness_hours > 0) AS late_lines,
+       coalesce(max(lateness_hours) FILTER (WHERE lateness_hours > 0), 0) AS max_lateness_hours,
+       count(*) FILTER (WHERE lateness_hours > 0) / count(*) AS late_share
+FROM h GROUP BY 1
+"""
+
 _LINE_STATUS = ("CASE WHEN n_fields < 6 THEN 'missing_channel' WHEN channel IS NULL THEN 'bad_channel' ELSE 'ok' END")
 LOG_LINE_STATUS_SQL = (
     "SELECT * FROM (" + GUIDE_LOG_FIELDS_SQL + f"SELECT 'guide' AS source, file_name, line_no, {_LINE_STATUS} AS status, "
