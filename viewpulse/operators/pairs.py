@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.sources.workspace import materialize
 
-DEFAULT_BLOCK = 1024
+DEFAULT_BLOCK = 256
 
 
 def weighted_items(edges: DataFrame, group: str, item: str, weight: str = "m") -> DataFrame:
