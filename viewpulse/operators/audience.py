@@ -78,11 +78,6 @@ def shared_clients(audiences: DataFrame) -> DataFrame:
     return pair_totals(distinct_listings(audiences), "client", "ca_id", "m", total="shared")
 
 
-def audience_set_sizes(audiences: DataFrame) -> DataFrame:
-    """``(ca_id, size)``: distinct clients per id (ids with empty lists absent)."""
-    return listings(audiences).groupBy("ca_id").agg(F.count(F.lit(1)).alias("size"))
-
-
 def jaccard_pairs(audiences: DataFrame) -> DataFrame:
     """Jaccard similarity of the client sets of ids that share a client."""
     members = materialize(listings(audiences).withColumn("m", F.lit(1).cast("bigint")))

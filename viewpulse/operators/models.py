@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 # ---------------------------------------------------------------- k-means
 
 
+# Largest centroid table (clusters x dimensions) that is broadcast to every task.
+BROADCAST_CENTROID_CELLS = 2_000_000
+
+
 def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
                   max_iterations: int = 20, tolerance: float = 1e-4, seed: int = 7) -> DataFrame:
     """``(entity, cluster, distance)`` by Lloyd's k-means over sparse vectors
@@ -31,8 +35,19 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
     |x|^2 - 2 x.c + |c|^2; a cluster sharing no dimension with x has x.c = 0,
     so it is covered by the cluster of smallest |c|^2.  Stops when the total
     cost improves by less than ``tolerance`` (relative).
+
+    The points are hash-partitioned by entity and cached once, so the
+    per-entity sums, the assignment and the join back to the points need no
+    shuffle; a round moves only the centroid table and the per-cluster sums.
+    The centroid table is broadcast when k x dimensions is at most
+    ``BROADCAST_CENTROID_CELLS`` and joined by a shuffle otherwise.
     """
-    x = points.select(entity, dim, F.col(value).cast("double").alias("_x")).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = points.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    x = (points.select(entity, dim, F.col(value).cast("double").alias("_x"))
+         .repartition(partitions, entity).persist(StorageLevel.MEMORY_AND_DISK))
+    dims = x.select(dim).distinct().count()
+    small_centroids = k * dims <= BROADCAST_CENTROID_CELLS
     norms = x.groupBy(entity).agg(F.sum(F.col("_x") * F.col("_x")).alias("_xx"))
     seeds = (norms.select(entity).withColumn("_h", F.xxhash64(F.col(entity), F.lit(seed)))
              .orderBy("_h", entity).limit(k)
@@ -41,14 +56,15 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
                  .select("cluster", dim, F.col("_x").alias("_c"))).checkpoint(eager=True)
     previous_cost = None
     assigned = None
-    spark = points.sparkSession
     try:
         for _ in range(max_iterations):
             c_norms = centroids.groupBy("cluster").agg(F.sum(F.col("_c") * F.col("_c")).alias("_cc"))
+            table = centroids.join(c_norms, "cluster")
+            if small_centroids:
+                table = F.broadcast(table)
             fallback = c_norms.orderBy("_cc", "cluster").first()
-            dots = (x.join(centroids, dim).groupBy(entity, "cluster")
-                    .agg(F.sum(F.col("_x") * F.col("_c")).alias("_dot"))
-                    .join(c_norms, "cluster")
+            dots = (x.join(table, dim).groupBy(entity, "cluster")
+                    .agg(F.sum(F.col("_x") * F.col("_c")).alias("_dot"), F.first("_cc").alias("_cc"))
                     .select(entity, F.struct((F.col("_cc") - 2 * F.col("_dot")).alias("s"), "cluster").alias("_k")))
             best = dots.groupBy(entity).agg(F.min("_k").alias("_best"))
             fb = F.struct(F.lit(float(fallback["_cc"])).alias("s"), F.lit(int(fallback["cluster"])).alias("cluster"))
@@ -63,7 +79,7 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
                 assigned.unpersist()
             assigned = fresh
             cost = sum(r["_cost"] for r in stats)
-            sizes = spark.createDataFrame([(r["cluster"], r["_n"]) for r in stats], "cluster int, _n long")
+            sizes = F.broadcast(spark.createDataFrame([(r["cluster"], r["_n"]) for r in stats], "cluster int, _n long"))
             moved = (x.join(assigned.select(entity, "cluster"), entity).groupBy("cluster", dim)
                      .agg(F.sum("_x").alias("_sum")).join(sizes, "cluster")
                      .select("cluster", dim, (F.col("_sum") / F.col("_n")).alias("_c")))
