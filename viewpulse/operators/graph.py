@@ -107,7 +107,9 @@ def weighted_label_propagation(edges: DataFrame, src: str, dst: str, weight: str
     the smallest label; a node keeps its label when that is among the best).
     Runs a fixed number of rounds or until nothing changes.
     """
-    edges = edges.select(src, dst, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Cached by source: a round's join moves only the label table.
+    edges = edges.select(src, dst, weight).repartition(partitions, src).persist(StorageLevel.MEMORY_AND_DISK)
     labels = edges.select(F.col(src).alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
     try:

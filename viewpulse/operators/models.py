@@ -115,7 +115,7 @@ def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
 
 
 def train_implicit_als(strengths: DataFrame, user: str, item: str, rating: str, rank: int = 24,
-                       iterations: int = 15, reg: float = 0.05, alpha: float = 20.0, seed: int = 11):
+                       iterations: int = 10, reg: float = 0.05, alpha: float = 20.0, seed: int = 11):
     """Fit implicit-feedback ALS on integer ``user``/``item`` ids."""
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, implicitPrefs=True,
               userCol=user, itemCol=item, ratingCol=rating, seed=seed, coldStartStrategy="drop",
