@@ -89,7 +89,8 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
             if previous_cost is not None and previous_cost - cost <= tolerance * max(previous_cost, 1e-12):
                 break
             previous_cost = cost
-        assigned = assigned.checkpoint(eager=True)
+        cached, assigned = assigned, assigned.checkpoint(eager=True)
+        cached.unpersist()
     finally:
         x.unpersist()
     return assigned.select(entity, F.col("cluster").cast("int"), F.sqrt("_d2").alias("distance"))
@@ -137,7 +138,7 @@ def recommend_unseen(model, users: DataFrame, seen: DataFrame, user: str, item:
     seen.  A first pass asks the model for ``k + headroom`` items; users whose
     seen items crowd those out get a second pass sized by their own number of
     seen items, so the answer is exact for every user."""
-    first = _unseen_top(model, users, seen, user, item, k + headroom, k).persist(StorageLevel.MEMORY_AND_DISK)
+    first = _unseen_top(model, users, seen, user, item, k + headroom, k).checkpoint(eager=True)
     seen_counts = seen.join(users, user, "left_semi").groupBy(user).agg(F.count(F.lit(1)).alias("_seen"))
     got = first.groupBy(user).agg(F.count(F.lit(1)).alias("_got"))
     items_total = model.itemFactors.count()

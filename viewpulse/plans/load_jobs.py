@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewpulse.operators import logs as L
 from viewpulse.plans.log_jobs import EXPORT_LOG_FIELDS_SQL, EXPORT_LOGS, GUIDE_LOG_FIELDS_SQL, GUIDE_LOGS, guide_lines
 from viewpulse.sources.files import copy_dataset, read_table, write_lines
-from viewpulse.sources.workspace import new_run_dir
+from viewpulse.sources.workspace import materialize, new_run_dir
 
 LOG_TABLE_COLUMNS = ("file_name", "line_no", "received_at", "created", "device", "page",
                      "provider", "category", "channel", "day")
@@ -171,7 +171,8 @@ def log_audiences(spark: SparkSession, tables: str, output: str | None = None,
     chunked = counted.join(sizes, "channel").withColumn("_chunk", F.pmod(F.xxhash64("device"), chunks))
     grouped = chunked.groupBy("channel", "_chunk").agg(F.sort_array(F.collect_list(F.struct("device", "n"))).alias("_d"))
     clients = F.flatten(F.transform("_d", lambda x: F.array_repeat(x["device"], x["n"].cast("int"))))
-    result = grouped.select(F.col("channel").cast("string").alias("ca_id"), clients.alias("clients"))
+    # Written once, then both the text files and the returned rows read it.
+    result = materialize(grouped.select(F.col("channel").cast("string").alias("ca_id"), clients.alias("clients")))
     write_lines(result, output, F.concat(F.col("ca_id"), F.lit("|"), F.array_join("clients", "\t")))
     return result
 
