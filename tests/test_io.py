@@ -55,6 +55,16 @@ def test_reports_print_header_and_rows(spark, scratch_dir):
     assert out.getvalue().splitlines() == ["group by hour     ,    total  ", "2015-04-01 20,2", "2015-04-01 21,1"]
 
 
+def test_reports_read_plain_text_files(spark, scratch_dir):
+    # Invented log lines written as text files, as collectors deliver them.
+    rows = ["2015-04-01 20:00:01|x|y|acme|news|7", "2015-04-01 20:15:00|x|y|acme|sport|+7",
+            "2015-04-01 21:00:00|x|y|beta|news|12"]
+    write_lines(lines_df(spark, rows), f"{scratch_dir}/text-logs")
+    out = io.StringIO()
+    cli.channel_report(spark, f"{scratch_dir}/text-logs", out)
+    assert out.getvalue().splitlines() == ["Channel     ,    total  ", "7,2", "12,1"]
+
+
 def test_word_job_prints_every_word(spark, scratch_dir):
     src = f"{scratch_dir}/text"
     lines_df(spark, [f"w{i} w{i} x" for i in range(300)]).write.parquet(src)

@@ -38,7 +38,8 @@ USAGE = {
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("viewpulse").getOrCreate()
+    # No web UI: batch jobs are watched through logs and event logs.
+    return SparkSession.builder.appName("viewpulse").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _print_ranked(rows, key: str, out) -> None:
