@@ -43,9 +43,29 @@ def batch_folder_writer(folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; raises if the query fails."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
+    """Process everything available now, then stop; raises if the query fails.
+
+    With ``spark`` given (stateful queries), the query starts on the RocksDB
+    state store, which keeps large state on local disk instead of executor
+    memory, unless the session already names another provider.  The provider
+    is fixed when the query starts, so the session setting is restored right
+    after.
+    """
+    previous = spark.conf.get(STATE_STORE_KEY, None) if spark is not None else None
+    switch = spark is not None and previous in (None, DEFAULT_STATE_STORE)
+    if switch:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if switch:
+            spark.conf.set(STATE_STORE_KEY, previous or DEFAULT_STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

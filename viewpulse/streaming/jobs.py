@@ -44,7 +44,7 @@ def streaming_channel_counts(spark: SparkSession, tables: str, source: str | Non
     lines = stream_table(spark, source or _table(tables, "guide_log_lines"), max_files_per_trigger)
     writer = running_channel_counts(lines).writeStream.outputMode("update").foreachBatch(
         batch_folder_writer(f"{output}/updates"))
-    run_available(writer, f"{output}/checkpoint")
+    run_available(writer, f"{output}/checkpoint", spark)
     schema = StructType([StructField("channel", IntegerType()), StructField("total", LongType())])
     return latest_per_key(read_batches(spark, f"{output}/updates", schema), ["channel"], ["total"])
 
@@ -80,7 +80,7 @@ def streaming_hour_window_counts(spark: SparkSession, tables: str, source: str |
         F.window("event_time", "1 hour").start.alias("window_start"), "channel", "too_late"
     ).agg(F.count(F.lit(1)).alias("total"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{output}/updates"))
-    run_available(writer, f"{output}/checkpoint")
+    run_available(writer, f"{output}/checkpoint", spark)
     return hour_window_counts(spark, output).where(~F.col("too_late")).drop("too_late")
 
 
@@ -104,7 +104,7 @@ def streaming_word_count(spark: SparkSession, tables: str, source: str | None =
     lines = stream_table(spark, source or _table(tables, "guide_text_lines"), max_files_per_trigger)
     counts = T.words(lines.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{output}/updates"))
-    run_available(writer, f"{output}/checkpoint")
+    run_available(writer, f"{output}/checkpoint", spark)
     schema = StructType([StructField("word", StringType()), StructField("total", LongType())])
     return latest_per_key(read_batches(spark, f"{output}/updates", schema), ["word"], ["total"])
 
@@ -114,14 +114,14 @@ def streaming_dedup_logs(spark: SparkSession, tables: str, source: str | None =
     """Pass guide log lines through once, dropping copies of (file_name, line_no).
 
     Copies can arrive at any time, so the seen keys are kept in the state
-    store for the life of the query (use the RocksDB state store provider for
-    large key sets); the Parquet file sink commits each batch exactly once.
+    store (RocksDB, on local disk) for the life of the query; the Parquet
+    file sink commits each batch exactly once.
     """
     output = output or new_run_dir(spark, "streaming_dedup")
     lines = stream_table(spark, source or _table(tables, "guide_log_lines"), max_files_per_trigger)
     unique = lines.select("file_name", "line_no", "received_at", "value").dropDuplicates(["file_name", "line_no"])
     writer = unique.writeStream.outputMode("append").format("parquet").option("path", f"{output}/lines")
-    run_available(writer, f"{output}/checkpoint")
+    run_available(writer, f"{output}/checkpoint", spark)
     return spark.read.parquet(f"{output}/lines")
 
 
