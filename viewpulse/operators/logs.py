@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from viewpulse.functions.fields import day_hour, parse_int32, require
 from viewpulse.operators.ranking import top_k
 
-LOG_HEADER = "created|device|page|provider|category|channel"
 STATUS_OK = "ok"
 MISSING_CHANNEL = "missing_channel"
 BAD_CHANNEL = "bad_channel"
@@ -37,6 +36,20 @@ def _java_field_count(value: str) -> Column:
     return F.size(F.split(F.rtrim(F.col(value), F.lit("|")), r"\|", 6))
 
 
+def _typed_fields(lines: DataFrame, value: str) -> DataFrame:
+    staged = lines.withColumn("_parts", _log_parts(value))
+    parts = F.col("_parts")
+    return (
+        staged.withColumn("created", F.get(parts, 0))
+        .withColumn("device", F.get(parts, 1))
+        .withColumn("page", F.get(parts, 2))
+        .withColumn("provider", F.get(parts, 3))
+        .withColumn("category", F.get(parts, 4))
+        .withColumn("channel", parse_int32(F.get(parts, 5)))
+        .drop("_parts")
+    )
+
+
 def with_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the typed fields and a ``status`` to every line, never failing.
 
@@ -44,22 +57,11 @@ def with_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     trailing empty fields are dropped) or 'bad_channel' (field 5 is not a
     32-bit integer).
     """
-    staged = lines.withColumn("_parts", _log_parts(value))
-    p = F.col("_parts")
-    return (
-        staged.withColumn("created", F.get(p, 0))
-        .withColumn("device", F.get(p, 1))
-        .withColumn("page", F.get(p, 2))
-        .withColumn("provider", F.get(p, 3))
-        .withColumn("category", F.get(p, 4))
-        .withColumn("channel", parse_int32(F.get(p, 5)))
-        .withColumn(
-            "status",
-            F.when(F.coalesce(_java_field_count(value), F.lit(0)) < 6, F.lit(MISSING_CHANNEL))
-            .when(F.col("channel").isNull(), F.lit(BAD_CHANNEL))
-            .otherwise(F.lit(STATUS_OK)),
-        )
-        .drop("_parts")
+    return _typed_fields(lines, value).withColumn(
+        "status",
+        F.when(F.coalesce(_java_field_count(value), F.lit(0)) < 6, F.lit(MISSING_CHANNEL))
+        .when(F.col("channel").isNull(), F.lit(BAD_CHANNEL))
+        .otherwise(F.lit(STATUS_OK)),
     )
 
 
@@ -75,18 +77,7 @@ def validated_log_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     A line is valid exactly when field 5 parses, so the check needs no
     field count: a missing field 5 parses as null.
     """
-    staged = lines.withColumn("_parts", _log_parts(value))
-    p = F.col("_parts")
-    fields = (
-        staged.withColumn("created", F.get(p, 0))
-        .withColumn("device", F.get(p, 1))
-        .withColumn("page", F.get(p, 2))
-        .withColumn("provider", F.get(p, 3))
-        .withColumn("category", F.get(p, 4))
-        .withColumn("channel", parse_int32(F.get(p, 5)))
-        .drop("_parts")
-    )
-    return require(fields, F.col("channel").isNotNull(), _line_ref(value))
+    return require(_typed_fields(lines, value), F.col("channel").isNotNull(), _line_ref(value))
 
 
 def parse_logs(lines: DataFrame, value: str = "value") -> DataFrame:
