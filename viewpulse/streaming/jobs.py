@@ -154,7 +154,10 @@ def streaming_log_quarantine(spark: SparkSession, tables: str, source: str | Non
 
 
 _LISTING_SCHEMA = StructType([StructField("client", StringType()), StructField("ca_id", StringType()),
-                              StructField("m", LongType())])
+                              StructField("m", LongType()), StructField("bucket", IntegerType())])
+# Stored listings are split into this many client-hash buckets, so a batch
+# reads only the buckets of the clients it touches.
+LISTING_BUCKETS = 64
 _PAIR_SCHEMA = StructType([StructField("ca_id_1", StringType()), StructField("ca_id_2", StringType()),
                            StructField("total", LongType())])
 
@@ -166,13 +169,18 @@ def _pair_delta_batches(folder: str):
     With m_old the listings stored by earlier batches and d this batch's,
     a pair's total changes by (m_old_a + d_a)(m_old_b + d_b) - m_old_a m_old_b,
     so only pairs touching a changed (client, id) are visited.  Earlier
-    batches are read by ``batch_id < n``, which keeps a replayed batch exact.
+    batches are read by ``batch_id < n``, which keeps a replayed batch exact,
+    and only in the client-hash buckets this batch touches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = A.listings(A.parse_audiences(batch.select("file_name", "line_no", "value"))).persist()
+        delta = (A.listings(A.parse_audiences(batch.select("file_name", "line_no", "value")))
+                 .withColumn("bucket", F.pmod(F.xxhash64("client"), F.lit(LISTING_BUCKETS)).cast("int"))
+                 .persist())
         try:
-            stored = read_batches(spark, f"{folder}/listings", _LISTING_SCHEMA).where(F.col("batch_id") < batch_id)
+            touched = [r[0] for r in delta.select("bucket").distinct().collect()]  # at most LISTING_BUCKETS
+            stored = (read_batches(spark, f"{folder}/listings", _LISTING_SCHEMA)
+                      .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)))
             old = (stored.join(delta.select("client").distinct(), "client", "left_semi")
                    .groupBy("client", "ca_id").agg(F.sum("m").alias("m_old")))
             rows = (old.join(delta.withColumnRenamed("m", "d"), ["client", "ca_id"], "full")
@@ -186,7 +194,7 @@ def _pair_delta_batches(folder: str):
             deltas = pairs.groupBy(F.least("x", "y").alias("ca_id_1"), F.greatest("x", "y").alias("ca_id_2")).agg(
                 F.sum(change).cast("bigint").alias("total"))
             deltas.write.mode("overwrite").parquet(f"{folder}/pair_changes/batch_id={batch_id}")
-            delta.write.mode("overwrite").parquet(f"{folder}/listings/batch_id={batch_id}")
+            delta.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/listings/batch_id={batch_id}")
         finally:
             delta.unpersist()
     return write
