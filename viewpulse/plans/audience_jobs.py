@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.operators import audience as A
+from viewpulse.operators import logs as L
 from viewpulse.operators.pairs import group_pair_load
 from viewpulse.operators.ranking import top_k_per_group
+from viewpulse.plans.log_jobs import GUIDE_LOG_FIELDS_SQL, guide_logs
 from viewpulse.sources.files import read_table, write_lines
 from viewpulse.sources.workspace import new_run_dir
 
@@ -205,3 +207,29 @@ new AS (SELECT ca_id, file_day, count(*) AS new_clients FROM first_seen GROUP BY
 SELECT p.ca_id, p.file_day, p.lines, coalesce(n.new_clients, 0) AS new_clients
 FROM per_line p LEFT JOIN new n ON p.ca_id = n.ca_id AND p.file_day = n.file_day
 """
+
+
+def audience_viewing_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """Per audience id: distinct clients, those seen viewing in the guide logs
+    and their view lines, to check lists against actual viewing.
+
+    Logs are reduced to one row per device before the join, so a busy
+    device costs one row; listings are one row per (client, id).
+    """
+    views = L.count_by(L.viewing_devices(guide_logs(spark, tables)), "device", name="views")
+    members = A.listings(audiences(spark, tables)).select("ca_id", "client")
+    joined = members.join(views.withColumnRenamed("device", "client"), "client", "left")
+    return joined.groupBy("ca_id").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count("views").alias("viewing_clients"),
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("view_lines"),
+    )
+
+
+AUDIENCE_VIEWING_REACH_SQL = (
+    "WITH views AS (SELECT device, count(*) AS views FROM ("
+    + GUIDE_LOG_FIELDS_SQL + "SELECT device FROM logs) WHERE device <> '' GROUP BY 1) "
+    "SELECT ca_id, count(*) AS clients, count(v.views) AS viewing_clients, "
+    "CAST(coalesce(sum(v.views), 0) AS BIGINT) AS view_lines FROM ("
+    + AUDIENCE_FIELDS_SQL + "SELECT DISTINCT client, ca_id FROM edges) m "
+    "LEFT JOIN views v ON v.device = m.client GROUP BY ca_id")

@@ -418,3 +418,15 @@ LOG_LINE_STATUS_SQL = (
     + EXPORT_LOG_FIELDS_SQL + f"SELECT 'export' AS source, file_name, line_no, {_LINE_STATUS} AS status, "
     f"({_LINE_STATUS} = 'ok' AND coalesce(length(created) < 13, false)) AS short_created FROM logs)"
 )
+
+
+def channel_provider_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per channel and provider name as written, with the provider's
+    share of the channel, to spot channels carried under several names."""
+    counts = L.count_by(parse_logs(spark, tables), "channel", "provider", name="lines")
+    channel_lines = F.sum("lines").over(Window.partitionBy("channel"))
+    return counts.withColumn("share", F.col("lines") / channel_lines)
+
+
+CHANNEL_PROVIDER_MIX_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT channel, provider, count(*) AS lines, "
+                            "count(*) / sum(count(*)) OVER (PARTITION BY channel) AS share FROM logs GROUP BY 1, 2")
