@@ -25,6 +25,20 @@ def distinct_estimate(df: DataFrame, group: Sequence[str], col: str, name: str,
     return df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).alias(name))
 
 
+def distinct_total_estimate(df: DataFrame, col: str, name: str, buckets: int = 64, rsd: float = 0.02) -> DataFrame:
+    """One row: estimated distinct values of ``col`` by stochastic averaging.
+
+    Values are split into ``buckets`` by hash and each bucket gets its own
+    small HyperLogLog++ sketch; the bucket estimates add up, and their
+    independent errors add in quadrature, so the total's relative error is
+    about rsd / sqrt(buckets) (0.25% by default).  Small sketches keep the
+    partial aggregation cheap where one very precise sketch is not.
+    """
+    bucket = F.pmod(F.xxhash64(col), F.lit(buckets))
+    per_bucket = df.groupBy(bucket.alias("_b")).agg(F.approx_count_distinct(col, rsd).alias("_e"))
+    return per_bucket.agg(F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias(name))
+
+
 def heavy_hitters(counts: DataFrame, key: str, total: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of the sum of ``total``.
 

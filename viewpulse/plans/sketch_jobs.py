@@ -51,9 +51,8 @@ def approx_device_view_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, 0.5% error)."""
-    words = T.words(text_lines(spark, tables))
-    return words.agg(F.approx_count_distinct("word", 0.005).cast("bigint").alias("distinct_words_estimate"))
+    """Estimated number of distinct words (64 HyperLogLog++ buckets, ~0.25% error)."""
+    return S.distinct_total_estimate(T.words(text_lines(spark, tables)), "word", "distinct_words_estimate")
 
 
 DISTINCT_WORDS_SQL = TEXT_TOKENS_SQL + "SELECT count(DISTINCT word) AS distinct_words_estimate FROM words"
