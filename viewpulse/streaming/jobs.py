@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from viewpulse.operators import audience as A
 from viewpulse.operators import logs as L
 from viewpulse.operators import text as T
+from viewpulse.operators.pairs import item_pairs_within_groups
 from viewpulse.sources.workspace import new_run_dir
 from viewpulse.streaming.io import (
     batch_folder_writer,
@@ -167,10 +168,11 @@ def _pair_delta_batches(folder: str):
     change of every affected pair total.
 
     With m_old the listings stored by earlier batches and d this batch's,
-    a pair's total changes by (m_old_a + d_a)(m_old_b + d_b) - m_old_a m_old_b,
-    so only pairs touching a changed (client, id) are visited.  Earlier
-    batches are read by ``batch_id < n``, which keeps a replayed batch exact,
-    and only in the client-hash buckets this batch touches.
+    a pair's total changes by (m_old_a + d_a)(m_old_b + d_b) - m_old_a m_old_b;
+    only clients listed in the batch are paired, and pairs where neither
+    side changed are dropped.  Earlier batches are read by ``batch_id < n``,
+    which keeps a replayed batch exact, and only in the client-hash buckets
+    this batch touches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -184,15 +186,16 @@ def _pair_delta_batches(folder: str):
             old = (stored.join(delta.select("client").distinct(), "client", "left_semi")
                    .groupBy("client", "ca_id").agg(F.sum("m").alias("m_old")))
             rows = (old.join(delta.withColumnRenamed("m", "d"), ["client", "ca_id"], "full")
-                    .select("client", "ca_id", F.coalesce("m_old", F.lit(0)).cast("bigint").alias("m_old"),
-                            F.coalesce("d", F.lit(0)).cast("bigint").alias("d")))
-            x = rows.where(F.col("d") > 0).select("client", F.col("ca_id").alias("x"),
-                                                  F.col("m_old").alias("xo"), F.col("d").alias("xd"))
-            y = rows.select("client", F.col("ca_id").alias("y"), F.col("m_old").alias("yo"), F.col("d").alias("yd"))
-            pairs = x.join(y, "client").where((F.col("x") != F.col("y")) & ((F.col("yd") == 0) | (F.col("x") < F.col("y"))))
-            change = (F.col("xo") + F.col("xd")) * (F.col("yo") + F.col("yd")) - F.col("xo") * F.col("yo")
-            deltas = pairs.groupBy(F.least("x", "y").alias("ca_id_1"), F.greatest("x", "y").alias("ca_id_2")).agg(
-                F.sum(change).cast("bigint").alias("total"))
+                    .select("client", "ca_id", F.struct(
+                        F.coalesce("m_old", F.lit(0)).cast("bigint").alias("o"),
+                        F.coalesce("d", F.lit(0)).cast("bigint").alias("d")).alias("w")))
+            # Pairs within the touched clients, blocked like the batch job so
+            # that a hot client spreads over many tasks.
+            pairs = item_pairs_within_groups(rows, "client", "ca_id", "w")
+            w1, w2 = F.col("w_1"), F.col("w_2")
+            change = (w1["o"] + w1["d"]) * (w2["o"] + w2["d"]) - w1["o"] * w2["o"]
+            deltas = (pairs.where((w1["d"] > 0) | (w2["d"] > 0))
+                      .groupBy("ca_id_1", "ca_id_2").agg(F.sum(change).cast("bigint").alias("total")))
             deltas.write.mode("overwrite").parquet(f"{folder}/pair_changes/batch_id={batch_id}")
             delta.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/listings/batch_id={batch_id}")
         finally:
