@@ -73,11 +73,13 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     edges = materialize(edges.select(src, dst, weight))
     out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
     moves = edges.join(out_weight, src).select(src, dst, (F.col(weight) / F.col("_out")).alias("_p"))
-    nodes = moves.select(F.col(src).alias("node")).distinct().checkpoint(eager=True)
-    n = nodes.count()
+    nodes = out_weight.select(F.col(src).alias("node"), "_out").checkpoint(eager=True)
+    n, total_weight = nodes.agg(F.count(F.lit(1)), F.sum("_out")).first()
     stays = nodes.select(F.col("node").alias(src), F.col("node").alias(dst), F.lit(0.0).alias("_p"))
     transitions = moves.unionByName(stays).repartition(partitions, src).persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    # Start from weighted degree: the walk's stationary distribution on an
+    # undirected graph, which PageRank stays close to, so few rounds remain.
+    ranks = nodes.select("node", (F.col("_out") / F.lit(float(total_weight))).alias("rank")).checkpoint(eager=True)
     previous = ranks
     try:
         for iteration in range(1, max_iterations + 1):
