@@ -2,7 +2,7 @@
 
 Every job validates all lines it reads: guide logs are trusted, so a single
 malformed line stops the job rather than being silently miscounted.  The
-reference SQL constants state each result in DuckDB's dialect over the raw
+``*_SQL`` constants state each result in DuckDB's dialect over the raw
 tables; the tests compare the jobs with them.
 """
 
