@@ -36,6 +36,7 @@ def test_text_sink_refuses_existing_folder(spark, scratch_dir):
 
 
 def test_pair_job_round_trip(spark, scratch_dir):
+    # Audience lists made up for the test.
     src = f"{scratch_dir}/aud"
     lines_df(spark, ["A|u1\tu2", "B|u2", "C|u1\tu2"]).write.parquet(src)
     cli.pair_job(spark, src, f"{scratch_dir}/pairs")
@@ -43,6 +44,7 @@ def test_pair_job_round_trip(spark, scratch_dir):
 
 
 def test_reports_print_header_and_rows(spark, scratch_dir):
+    # Log lines made up for the test.
     src = f"{scratch_dir}/logs"
     rows = ["2015-04-01 20:00:01|x|y|acme|news|7", "2015-04-01 21:15:00|x|y|acme|sport|12",
             "2015-04-01 20:59:59|x|y|beta|news| 7"]
@@ -66,6 +68,7 @@ def test_reports_read_plain_text_files(spark, scratch_dir):
 
 
 def test_word_job_prints_every_word(spark, scratch_dir):
+    # Text made up for the test: 300 words seen twice and one seen 300 times.
     src = f"{scratch_dir}/text"
     lines_df(spark, [f"w{i} w{i} x" for i in range(300)]).write.parquet(src)
     out = io.StringIO()
