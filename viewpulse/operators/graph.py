@@ -75,6 +75,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float =
     moves = edges.join(out_weight, src).select(src, dst, (F.col(weight) / F.col("_out")).alias("_p"))
     nodes = out_weight.select(F.col(src).alias("node"), "_out").checkpoint(eager=True)
     n, total_weight = nodes.agg(F.count(F.lit(1)), F.sum("_out")).first()
+    if n == 0:
+        return edges.sparkSession.createDataFrame([], "node string, rank double")
     stays = nodes.select(F.col("node").alias(src), F.col("node").alias(dst), F.lit(0.0).alias("_p"))
     transitions = moves.unionByName(stays).repartition(partitions, src).persist(StorageLevel.MEMORY_AND_DISK)
     # Start from weighted degree: the walk's stationary distribution on an

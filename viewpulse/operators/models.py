@@ -47,6 +47,9 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
     x = (points.select(entity, dim, F.col(value).cast("double").alias("_x"))
          .repartition(partitions, entity).persist(StorageLevel.MEMORY_AND_DISK))
     dims = x.select(dim).distinct().count()
+    if dims == 0:
+        x.unpersist()
+        return spark.createDataFrame([], f"{entity} string, cluster int, distance double")
     small_centroids = k * dims <= BROADCAST_CENTROID_CELLS
     norms = x.groupBy(entity).agg(F.sum(F.col("_x") * F.col("_x")).alias("_xx"))
     seeds = (norms.select(entity).withColumn("_h", F.xxhash64(F.col(entity), F.lit(seed)))
@@ -159,5 +162,7 @@ def word_vectors(sentences: DataFrame, words_col: str, size: int = 32, min_count
     """``(word, vector)``: skip-gram embeddings learned from word neighbours."""
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iterations, seed=seed,
                    inputCol=words_col, outputCol="_vec")
+    if sentences.where(F.size(words_col) > 0).limit(1).count() == 0:
+        return sentences.sparkSession.createDataFrame([], "word string, vector array<double>")
     model = w2v.fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

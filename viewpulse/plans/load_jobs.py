@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators import logs as L
 from viewpulse.plans.log_jobs import EXPORT_LOG_FIELDS_SQL, EXPORT_LOGS, GUIDE_LOG_FIELDS_SQL, GUIDE_LOGS, guide_lines
-from viewpulse.sources.files import copy_dataset, read_table, write_lines
+from viewpulse.sources.files import copy_dataset, path_exists, read_table, write_lines
 from viewpulse.sources.workspace import materialize, new_run_dir
 
 LOG_TABLE_COLUMNS = ("file_name", "line_no", "received_at", "created", "device", "page",
@@ -136,10 +136,16 @@ def upsert_daily_counts(lines: DataFrame, table: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_day").parquet(table))
 
 
+DAILY_CONTRIBUTIONS = "day string, channel int, total long, file_day string"
+
+
 def daily_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """The running table: (day, channel, total) summed over loaded file days."""
-    return (spark.read.parquet(table).groupBy("day", "channel")
-            .agg(F.sum("total").cast("bigint").alias("total")))
+    if path_exists(spark, table):
+        stored = spark.read.schema(DAILY_CONTRIBUTIONS).parquet(table)
+    else:  # nothing loaded yet
+        stored = spark.createDataFrame([], DAILY_CONTRIBUTIONS)
+    return stored.groupBy("day", "channel").agg(F.sum("total").cast("bigint").alias("total"))
 
 
 def incremental_daily_counts(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:

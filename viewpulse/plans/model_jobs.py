@@ -56,6 +56,8 @@ def recommend_audiences(listings: DataFrame, k: int = RECOMMENDATIONS) -> DataFr
     five distinct ids is not listed under, best first, from implicit ALS."""
     indexed, clients, ids = _indexed_listings(listings)
     indexed = indexed.checkpoint(eager=True)
+    if indexed.limit(1).count() == 0:
+        return listings.sparkSession.createDataFrame([], "client string, rank int, ca_id string, score double")
     recs = _recommend_indexed(indexed, _eligible(indexed), k)
     return (recs.join(clients, "user").join(ids, "item")
             .select("client", F.col("rank").cast("int"), "ca_id", F.col("score").cast("double")))
