@@ -101,3 +101,15 @@ def test_audience_validation_splits_lines(spark):
     valid, malformed = audience_jobs.split_audience_lines(lines)
     assert sorted(r.value for r in malformed.collect()) == sorted(["", "A", "A|", "A||"])
     assert sorted(r.value for r in valid.collect()) == sorted(["A|u1", "A||x", "|u1"])
+
+
+def test_log_audiences_split_lines_give_the_same_pairs(spark, sf001, scratch_dir):
+    whole, split = f"{scratch_dir}/whole", f"{scratch_dir}/split"
+    load_jobs.log_audiences(spark, sf001, output=whole)
+    load_jobs.log_audiences(spark, sf001, output=split, max_entries_per_line=50)
+    assert spark.read.text(split).count() > spark.read.text(whole).count()
+    cli.pair_job(spark, whole, f"{scratch_dir}/pairs-whole")
+    cli.pair_job(spark, split, f"{scratch_dir}/pairs-split")
+    a = spark.read.text(f"{scratch_dir}/pairs-whole")
+    b = spark.read.text(f"{scratch_dir}/pairs-split")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
