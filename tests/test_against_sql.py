@@ -45,7 +45,7 @@ CASES = [
     (ST.streaming_dedup_logs, LJ.DEDUP_LOG_LINES_SQL), (ST.streaming_word_count, TJ.WORD_COUNT_SQL),
     (LJ.collector_lateness, LJ.COLLECTOR_LATENESS_SQL), (LD.export_partner_quality, LD.EXPORT_PARTNER_QUALITY_SQL),
     (AJ.audience_growth, AJ.AUDIENCE_GROWTH_SQL), (LJ.channel_provider_mix, LJ.CHANNEL_PROVIDER_MIX_SQL),
-    (AJ.audience_viewing_reach, AJ.AUDIENCE_VIEWING_REACH_SQL),
+    (AJ.audience_viewing_reach, AJ.AUDIENCE_VIEWING_REACH_SQL), (LJ.device_sessions, LJ.DEVICE_SESSIONS_SQL),
 ]
 
 

@@ -86,3 +86,26 @@ def test_odd_tables_run(spark, odd_dir):
     # The odd copy holds repeated rows and keys; guide lines there are valid.
     assert log_jobs.dedup_channel_counts(spark, odd_dir).count() > 0
     assert log_jobs.late_log_lines(spark, odd_dir).where("lateness_hours <= 0").count() == 0
+
+
+def test_sessions_chain_across_buckets_and_split_on_long_gaps(spark):
+    from datetime import datetime, timedelta
+
+    # Invented view times: one device viewing every 20 minutes for 10 hours
+    # (one session over many 30-minute buckets), then gaps of exactly 30
+    # minutes (same session) and of 30 minutes and 1 microsecond (new one).
+    start = datetime(2026, 3, 2, 0, 0, 0)
+    times = [start + timedelta(minutes=20 * i) for i in range(31)]
+    last = times[-1]
+    times += [last + timedelta(minutes=30), last + timedelta(minutes=60, microseconds=1)]
+    times += [last + timedelta(minutes=60, microseconds=1)]  # a repeated line
+    rows = [("lab", t) for t in times] + [("other", start), ("other", start + timedelta(hours=5))]
+    views = spark.createDataFrame(rows, "device string, ts timestamp_ntz")
+    got = sorted((r.device, r.session, r.lines, r.session_start, r.session_end)
+                 for r in L.sessions(views, "device", "ts").collect())
+    assert got == [
+        ("lab", 1, 32, start, last + timedelta(minutes=30)),
+        ("lab", 2, 2, last + timedelta(minutes=60, microseconds=1), last + timedelta(minutes=60, microseconds=1)),
+        ("other", 1, 1, start, start),
+        ("other", 2, 1, start + timedelta(hours=5), start + timedelta(hours=5)),
+    ]

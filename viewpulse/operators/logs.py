@@ -13,7 +13,7 @@ lines) costs one row per task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import day_hour, parse_int32, require
@@ -125,6 +125,21 @@ def viewing_devices(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("device") != "")
 
 
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+
+
+def event_time(created: str = "created") -> Column:
+    """``created`` as TIMESTAMP_NTZ ('yyyy-MM-dd HH:mm:ss', space or 'T',
+    optional fraction, no zone); null when it does not parse."""
+    c = F.col(created)
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, with no time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def file_hour_parts(file_name: str = "file_name") -> tuple[Column, Column]:
     """Date and hour of a ``pv/<yyyy-MM-dd>/<HH>/...`` file name (null when absent)."""
     pattern = r"(?:^|/)pv/(\d{4}-\d{2}-\d{2})/(\d{2})/"
@@ -136,3 +151,38 @@ def file_hour_parts(file_name: str = "file_name") -> tuple[Column, Column]:
 def file_day(file_name: str = "file_name") -> Column:
     """The ``<yyyy-MM-dd>`` segment of a ``pv/<date>/...`` file name."""
     return file_hour_parts(file_name)[0]
+
+
+def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30) -> DataFrame:
+    """``(entity, session, session_start, session_end, lines)``: runs of an
+    entity's events where consecutive events are at most ``gap_minutes``
+    apart; ``session`` counts from 1 per entity in time order.
+
+    No task orders all events of one entity (a lab device may hold a large
+    share of all lines).  Events are ordered only within (entity, gap-sized
+    time bucket): a gap longer than the bucket must cross a bucket boundary,
+    so it shows up either inside a bucket or between a bucket's first event
+    and the previous bucket's last.  The buckets are then chained by a window
+    over one summary row per (entity, bucket), bounded by the time span
+    rather than the data, and sessions are aggregated partially per task.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    events = views.select(entity, ts, epoch_micros(F.col(ts)).alias("_us")).where(F.col(ts).isNotNull())
+    events = events.withColumn("_b", F.floor(F.col("_us") / F.lit(gap)))
+    in_bucket = Window.partitionBy(entity, "_b").orderBy("_us")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = (events.withColumn("_new", ((F.col("_us") - F.lag("_us").over(in_bucket)) > gap).cast("int"))
+               .withColumn("_local", F.sum(F.coalesce("_new", F.lit(0))).over(running)))
+    summary = flagged.groupBy(entity, "_b").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+        F.sum(F.coalesce("_new", F.lit(0))).alias("_inner"))
+    by_bucket = Window.partitionBy(entity).orderBy("_b")
+    previous_last = F.lag("_last").over(by_bucket)
+    summary = (summary.withColumn("_first_new", F.when(previous_last.isNull() | (F.col("_first") - previous_last > gap), 1)
+                                  .otherwise(0))
+               .withColumn("_starts", F.col("_first_new") + F.col("_inner")))
+    before = F.sum("_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = summary.select(entity, "_b", (F.coalesce(before, F.lit(0)) + F.col("_first_new")).alias("_offset"))
+    numbered = flagged.join(offsets, [entity, "_b"]).withColumn("session", (F.col("_offset") + F.col("_local")).cast("int"))
+    return numbered.groupBy(entity, "session").agg(
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines"))

@@ -430,3 +430,21 @@ def channel_provider_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 CHANNEL_PROVIDER_MIX_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT channel, provider, count(*) AS lines, "
                             "count(*) / sum(count(*)) OVER (PARTITION BY channel) AS share FROM logs GROUP BY 1, 2")
+
+
+def device_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+    """Viewing sessions per device: runs of view lines at most 30 minutes
+    apart (by created time; lines whose created does not parse are left out)."""
+    views = L.viewing_devices(guide_logs(spark, tables)).withColumn("ts", L.event_time("created"))
+    return L.sessions(views, "device", "ts", gap_minutes)
+
+
+DEVICE_SESSIONS_SQL = GUIDE_LOG_FIELDS_SQL + r""", ev AS (
+  SELECT device, TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP) AS ts FROM logs
+  WHERE device <> '' AND regexp_full_match(created, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')),
+g AS (SELECT device, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM ev WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY device ORDER BY ts)),
+s AS (SELECT device, ts, sum(new) OVER (PARTITION BY device ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT device, CAST(session AS INTEGER) AS session, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines
+FROM s GROUP BY 1, 2
+"""

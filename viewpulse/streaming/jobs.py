@@ -55,8 +55,8 @@ def event_hour_fields(lines: DataFrame) -> DataFrame:
     parse), its hour, the file's arrival hour and ``too_late``."""
     fields = L.validated_log_fields(lines.select("file_name", "line_no", "value"))
     created = F.col("created")
-    parses = created.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$")
-    event_time = F.when(parses, F.regexp_replace(created, "T", " ").try_cast("timestamp_ntz"))
+    parses = created.rlike(L.EVENT_TIME_PATTERN)
+    event_time = L.event_time("created")
     event_hour = F.when(parses, F.concat(F.regexp_replace(F.substring(created, 1, 13), "T", " "), F.lit(":00:00"))
                         .try_cast("timestamp_ntz"))
     date, hour = L.file_hour_parts("file_name")
