@@ -448,3 +448,17 @@ s AS (SELECT device, ts, sum(new) OVER (PARTITION BY device ORDER BY ts ROWS UNB
 SELECT device, CAST(session AS INTEGER) AS session, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines
 FROM s GROUP BY 1, 2
 """
+
+
+def device_daily_minutes(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+    """Per device and day of session start: sessions and minutes inside them
+    (last minus first view of each session), to size viewing time."""
+    sessions = device_sessions(spark, tables, gap_minutes)
+    minutes = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / 60e6
+    return sessions.groupBy("device", F.to_date("session_start").cast("string").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(minutes).alias("minutes"))
+
+
+DEVICE_DAILY_MINUTES_SQL = ("SELECT device, CAST(CAST(session_start AS DATE) AS VARCHAR) AS day, count(*) AS sessions, "
+                            "sum((epoch_us(session_end) - epoch_us(session_start)) / 60e6) AS minutes FROM ("
+                            + DEVICE_SESSIONS_SQL + ") GROUP BY 1, 2")
