@@ -46,7 +46,7 @@ CASES = [
     (LJ.collector_lateness, LJ.COLLECTOR_LATENESS_SQL), (LD.export_partner_quality, LD.EXPORT_PARTNER_QUALITY_SQL),
     (AJ.audience_growth, AJ.AUDIENCE_GROWTH_SQL), (LJ.channel_provider_mix, LJ.CHANNEL_PROVIDER_MIX_SQL),
     (AJ.audience_viewing_reach, AJ.AUDIENCE_VIEWING_REACH_SQL), (LJ.device_sessions, LJ.DEVICE_SESSIONS_SQL),
-    (LJ.device_daily_minutes, LJ.DEVICE_DAILY_MINUTES_SQL),
+    (LJ.device_daily_minutes, LJ.DEVICE_DAILY_MINUTES_SQL), (LJ.channel_session_starts, LJ.CHANNEL_SESSION_STARTS_SQL),
 ]
 
 

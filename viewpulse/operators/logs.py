@@ -153,10 +153,13 @@ def file_day(file_name: str = "file_name") -> Column:
     return file_hour_parts(file_name)[0]
 
 
-def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30) -> DataFrame:
+def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30,
+             first_of: tuple[str, ...] = ()) -> DataFrame:
     """``(entity, session, session_start, session_end, lines)``: runs of an
     entity's events where consecutive events are at most ``gap_minutes``
-    apart; ``session`` counts from 1 per entity in time order.
+    apart; ``session`` counts from 1 per entity in time order.  Columns named
+    in ``first_of`` are added with their values at the session's first event
+    (the smallest of them when several events share that time).
 
     No task orders all events of one entity (a lab device may hold a large
     share of all lines).  Events are ordered only within (entity, gap-sized
@@ -167,7 +170,7 @@ def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30) -> D
     rather than the data, and sessions are aggregated partially per task.
     """
     gap = gap_minutes * 60 * 1_000_000
-    events = views.select(entity, ts, epoch_micros(F.col(ts)).alias("_us")).where(F.col(ts).isNotNull())
+    events = views.select(entity, ts, *first_of, epoch_micros(F.col(ts)).alias("_us")).where(F.col(ts).isNotNull())
     events = events.withColumn("_b", F.floor(F.col("_us") / F.lit(gap)))
     in_bucket = Window.partitionBy(entity, "_b").orderBy("_us")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -184,5 +187,6 @@ def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30) -> D
     before = F.sum("_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
     offsets = summary.select(entity, "_b", (F.coalesce(before, F.lit(0)) + F.col("_first_new")).alias("_offset"))
     numbered = flagged.join(offsets, [entity, "_b"]).withColumn("session", (F.col("_offset") + F.col("_local")).cast("int"))
+    firsts = [F.min(F.struct(F.col(ts), F.col(c))).getField(c).alias(c) for c in first_of]
     return numbered.groupBy(entity, "session").agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines"))
+        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines"), *firsts)

@@ -462,3 +462,25 @@ def device_daily_minutes(spark: SparkSession, tables: str, gap_minutes: int = 30
 DEVICE_DAILY_MINUTES_SQL = ("SELECT device, CAST(CAST(session_start AS DATE) AS VARCHAR) AS day, count(*) AS sessions, "
                             "sum((epoch_us(session_end) - epoch_us(session_start)) / 60e6) AS minutes FROM ("
                             + DEVICE_SESSIONS_SQL + ") GROUP BY 1, 2")
+
+
+def channel_session_starts(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
+    """Per channel: viewing sessions whose first view is on it, and their
+    share of all sessions, to see which channels open viewing."""
+    views = L.viewing_devices(guide_logs(spark, tables)).withColumn("ts", L.event_time("created"))
+    opened = L.sessions(views, "device", "ts", gap_minutes, first_of=("channel",))
+    counts = L.count_by(opened, "channel", name="sessions")
+    return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy()))
+
+
+CHANNEL_SESSION_STARTS_SQL = GUIDE_LOG_FIELDS_SQL + r""", ev AS (
+  SELECT device, channel, TRY_CAST(replace(created, 'T', ' ') AS TIMESTAMP) AS ts FROM logs
+  WHERE device <> '' AND regexp_full_match(created, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')),
+g AS (SELECT device, channel, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM ev WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY device ORDER BY ts)),
+s AS (SELECT device, channel, ts, sum(new) OVER (PARTITION BY device ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g),
+firsts AS (SELECT device, session, min(ts) AS start FROM s GROUP BY 1, 2),
+opening AS (SELECT s.device, s.session, min(s.channel) AS channel FROM s JOIN firsts f
+            ON s.device = f.device AND s.session = f.session AND s.ts = f.start GROUP BY 1, 2)
+SELECT channel, count(*) AS sessions, count(*) / sum(count(*)) OVER () AS share FROM opening GROUP BY 1
+"""
