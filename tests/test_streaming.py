@@ -4,11 +4,13 @@ import random
 import shutil
 
 import pytest
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tests.compare import assert_same
 from tests.conftest import lines_df
 from viewpulse.plans import audience_jobs, log_jobs, text_jobs
 from viewpulse.streaming import jobs as S
+from viewpulse.streaming.io import current_values
 
 
 def _split_into_files(spark, table, scratch, parts, seed):
@@ -71,3 +73,16 @@ def test_late_lines_are_counted_apart(spark, scratch_dir):
     counts = {(str(r.window_start), r.total) for r in S.streaming_hour_window_counts(spark, "", source=incoming, output=out).collect()}
     assert counts == {("2026-03-02 10:00:00", 1), ("2026-03-02 08:00:00", 1)}
     assert S.late_lines_dropped(spark, out) == 1
+
+
+def test_update_log_snapshots_keep_the_result(spark, sf001, scratch_dir):
+    files = _split_into_files(spark, f"{sf001}/guide_log_lines.parquet", scratch_dir, 6, seed=3)
+    incoming, output = f"{scratch_dir}/incoming", f"{scratch_dir}/out"
+    _arrive(files, incoming)
+    S.streaming_channel_counts(spark, sf001, source=incoming, output=output, max_files_per_trigger=1)
+    schema = StructType([StructField("channel", IntegerType()), StructField("total", LongType())])
+    first = current_values(spark, output, schema, ["channel"], ["total"], compact_every=2)
+    assert os.path.isdir(f"{output}/snapshots")
+    again = current_values(spark, output, schema, ["channel"], ["total"], compact_every=2)
+    assert_same(first, sf001, log_jobs.CHANNEL_COUNTS_SQL)
+    assert_same(again, sf001, log_jobs.CHANNEL_COUNTS_SQL)

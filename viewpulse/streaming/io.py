@@ -79,7 +79,51 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(full).parquet(folder)
 
 
-def latest_per_key(batches: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def latest_per_key(batches: DataFrame, keys: Sequence[str], values: Sequence[str],
+                   keep_batch: bool = False) -> DataFrame:
     """For every key, the values written by the latest batch."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+    latest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v")
+    picked = [F.col("_v")[v].alias(v) for v in values]
+    if keep_batch:
+        picked.append(F.col("_v")["batch_id"].alias("batch_id"))
+    return batches.groupBy(*keys).agg(latest).select(*keys, *picked)
+
+
+def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def current_values(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str],
+                   values: Sequence[str], compact_every: int = 20) -> DataFrame:
+    """The current result of an update log: the latest row per key.
+
+    Reads the newest snapshot plus the batches after it.  When at least
+    ``compact_every`` batches have arrived since that snapshot, a new one is
+    written to a new ``snapshots/upto=<batch>`` folder (nothing is deleted),
+    so reading the result stays proportional to the live keys.
+    """
+    updates, snapshots = f"{output}/updates", f"{output}/snapshots"
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    snapshot_ids = _numbered_folders(spark, snapshots, "upto=")
+    upto = snapshot_ids[-1] if snapshot_ids else -1
+    rows = read_batches(spark, updates, schema).where(F.col("batch_id") > upto)
+    if snapshot_ids:
+        rows = spark.read.schema(full).parquet(f"{snapshots}/upto={upto}").unionByName(rows)
+    batch_ids = _numbered_folders(spark, updates, "batch_id=")
+    if batch_ids and batch_ids[-1] - upto >= compact_every:
+        newest = batch_ids[-1]
+        snapshot = latest_per_key(rows.where(F.col("batch_id") <= newest), keys, values, keep_batch=True)
+        snapshot.write.mode("errorifexists").parquet(f"{snapshots}/upto={newest}")
+        rows = spark.read.schema(full).parquet(f"{snapshots}/upto={newest}").unionByName(
+            read_batches(spark, updates, schema).where(F.col("batch_id") > newest))
+    return latest_per_key(rows, keys, values)

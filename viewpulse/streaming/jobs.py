@@ -20,7 +20,7 @@ from viewpulse.operators.pairs import item_pairs_within_groups
 from viewpulse.sources.workspace import new_run_dir
 from viewpulse.streaming.io import (
     batch_folder_writer,
-    latest_per_key,
+    current_values,
     read_batches,
     run_available,
     stream_table,
@@ -47,7 +47,7 @@ def streaming_channel_counts(spark: SparkSession, tables: str, source: str | Non
         batch_folder_writer(f"{output}/updates"))
     run_available(writer, f"{output}/checkpoint", spark)
     schema = StructType([StructField("channel", IntegerType()), StructField("total", LongType())])
-    return latest_per_key(read_batches(spark, f"{output}/updates", schema), ["channel"], ["total"])
+    return current_values(spark, output, schema, ["channel"], ["total"])
 
 
 def event_hour_fields(lines: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def streaming_hour_window_counts(spark: SparkSession, tables: str, source: str |
 def hour_window_counts(spark: SparkSession, output: str) -> DataFrame:
     schema = StructType([StructField("window_start", TimestampNTZType()), StructField("channel", IntegerType()),
                          StructField("too_late", BooleanType()), StructField("total", LongType())])
-    return latest_per_key(read_batches(spark, f"{output}/updates", schema),
-                          ["window_start", "channel", "too_late"], ["total"])
+    return current_values(spark, output, schema, ["window_start", "channel", "too_late"], ["total"])
 
 
 def late_lines_dropped(spark: SparkSession, output: str) -> int:
@@ -107,7 +106,7 @@ def streaming_word_count(spark: SparkSession, tables: str, source: str | None =
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{output}/updates"))
     run_available(writer, f"{output}/checkpoint", spark)
     schema = StructType([StructField("word", StringType()), StructField("total", LongType())])
-    return latest_per_key(read_batches(spark, f"{output}/updates", schema), ["word"], ["total"])
+    return current_values(spark, output, schema, ["word"], ["total"])
 
 
 def streaming_dedup_logs(spark: SparkSession, tables: str, source: str | None = None,
