@@ -485,3 +485,18 @@ opening AS (SELECT s.device, s.session, min(s.channel) AS channel FROM s JOIN fi
             ON s.device = f.device AND s.session = f.session AND s.ts = f.start GROUP BY 1, 2)
 SELECT channel, count(*) AS sessions, count(*) / sum(count(*)) OVER () AS share FROM opening GROUP BY 1
 """
+
+
+def provider_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Provider names grouped by their form after trimming spaces and
+    lower-casing: lines per written variant and the number of variants, to
+    clean provider names at the source."""
+    counts = L.count_by(parse_logs(spark, tables), "provider", name="lines")
+    normalized = counts.withColumn("normalized", F.lower(F.trim("provider")))
+    # The window runs over the per-provider counts, one row per written name.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
+    return normalized.select("normalized", "provider", "lines", variants.alias("variants"))
+
+
+PROVIDER_NAME_VARIANTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT lower(trim(provider)) AS normalized, provider, count(*) AS lines, "
+                              "count(*) OVER (PARTITION BY lower(trim(provider))) AS variants FROM logs GROUP BY provider")
