@@ -8,7 +8,8 @@ import pytest
 from tests.conftest import lines_df
 from viewpulse.operators import logs as L
 from viewpulse.plans import audience_jobs, cli, load_jobs
-from viewpulse.sources.files import copy_dataset, paths_overlap, write_lines
+from viewpulse.sources.files import copy_dataset, ensure_parallelism, paths_overlap, write_lines
+from viewpulse.sources.workspace import new_run_dir, work_root
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -113,3 +114,18 @@ def test_log_audiences_split_lines_give_the_same_pairs(spark, sf001, scratch_dir
     a = spark.read.text(f"{scratch_dir}/pairs-whole")
     b = spark.read.text(f"{scratch_dir}/pairs-split")
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_ensure_parallelism_spreads_only_small_sources(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert ensure_parallelism(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert ensure_parallelism(wide).rdd.getNumPartitions() == cores * 2
+
+
+def test_work_root_uses_the_configured_checkpoint_folder(spark):
+    root = work_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert first != second and first.startswith(root)
