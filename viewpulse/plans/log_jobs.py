@@ -500,3 +500,14 @@ def provider_name_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 PROVIDER_NAME_VARIANTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT lower(trim(provider)) AS normalized, provider, count(*) AS lines, "
                               "count(*) OVER (PARTITION BY lower(trim(provider))) AS variants FROM logs GROUP BY provider")
+
+
+def category_tag_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per programme category tag: a category holding a comma list
+    counts once for each non-empty tag, written as is."""
+    tags = parse_logs(spark, tables).select(F.explode(F.split("category", ",")).alias("tag")).where(F.col("tag") != "")
+    return L.count_by(tags, "tag", name="lines")
+
+
+CATEGORY_TAG_COUNTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT tag, count(*) AS lines FROM "
+                           "(SELECT unnest(string_split(category, ',')) AS tag FROM logs) WHERE tag <> '' GROUP BY 1")
