@@ -511,3 +511,16 @@ def category_tag_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 CATEGORY_TAG_COUNTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT tag, count(*) AS lines FROM "
                            "(SELECT unnest(string_split(category, ',')) AS tag FROM logs) WHERE tag <> '' GROUP BY 1")
+
+
+def page_path_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines and distinct viewing devices per guide page path (field 2 with
+    any '?query' cut off), to see which guide screens are used."""
+    logs = guide_logs(spark, tables).withColumn("path", F.split(F.col("page"), r"\?", 2).getItem(0))
+    return logs.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.when(F.col("device") != "", F.col("device"))).alias("devices"))
+
+
+PAGE_PATH_COUNTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT split_part(page, '?', 1) AS path, count(*) AS lines, "
+                        "count(DISTINCT CASE WHEN device <> '' THEN device END) AS devices FROM logs GROUP BY 1")
