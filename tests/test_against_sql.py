@@ -48,7 +48,7 @@ CASES = [
     (AJ.audience_viewing_reach, AJ.AUDIENCE_VIEWING_REACH_SQL), (LJ.device_sessions, LJ.DEVICE_SESSIONS_SQL),
     (LJ.device_daily_minutes, LJ.DEVICE_DAILY_MINUTES_SQL), (LJ.channel_session_starts, LJ.CHANNEL_SESSION_STARTS_SQL),
     (LJ.provider_name_variants, LJ.PROVIDER_NAME_VARIANTS_SQL), (LJ.category_tag_counts, LJ.CATEGORY_TAG_COUNTS_SQL),
-    (LJ.page_path_counts, LJ.PAGE_PATH_COUNTS_SQL),
+    (LJ.page_path_counts, LJ.PAGE_PATH_COUNTS_SQL), (LJ.search_terms, LJ.SEARCH_TERMS_SQL),
 ]
 
 

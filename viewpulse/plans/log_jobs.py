@@ -524,3 +524,19 @@ def page_path_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 PAGE_PATH_COUNTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT split_part(page, '?', 1) AS path, count(*) AS lines, "
                         "count(DISTINCT CASE WHEN device <> '' THEN device END) AS devices FROM logs GROUP BY 1")
+
+
+def search_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Search queries of the guide's search page (the ``q`` parameter of a
+    ``/search`` page, as written; malformed escapes are common, so nothing is
+    decoded) with their lines and distinct viewing devices."""
+    logs = guide_logs(spark, tables).where(F.col("page").startswith("/search"))
+    terms = logs.withColumn("term", F.regexp_extract("page", r"[?&]q=([^&]*)", 1))
+    return terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.when(F.col("device") != "", F.col("device"))).alias("devices"))
+
+
+SEARCH_TERMS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT regexp_extract(page, '[?&]q=([^&]*)', 1) AS term, count(*) AS lines, "
+                    "count(DISTINCT CASE WHEN device <> '' THEN device END) AS devices FROM logs "
+                    "WHERE starts_with(page, '/search') GROUP BY 1")
