@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from viewpulse.functions.fields import day_hour, is_word, java_split, parse_int32
+from viewpulse.functions.fields import day_hour, is_word, java_split, parse_int32, register_functions
 
 
 def _one(spark, expr, value):
@@ -50,3 +50,10 @@ def test_day_hour_fails_on_short_created(spark):
 ])
 def test_is_word(spark, token, expected):
     assert _one(spark, is_word, token) is expected
+
+
+def test_sql_function_fails_on_short_created(spark):
+    register_functions(spark)
+    assert spark.sql("SELECT to_day_with_hour('2026-03-04T21:05') AS h").first().h == "2026-03-04T21"
+    with pytest.raises(Exception, match="shorter than 13"):
+        spark.sql("SELECT to_day_with_hour('2026-03-04') AS h").collect()
