@@ -109,3 +109,14 @@ def test_sessions_chain_across_buckets_and_split_on_long_gaps(spark):
         ("other", 1, 1, start, start),
         ("other", 2, 1, start + timedelta(hours=5), start + timedelta(hours=5)),
     ]
+
+
+def test_partner_quality_and_collector_laws(spark, sf001):
+    from viewpulse.plans import load_jobs
+
+    quality = load_jobs.export_partner_quality(spark, sf001)
+    assert quality.where("lines != valid + missing_channel + bad_channel").count() == 0
+    lateness = log_jobs.collector_lateness(spark, sf001)
+    assert lateness.where("late_lines > lines OR late_share < 0 OR late_share > 1").count() == 0
+    total_late = lateness.agg(F.sum("late_lines")).first()[0]
+    assert total_late == log_jobs.late_log_lines(spark, sf001).count()
