@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
 from viewpulse.operators import logs as L
-from viewpulse.plans import log_jobs
+from viewpulse.plans import load_jobs, log_jobs
 
 # Invented log lines covering padding, signs, extra fields, empty fields and quotes.
 GOOD = [
@@ -112,8 +112,6 @@ def test_sessions_chain_across_buckets_and_split_on_long_gaps(spark):
 
 
 def test_partner_quality_and_collector_laws(spark, sf001):
-    from viewpulse.plans import load_jobs
-
     quality = load_jobs.export_partner_quality(spark, sf001)
     assert quality.where("lines != valid + missing_channel + bad_channel").count() == 0
     lateness = log_jobs.collector_lateness(spark, sf001)
