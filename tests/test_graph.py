@@ -47,6 +47,16 @@ def test_components_match_union_find(spark):
     assert got["e"] == "e" and got["d"] == "10" and got["9"] == "9"
 
 
+def test_long_chains_and_hubs_are_one_component_each(spark):
+    chain = [(i, i + 1) for i in range(1000, 1104)]
+    hub = [(5, i) for i in range(6, 60)]
+    loose = [(200, 200), (300, None), (401, 400), (400, 401)]
+    links = spark.createDataFrame(chain + hub + loose, "a long, b long")
+    got = {r.node: r.component for r in G.connected_components(links, "a", "b").collect()}
+    expected = {i: 1000 for i in range(1000, 1105)} | {i: 5 for i in range(5, 60)} | {400: 400, 401: 400}
+    assert got == expected
+
+
 def test_pagerank_matches_power_iteration(spark, sf001):
     ranks = {r.ca_id: r.rank for r in graph_jobs.ca_pagerank(spark, sf001).collect()}
     pairs = duckdb_rows(sf001, audience_jobs.COMMON_PAIRS_SQL)

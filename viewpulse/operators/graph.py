@@ -13,38 +13,65 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.sources.workspace import materialize
+from viewpulse.sources.workspace import materialize, written
 
 
-def bipartite_components(members: DataFrame, node: str, via: str, nodes: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
-    """``(node, component)``: components of ``node`` values linked when they
-    share a ``via`` value; the label is the smallest node of the component.
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)``: every node of ``links`` with the smallest node
+    that it reaches; links with a null end are ignored.
 
-    Min-label propagation through the bipartite graph: each ``via`` value
-    takes the smallest label of its nodes, then each node the smallest label
-    of its ``via`` values, until no label changes.  ``nodes`` lists every
-    node, including those without any link.
+    Each round contracts the graph twice.  First every node passes the links
+    to its larger neighbours on to its smallest neighbour, then every node
+    joins its smaller neighbours to the smallest of them.  Rounds grow with
+    the logarithm of the longest path, and the loop ends when a round changes
+    nothing: each node then hangs directly on the smallest of its component.
+    Smallest neighbours are written before they are joined, so that adaptive
+    execution can split the links of a hub over many tasks.
     """
-    edges = members.select(node, via).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select(node).distinct().withColumn("component", F.col(node)).checkpoint(eager=True)
-    try:
-        for _ in range(max_iterations):
-            via_min = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_via"))
-            offered = edges.join(via_min, via).groupBy(node).agg(F.min("_via").alias("_offer"))
-            updated = labels.join(offered, node, "left").select(
-                node, F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                (F.col("_offer") < F.col("component")).alias("_changed"))
-            updated = updated.checkpoint(eager=True)
-            changed = updated.where("_changed").limit(1).count()
-            labels = updated.drop("_changed")
-            if changed == 0:
-                break
-        else:
-            raise RuntimeError(f"components did not converge in {max_iterations} iterations")
-    finally:
-        edges.unpersist()
-    return labels
+    links = (links.select(F.greatest(a, b).alias("_high"), F.least(a, b).alias("_low"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
+    links, state = written(links, "components"), None
+    while True:
+        links = written(_hang_lower(_pass_up(links)), "components")
+        summary = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_high", "_low"))).first()
+        if summary == state:
+            break
+        state = summary
+    roots = links.select(F.col("_low").alias("node"), F.col("_low").alias("component")).distinct()
+    return links.select(F.col("_high").alias("node"), F.col("_low").alias("component")).unionByName(roots)
+
+
+def _smallest(links: DataFrame, node: str) -> DataFrame:
+    smallest = links.groupBy(F.col("_high").alias(node)).agg(F.min("_low").alias("_root"))
+    return written(smallest, "components")
+
+
+def _pass_up(links: DataFrame) -> DataFrame:
+    return (links.join(_smallest(links, "_low"), "_low", "left")
+            .select("_high", F.coalesce("_root", "_low").alias("_low")).distinct())
+
+
+def _hang_lower(links: DataFrame) -> DataFrame:
+    links = written(links, "components")
+    smallest = _smallest(links, "_high")
+    moved = (links.join(smallest, "_high").where(F.col("_low") != F.col("_root"))
+             .select(F.col("_low").alias("_high"), F.col("_root").alias("_low")))
+    return moved.unionByName(smallest.withColumnRenamed("_root", "_low")).distinct()
+
+
+def bipartite_components(members: DataFrame, node: str, via: str, nodes: DataFrame) -> DataFrame:
+    """``(node, component)``: components of ``node`` strings linked when they
+    share a ``via`` string; the label is the smallest node of the component.
+    ``nodes`` lists every node, including those without any link.
+
+    Nodes and ``via`` values form one graph; a leading letter keeps them apart
+    and sorts every node before every ``via`` value.
+    """
+    links = members.select(F.concat(F.lit("n"), node).alias("_node"), F.concat(F.lit("v"), via).alias("_via"))
+    found = (connected_components(links, "_node", "_via").where(F.col("node").startswith("n"))
+             .select(F.expr("substring(node, 2)").alias(node), F.expr("substring(component, 2)").alias("component")))
+    return (nodes.select(node).distinct().join(found, node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
 
 
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:

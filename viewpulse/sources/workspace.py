@@ -52,3 +52,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder of ``job`` and read back.
+
+    Like ``materialize`` it cuts the lineage, and the planner also learns the
+    table's true size, so it can broadcast a small one and split the hot keys
+    of a large one.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
