@@ -3,11 +3,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import quality, sharding, simhash, url_filter
+from viewpulse.llm import bpe, decontamination, quality, sharding, simhash, surrogates, token_files, url_filter, vectors
 from viewpulse.sources.files import read_table
+from viewpulse.sources.workspace import new_run_dir
 
 #: Sections of the example domains with a known verdict.
 URL_RULES = [
@@ -72,3 +75,44 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     scored = quality.score(docs, "doc_id", "text", quality_model(spark, docs, tables))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """``doc_id, item_id, edits``: every benchmark item found in every document."""
+    return decontamination.find_leaks(read_table(spark, tables, "documents"), "doc_id", "text",
+                                      read_table(spark, tables, "benchmark"), "item_id", "text")
+
+
+def vector_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's links of cosine 0.98 or more within its label, the
+    smallest id it reaches and whether it stands for its group."""
+    found = vectors.near_duplicates(read_table(spark, tables, "embeddings"), "vec_id", "embedding", "label", 0.98)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def token_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes every document's token ids as ORC files and describes each
+    document from the files: ``doc_id, start, n_tokens, ids_crc32``."""
+    path = new_run_dir(spark, "tokens")
+    docs = read_table(spark, tables, "documents")
+    token_files.write_tokens(docs, "doc_id", "text", token_files.read_tokenizer(), path)
+    return token_files.token_spans(spark, path, "doc_id")
+
+
+def bpe_round_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document encoded and decoded: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
+    return bpe.round_trips(read_table(spark, tables, "documents"), "doc_id", "text", bpe.read_vocabulary())
+
+
+def private_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with surrogates for personal data: ``doc_id, text, n_replaced``.
+
+    The session may name the secret key in ``viewpulse.surrogates.key``."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, "text", surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates depend on; one of its own for a run without a setting."""
+    return spark.conf.get("viewpulse.surrogates.key", None) or secrets.token_hex(32)
