@@ -27,7 +27,7 @@ def test_ids_equal_those_of_tiktoken():
     coder = bpe.BytePairCoder(vocabulary)
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
     reference = tiktoken.Encoding("own", pat_str=bpe.PIECES, mergeable_ranks=ranks, special_tokens={})
-    encoder = ChunkEncoder(lambda chunks: [coder.encode(c) for c in chunks])
+    encoder = ChunkEncoder(lambda chunks: [np.array(coder.encode(c), dtype="<u4").tobytes() for c in chunks])
     texts = TEXTS + _random_texts()
     for text, data in zip(texts, encoder(texts)):
         expected = reference.encode_ordinary(text)

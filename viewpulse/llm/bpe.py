@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 from array import array
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -42,6 +43,7 @@ class BytePairCoder:
         pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
         self.pieces = regex.compile(PIECES)
         self.fitting: dict[tuple[int, int], bool] = {}
         self.shorter: dict[int, int] = {}
@@ -81,20 +83,25 @@ class BytePairCoder:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
+        text, lengths = data.decode("latin-1"), self.lengths
+        # Mostly the longest tokens one after the other already fit.
+        out = [token for _, token in self.automaton.iter_long(text)]
+        if sum([lengths[t] for t in out]) == len(data) and all(map(self.fits, out, out[1:])):
+            return out
         longest = array("i", [-1]) * len(data)
-        for end, token in self.automaton.iter(data.decode("latin-1")):
-            longest[end + 1 - len(self.tokens[token])] = token  # longer ones end later
+        for end, token in self.automaton.iter(text):
+            longest[end + 1 - lengths[token]] = token  # longer ones end later
         out, at, closed = [], 0, set()
         while at < len(data):
             token = longest[at]
-            while token >= 0 and (at + len(self.tokens[token]) in closed or (out and not self.fits(out[-1], token))):
+            while token >= 0 and (at + lengths[token] in closed or (out and not self.fits(out[-1], token))):
                 token = self.next_shorter(token)
             if token >= 0:
                 out.append(token)
-                at += len(self.tokens[token])
+                at += lengths[token]
             else:  # nothing leads on from here
                 closed.add(at)
-                at -= len(self.tokens[out.pop()])
+                at -= lengths[out.pop()]
         return out
 
     def encode(self, text: str) -> list[int]:
@@ -104,11 +111,17 @@ class BytePairCoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _worker_coder(vocabulary: bytes) -> tuple[BytePairCoder, ChunkEncoder]:
+    """Built once in a Python worker, which keeps it and its memory for later tasks."""
+    coder = BytePairCoder(vocabulary)
+    return coder, ChunkEncoder(lambda chunks: [array("I", coder.encode(c)).tobytes() for c in chunks])
+
+
 def encode_texts(docs: DataFrame, key: str, text: str, vocabulary: bytes) -> DataFrame:
     """``(key, ids)``: the token ids of each whole text; a null text is empty."""
     def start():
-        coder = BytePairCoder(vocabulary)
-        encoder = ChunkEncoder(lambda chunks: [coder.encode(c) for c in chunks])
+        _, encoder = _worker_coder(vocabulary)
         return lambda texts: [(np.frombuffer(ids, dtype="<u4"),) for ids in encoder(texts)]
 
     return map_texts(docs, key, text, start, [pa.field("ids", pa.list_(pa.int32()))], "ids array<int>")
@@ -120,7 +133,7 @@ def decode_ids(encoded: DataFrame, key: str, ids: str, vocabulary: bytes) -> Dat
     rows = encoded.select(encoded[key].alias("key"), encoded[ids].alias("ids"))
 
     def compute(batches):
-        coder = BytePairCoder(vocabulary)
+        coder, _ = _worker_coder(vocabulary)
         for batch in batches:
             texts = [None if i.as_py() is None else coder.decode(i.as_py()).decode("utf-8", "replace") for i in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["key", "text"])
@@ -134,8 +147,7 @@ def round_trips(docs: DataFrame, key: str, text: str, vocabulary: bytes) -> Data
     and decoded again; digests of the comma-joined ids and of the decoded bytes.
     A null text is empty.  Other columns are ignored."""
     def start():
-        coder = BytePairCoder(vocabulary)
-        encoder = ChunkEncoder(lambda chunks: [coder.encode(c) for c in chunks])
+        coder, encoder = _worker_coder(vocabulary)
         decimal = {rank: str(rank) for rank in coder.tokens}
 
         def digests(texts: list[str]) -> list[tuple]:

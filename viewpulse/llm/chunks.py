@@ -11,15 +11,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPACES = re.compile(r"\s\s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-#: Chunks remembered by a task; long ones are not kept.
-REMEMBERED, LONGEST = 300_000, 64
+#: Chunks remembered by a Python worker; long ones are not kept.
+REMEMBERED, LONGEST = 1_000_000, 64
 #: Characters of text that are encoded together.
 TOGETHER = 1 << 19
 
@@ -33,29 +32,38 @@ def cut(text: str) -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes whole texts with ``encode``, which gives the ids of many chunks."""
+    """Encodes whole texts with ``encode``, which gives the ids of many chunks,
+    each as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode, self.known = encode, {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [cut(t) for t in texts]
         known = self.known
-        new = list({c for one in chunks for c in one if c not in known})
+        new = {c for one in chunks for c in one if c not in known}
         if new:
-            found = {c: np.array(ids, dtype="<u4").tobytes() for c, ids in zip(new, self.encode(new))}
-            if len(known) + len(found) > REMEMBERED:
-                known = {c: known[c] for one in chunks for c in one if c in known}
-            known.update(found)
-        out = [b"".join(map(known.__getitem__, one)) for one in chunks]
-        self.known = {} if len(known) > REMEMBERED else known
+            # Marks after a letter are a piece of their own, so " end." needs only " end" and ".".
+            parts = {c: _marks_apart(c) for c in new}
+            missing = [p for p in {p for both in parts.values() for p in both} if p not in known]
+            if len(known) + len(new) + len(missing) > REMEMBERED:
+                known = {c: known[c] for one in (*chunks, *parts.values()) for c in one if c in known}
+            known.update(zip(missing, self.encode(missing)))
+            known.update({c: b"".join([known[p] for p in both]) for c, both in parts.items()})
+        out = [b"".join([known[c] for c in one]) for one in chunks]
         for c in new:
             if len(c) > LONGEST:
-                self.known.pop(c, None)
+                for part in (c, *parts[c]):
+                    known.pop(part, None)
+        self.known = known
         return out
 
 
+def _marks_apart(chunk: str) -> tuple[str, ...]:
+    stem = chunk.rstrip(".,;:!?$%&#*")
+    return (stem, chunk[len(stem):]) if len(stem) < len(chunk) and stem[-1:].isalpha() else (chunk,)
+
+
 def groups_of_texts(texts: pa.Array) -> Iterator[list[str]]:
     """The texts of a column, null ones as empty, in groups of bounded size."""
     held, size = [], 0

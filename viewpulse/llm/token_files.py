@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,42 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer: str) -> ChunkEncoder:
+    """Built once in a Python worker, which keeps it and its memory for later tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(tokenizer)
+    model.encode_special_tokens = True  # their names in a text are ordinary text
+    width = np.zeros(model.get_vocab_size(), dtype=np.int64)  # a token's name has a character per byte
+    for token, i in model.get_vocab().items():
+        width[i] = len(token)
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        """Chunks that start with a blank and a word are encoded as one text and told apart by their bytes."""
+        order = sorted(range(len(chunks)), key=lambda n: _opens_a_word(chunks[n]))
+        alone = sum(not _opens_a_word(c) for c in chunks)
+        texts = [chunks[n] for n in order]
+        parts = model.encode_batch_fast([*texts[:alone], "".join(texts[alone:])], add_special_tokens=False)
+        out = [b""] * len(chunks)
+        for n, part in zip(order[:alone], parts):
+            out[n] = np.array(part.ids, dtype="<u4").tobytes()
+        ids = np.array(parts[-1].ids, dtype="<u4")
+        ends = np.cumsum([len(t.encode()) for t in texts[alone:]])
+        stops = (4 * np.searchsorted(np.cumsum(width[ids]), ends, "right")).tolist()
+        data = ids.tobytes()
+        for n, start, stop in zip(order[alone:], [0, *stops], stops):
+            out[n] = data[start:stop]
+        return out
+
+    return ChunkEncoder(encode)
+
+
+def _opens_a_word(chunk: str) -> bool:
+    return chunk[:1] == " " and not chunk[1:2].isspace() and len(chunk) > 1
+
+
 def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int = 0) -> None:
     """Write ``(key, ids)`` in ascending key order to the new folder ``path``.
 
@@ -36,12 +73,7 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str
     Null keys come first, and repeated keys stand side by side.
     """
     def start():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their names in a text are ordinary text
-        encoder = ChunkEncoder(lambda chunks: [e.ids for e in model.encode_batch_fast(chunks, add_special_tokens=False)])
+        encoder = _worker_encoder(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         return lambda texts: [(np.frombuffer(ids + end, dtype="<u4"),) for ids in encoder(texts)]
 
