@@ -22,9 +22,10 @@ def test_copy_replaces_target(spark, scratch_dir):
     assert sorted(r.value for r in back.collect()) == ["a", "b", "b"]
 
 
-@pytest.mark.parametrize("a,b", [("/x/y", "/x/y"), ("/x/y", "/x/y/z"), ("file:/x/y/", "/x/y/z")])
+@pytest.mark.parametrize("a,b", [("/x/y", "/x/y"), ("/x/y", "/x/y/z"), ("file:/x/y/", "/x/y/z"),
+                                 ("/x/y", "/x//y"), ("/x/y", "/x/./y/z"), ("/x/y", "/x/z/../y")])
 def test_overlapping_paths_refused(spark, a, b):
-    assert paths_overlap(a, b)
+    assert paths_overlap(spark, a, b)
     with pytest.raises(ValueError):
         copy_dataset(spark, a, b)
 

@@ -86,3 +86,12 @@ def test_update_log_snapshots_keep_the_result(spark, sf001, scratch_dir):
     again = current_values(spark, output, schema, ["channel"], ["total"], compact_every=2)
     assert_same(first, sf001, log_jobs.CHANNEL_COUNTS_SQL)
     assert_same(again, sf001, log_jobs.CHANNEL_COUNTS_SQL)
+
+
+def test_interrupted_snapshot_is_ignored(spark, scratch_dir):
+    schema = StructType([StructField("channel", IntegerType()), StructField("total", LongType())])
+    for batch, total in enumerate([3, 5]):
+        spark.createDataFrame([(7, total)], schema).write.parquet(f"{scratch_dir}/updates/batch_id={batch}")
+    os.makedirs(f"{scratch_dir}/snapshots/upto=1")  # as a stopped write leaves it
+    got = current_values(spark, scratch_dir, schema, ["channel"], ["total"], compact_every=20)
+    assert [tuple(r) for r in got.collect()] == [(7, 5)]

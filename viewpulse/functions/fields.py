@@ -31,6 +31,8 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 # A word: ASCII letters, digits and underscore only.  Java's '$' also
 # matches before one final line terminator, which the word rule keeps.
 WORD_PATTERN = r"^\w+$"
+# Without that exception.
+STRICT_WORD_PATTERN = r"^\w+\z"
 
 
 def _col(c: ColumnLike) -> Column:
@@ -68,9 +70,9 @@ def day_hour(created: ColumnLike) -> Column:
     return F.when(F.length(created) >= 13, F.substring(created, 1, 13)).otherwise(F.raise_error(message))
 
 
-def is_word(token: ColumnLike) -> Column:
+def is_word(token: ColumnLike, pattern: str = WORD_PATTERN) -> Column:
     """True for a non-empty token made only of ASCII word characters."""
-    return _col(token).rlike(WORD_PATTERN)
+    return _col(token).rlike(pattern)
 
 
 # SQL body of to_day_with_hour; Spark inlines SQL functions, so the call can

@@ -69,8 +69,10 @@ def client_pairs(audiences: DataFrame) -> DataFrame:
     """``(client, ca_id_1, ca_id_2)``: one row per two listings of a client
     under ids a < b, i.e. m(c, a) * m(c, b) rows per client and pair."""
     pairs = item_pairs_within_groups(listings(audiences), "client", "ca_id", "m")
-    repeat = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("m_1") * F.col("m_2")))
-    return pairs.select("client", "ca_id_1", "ca_id_2", repeat.alias("_n")).drop("_n")
+    # One side after the other, so that no array has m_1 * m_2 entries.
+    for times in ("m_1", "m_2"):
+        pairs = pairs.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), times)))
+    return pairs.select("client", "ca_id_1", "ca_id_2")
 
 
 def shared_clients(audiences: DataFrame) -> DataFrame:

@@ -136,8 +136,9 @@ def event_time(created: str = "created") -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, with no time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds from 1970-01-01 to a TIMESTAMP_NTZ, free of any time zone."""
+    seconds = F.unix_date(ts.cast("date")).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
 
 
 def file_hour_parts(file_name: str = "file_name") -> tuple[Column, Column]:
@@ -161,32 +162,20 @@ def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30,
     in ``first_of`` are added with their values at the session's first event
     (the smallest of them when several events share that time).
 
-    No task orders all events of one entity (a lab device may hold a large
-    share of all lines).  Events are ordered only within (entity, gap-sized
-    time bucket): a gap longer than the bucket must cross a bucket boundary,
-    so it shows up either inside a bucket or between a bucket's first event
-    and the previous bucket's last.  The buckets are then chained by a window
-    over one summary row per (entity, bucket), bounded by the time span
-    rather than the data, and sessions are aggregated partially per task.
+    Two events in one gap-long stretch of time are never further apart than
+    the gap, so events are first reduced to one row per (entity, stretch), which
+    also spreads a busy entity.  Only these rows, bounded by the time span
+    rather than the data, are ordered and chained to sessions.
     """
     gap = gap_minutes * 60 * 1_000_000
     events = views.select(entity, ts, *first_of, epoch_micros(F.col(ts)).alias("_us")).where(F.col(ts).isNotNull())
-    events = events.withColumn("_b", F.floor(F.col("_us") / F.lit(gap)))
-    in_bucket = Window.partitionBy(entity, "_b").orderBy("_us")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = (events.withColumn("_new", ((F.col("_us") - F.lag("_us").over(in_bucket)) > gap).cast("int"))
-               .withColumn("_local", F.sum(F.coalesce("_new", F.lit(0))).over(running)))
-    summary = flagged.groupBy(entity, "_b").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"),
-        F.sum(F.coalesce("_new", F.lit(0))).alias("_inner"))
-    by_bucket = Window.partitionBy(entity).orderBy("_b")
-    previous_last = F.lag("_last").over(by_bucket)
-    summary = (summary.withColumn("_first_new", F.when(previous_last.isNull() | (F.col("_first") - previous_last > gap), 1)
-                                  .otherwise(0))
-               .withColumn("_starts", F.col("_first_new") + F.col("_inner")))
-    before = F.sum("_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    offsets = summary.select(entity, "_b", (F.coalesce(before, F.lit(0)) + F.col("_first_new")).alias("_offset"))
-    numbered = flagged.join(offsets, [entity, "_b"]).withColumn("session", (F.col("_offset") + F.col("_local")).cast("int"))
-    firsts = [F.min(F.struct(F.col(ts), F.col(c))).getField(c).alias(c) for c in first_of]
+    firsts = [F.min(F.struct(F.col(ts), F.col(c))).alias(c) for c in first_of]
+    stretches = events.groupBy(entity, F.floor(F.col("_us") / F.lit(gap)).alias("_b")).agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.min(ts).alias("_start"), F.max(ts).alias("_end"),
+        F.count(F.lit(1)).alias("_lines"), *firsts)
+    in_time = Window.partitionBy(entity).orderBy("_b")
+    starts = F.coalesce(F.col("_first") - F.lag("_last").over(in_time) > gap, F.lit(True)).cast("int")
+    numbered = stretches.withColumn("_new", starts).withColumn("session", F.sum("_new").over(in_time).cast("int"))
     return numbered.groupBy(entity, "session").agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("lines"), *firsts)
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"), F.sum("_lines").alias("lines"),
+        *[F.min(c).getField(c).alias(c) for c in first_of])

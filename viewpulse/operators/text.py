@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.fields import WORD_PATTERN, is_word, java_split
+from viewpulse.functions.fields import STRICT_WORD_PATTERN, WORD_PATTERN, is_word, java_split
 
 
 def token_array(value: str | Column = "value") -> Column:
     return java_split(value, " ")
 
 
-def word_array(value: str | Column = "value") -> Column:
-    return F.filter(token_array(value), lambda t: t.rlike(WORD_PATTERN))
+def word_array(value: str | Column = "value", pattern: str = WORD_PATTERN) -> Column:
+    return F.filter(token_array(value), lambda t: t.rlike(pattern))
 
 
 def tokenize(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -34,9 +34,10 @@ def filter_words(tokens: DataFrame, token: str = "token") -> DataFrame:
     return tokens.where(is_word(token)).select(F.col(token).alias("word"))
 
 
-def words(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def words(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = (),
+          pattern: str = WORD_PATTERN) -> DataFrame:
     """One ``word`` row per word occurrence (plus the ``keep`` columns)."""
-    return lines.select(*keep, F.explode(word_array(value)).alias("word"))
+    return lines.select(*keep, F.explode(word_array(value, pattern)).alias("word"))
 
 
 def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -53,7 +54,7 @@ def word_bigrams(lines: DataFrame, value: str = "value") -> DataFrame:
     exploded = staged.select(F.explode(pairs).alias("_p")).select(
         F.col("_p").getField("0").alias("first"), F.col("_p").getField("1").alias("second"))
     return (
-        exploded.where(is_word("first") & is_word("second"))
+        exploded.where(is_word("first", STRICT_WORD_PATTERN) & is_word("second", STRICT_WORD_PATTERN))
         .groupBy("first", "second").agg(F.count(F.lit(1)).alias("total"))
     )
 
@@ -61,18 +62,18 @@ def word_bigrams(lines: DataFrame, value: str = "value") -> DataFrame:
 def word_document_frequency(lines: DataFrame, value: str = "value", file_name: str = "file_name") -> DataFrame:
     """Per word: occurrences, rows containing it and distinct files among them.
 
-    Each row is reduced to its distinct words with their in-row counts
-    before anything is shuffled, so a word repeated in a long line travels once.
+    A row gives each word occurrence with a mark on the first of its kind in
+    the row; marks and occurrences are summed before anything is shuffled.
     """
-    w = F.col("_w")
-    per_row = lines.select(file_name, word_array(value).alias("_w")).select(
-        file_name, w,
-        F.explode(F.array_distinct(w)).alias("word"),
-    ).select(file_name, "word", F.size(F.filter(w, lambda x: x == F.col("word"))).alias("_n"))
+    found = word_array(value, STRICT_WORD_PATTERN)
+    once = F.transform(F.array_distinct("_w"), lambda x: F.struct(x.alias("word"), F.lit(0).alias("_n"), F.lit(1).alias("_row")))
+    each = F.transform("_w", lambda x: F.struct(x.alias("word"), F.lit(1).alias("_n"), F.lit(0).alias("_row")))
+    per_row = (lines.select(file_name, found.alias("_w")).select(file_name, F.explode(F.concat(once, each)).alias("_x"))
+               .select(file_name, "_x.*").groupBy("word", file_name).agg(F.sum("_n").alias("_n"), F.sum("_row").alias("_row")))
     return per_row.groupBy("word").agg(
         F.sum("_n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(file_name).alias("files"),
+        F.sum("_row").cast("bigint").alias("lines"),
+        F.count(file_name).alias("files"),
     )
 
 
@@ -84,9 +85,9 @@ def vocabulary_stats(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     per_line = lines.select(
         F.lit(1).alias("_l"), F.size(token_array(value)).alias("_t"),
-        F.size(word_array(value)).alias("_w"), F.lit(None).cast("string").alias("word"),
+        F.size(word_array(value, STRICT_WORD_PATTERN)).alias("_w"), F.lit(None).cast("string").alias("word"),
     )
-    distinct_words = words(lines, value).distinct().select(
+    distinct_words = words(lines, value, pattern=STRICT_WORD_PATTERN).distinct().select(
         F.lit(0).alias("_l"), F.lit(0).alias("_t"), F.lit(0).alias("_w"), "word")
     both = per_line.unionByName(distinct_words)
     return both.agg(
@@ -101,6 +102,6 @@ def dropped_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
     """Non-empty tokens that are not words, with their occurrences."""
     toks = tokenize(lines, value)
     return (
-        toks.where((F.col("token") != "") & ~is_word("token"))
+        toks.where((F.col("token") != "") & ~is_word("token", STRICT_WORD_PATTERN))
         .groupBy("token").agg(F.count(F.lit(1)).alias("total"))
     )

@@ -9,6 +9,8 @@ day instead of adding to it, and a load that stops midway is simply rerun.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +51,14 @@ def write_day_partitions(rows: DataFrame, table: str) -> None:
 
 def log_table_load(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Parse guide lines into the day-partitioned log table; return the rows
-    of the days just loaded, read back from the table."""
-    table = table or new_run_dir(spark, "log_table")
-    rows = typed_log_rows(guide_lines(spark, tables))
+    just loaded, read back from the table."""
+    table, load = table or new_run_dir(spark, "log_table"), uuid.uuid4().hex
+    rows = typed_log_rows(guide_lines(spark, tables)).withColumn("load_id", F.lit(load))
     write_day_partitions(rows, table)
-    # Read with the written schema so that ``day`` stays a string.
-    loaded = spark.read.schema(rows.schema).parquet(table)
-    return loaded.join(rows.select("day").distinct(), "day", "left_semi").select(*LOG_TABLE_COLUMNS)
+    # Read with the written schema so that ``day`` stays a string.  The folder
+    # of an empty day reads back as null.
+    loaded = spark.read.schema(rows.schema).parquet(table).where(F.col("load_id") == load)
+    return loaded.withColumn("day", F.coalesce("day", F.lit(""))).select(*LOG_TABLE_COLUMNS)
 
 
 LOG_TABLE_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT file_name, line_no, received_at, created, device, page, provider, "
@@ -66,18 +69,23 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
     return L.with_log_fields(lines.select("file_name", "line_no", "value"))
 
 
-def export_log_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Append valid partner lines to the log table and quarantine the rest;
-    the rows returned are the quarantined ones with their reason."""
-    output = output or new_run_dir(spark, "export_load")
+def export_log_quarantine(spark: SparkSession, tables: str, output: str | None = None,
+                          load: str | None = None) -> DataFrame:
+    """Add valid partner lines to the log table and quarantine the rest; the
+    rows returned are this load's quarantined ones with their reason.
+
+    Each load has a partition of its own in both tables.  Running it again
+    under the same ``load`` name replaces what it wrote, also after a stop.
+    """
+    output, load = output or new_run_dir(spark, "export_load"), load or uuid.uuid4().hex
     checked = classify_export_lines(read_table(spark, tables, EXPORT_LOGS))
     (checked.where(F.col("status") == L.STATUS_OK)
      .select("created", "provider", "category", "channel")
-     .write.mode("append").parquet(f"{output}/logs"))
+     .write.mode("overwrite").parquet(f"{output}/logs/load={load}"))
     (checked.where(F.col("status") != L.STATUS_OK)
      .select("file_name", "line_no", "value", F.col("status").alias("reason"))
-     .write.mode("append").parquet(f"{output}/quarantine"))
-    return spark.read.parquet(f"{output}/quarantine")
+     .write.mode("overwrite").parquet(f"{output}/quarantine/load={load}"))
+    return spark.read.parquet(f"{output}/quarantine/load={load}")
 
 
 # DuckDB: reason of every malformed partner export line.

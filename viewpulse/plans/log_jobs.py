@@ -444,7 +444,7 @@ DEVICE_SESSIONS_SQL = GUIDE_LOG_FIELDS_SQL + r""", ev AS (
   WHERE device <> '' AND regexp_full_match(created, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')),
 g AS (SELECT device, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
       FROM ev WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY device ORDER BY ts)),
-s AS (SELECT device, ts, sum(new) OVER (PARTITION BY device ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+s AS (SELECT device, ts, sum(new) OVER (PARTITION BY device ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS session FROM g)
 SELECT device, CAST(session AS INTEGER) AS session, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines
 FROM s GROUP BY 1, 2
 """
@@ -454,7 +454,7 @@ def device_daily_minutes(spark: SparkSession, tables: str, gap_minutes: int = 30
     """Per device and day of session start: sessions and minutes inside them
     (last minus first view of each session), to size viewing time."""
     sessions = device_sessions(spark, tables, gap_minutes)
-    minutes = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / 60e6
+    minutes = (L.epoch_micros(F.col("session_end")) - L.epoch_micros(F.col("session_start"))) / 60e6
     return sessions.groupBy("device", F.to_date("session_start").cast("string").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum(minutes).alias("minutes"))
 
@@ -479,7 +479,7 @@ CHANNEL_SESSION_STARTS_SQL = GUIDE_LOG_FIELDS_SQL + r""", ev AS (
   WHERE device <> '' AND regexp_full_match(created, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')),
 g AS (SELECT device, channel, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
       FROM ev WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY device ORDER BY ts)),
-s AS (SELECT device, channel, ts, sum(new) OVER (PARTITION BY device ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g),
+s AS (SELECT device, channel, ts, sum(new) OVER (PARTITION BY device ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS session FROM g),
 firsts AS (SELECT device, session, min(ts) AS start FROM s GROUP BY 1, 2),
 opening AS (SELECT s.device, s.session, min(s.channel) AS channel FROM s JOIN firsts f
             ON s.device = f.device AND s.session = f.session AND s.ts = f.start GROUP BY 1, 2)
@@ -505,12 +505,12 @@ PROVIDER_NAME_VARIANTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT lower(trim(provider
 def category_tag_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lines per programme category tag: a category holding a comma list
     counts once for each non-empty tag, written as is."""
-    tags = parse_logs(spark, tables).select(F.explode(F.split("category", ",")).alias("tag")).where(F.col("tag") != "")
+    tags = parse_logs(spark, tables).select(F.explode(F.array_distinct(F.split("category", ","))).alias("tag")).where(F.col("tag") != "")
     return L.count_by(tags, "tag", name="lines")
 
 
 CATEGORY_TAG_COUNTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT tag, count(*) AS lines FROM "
-                           "(SELECT unnest(string_split(category, ',')) AS tag FROM logs) WHERE tag <> '' GROUP BY 1")
+                           "(SELECT unnest(list_distinct(string_split(category, ','))) AS tag FROM logs) WHERE tag <> '' GROUP BY 1")
 
 
 def page_path_counts(spark: SparkSession, tables: str) -> DataFrame:

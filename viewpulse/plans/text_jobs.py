@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.functions.fields import STRICT_WORD_PATTERN, is_word
 from viewpulse.operators import text as T
 from viewpulse.operators.ranking import top_k
 from viewpulse.sources.files import read_table
@@ -70,7 +71,8 @@ WORD_LINES_SQL = TEXT_TOKENS_SQL + "SELECT word || ':' || count(*)::VARCHAR AS v
 
 def top_words(spark: SparkSession, tables: str, k: int = TOP_WORDS) -> DataFrame:
     """The ``k`` most frequent words, ties by word."""
-    ranked = top_k(word_count(spark, tables), k, [F.desc("total"), F.asc("word")], rank="rank")
+    counts = word_count(spark, tables).where(is_word("word", STRICT_WORD_PATTERN))
+    ranked = top_k(counts, k, [F.desc("total"), F.asc("word")], rank="rank")
     return ranked.select(F.col("rank").cast("int"), "word", "total")
 
 

@@ -67,18 +67,16 @@ def write_lines(df: DataFrame, path: str, value: str | Column = "value") -> None
     df.select(F.coalesce(col.cast("string"), F.lit("")).alias("value")).write.mode("errorifexists").text(path)
 
 
-def _normalise(path: str) -> str:
-    path = path.rstrip("/")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+def _normalise(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, however it is spelled."""
+    fs, hpath = _fs(spark, path)
+    uri = fs.makeQualified(hpath).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}"
 
 
-def paths_overlap(a: str, b: str) -> bool:
+def paths_overlap(spark: SparkSession, a: str, b: str) -> bool:
     """True when two locations are equal or one lies inside the other."""
-    a, b = _normalise(a), _normalise(b)
+    a, b = _normalise(spark, a), _normalise(spark, b)
     return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
@@ -90,7 +88,7 @@ def copy_dataset(spark: SparkSession, source: str, target: str, fmt: str = "parq
     reads would delete its input first, so overlapping paths are refused
     before anything is written.  Failures raise.
     """
-    if paths_overlap(source, target):
+    if paths_overlap(spark, source, target):
         raise ValueError(f"source and target overlap: {source!r}, {target!r}")
     spark.read.format(fmt).load(source).write.format(fmt).mode("overwrite").save(target)
     return spark.read.format(fmt).load(target)

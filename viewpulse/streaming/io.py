@@ -9,6 +9,8 @@ Readers combine the batch folders (latest value per key, or a sum).
 from __future__ import annotations
 
 import posixpath
+import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,27 +105,41 @@ def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(found)
 
 
+def _finished_snapshots(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Folder of the snapshot up to each batch.  One whose write was interrupted
+    lacks Spark's success marker and does not count."""
+    if not path_exists(spark, folder):
+        return {}
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    found = {name: re.fullmatch(r"upto=(\d+)(-\w+)?", name) for name in names}
+    return {int(m[1]): f"{folder}/{name}" for name, m in found.items() if m and path_exists(spark, f"{folder}/{name}/_SUCCESS")}
+
+
 def current_values(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str],
                    values: Sequence[str], compact_every: int = 20) -> DataFrame:
     """The current result of an update log: the latest row per key.
 
-    Reads the newest snapshot plus the batches after it.  When at least
-    ``compact_every`` batches have arrived since that snapshot, a new one is
-    written to a new ``snapshots/upto=<batch>`` folder (nothing is deleted),
-    so reading the result stays proportional to the live keys.
+    Reads the newest finished snapshot plus the batches after it.  When at
+    least ``compact_every`` batches have arrived since that snapshot, a new one
+    is written to a fresh ``snapshots/upto=<batch>-<id>`` folder (nothing is
+    deleted), so reading the result stays proportional to the live keys.
     """
     updates, snapshots = f"{output}/updates", f"{output}/snapshots"
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    snapshot_ids = _numbered_folders(spark, snapshots, "upto=")
-    upto = snapshot_ids[-1] if snapshot_ids else -1
+    finished = _finished_snapshots(spark, snapshots)
+    upto = max(finished, default=-1)
     rows = read_batches(spark, updates, schema).where(F.col("batch_id") > upto)
-    if snapshot_ids:
-        rows = spark.read.schema(full).parquet(f"{snapshots}/upto={upto}").unionByName(rows)
+    if finished:
+        rows = spark.read.schema(full).parquet(finished[upto]).unionByName(rows)
     batch_ids = _numbered_folders(spark, updates, "batch_id=")
     if batch_ids and batch_ids[-1] - upto >= compact_every:
         newest = batch_ids[-1]
         snapshot = latest_per_key(rows.where(F.col("batch_id") <= newest), keys, values, keep_batch=True)
-        snapshot.write.mode("errorifexists").parquet(f"{snapshots}/upto={newest}")
-        rows = spark.read.schema(full).parquet(f"{snapshots}/upto={newest}").unionByName(
+        path = f"{snapshots}/upto={newest}-{uuid.uuid4().hex}"
+        snapshot.write.mode("errorifexists").parquet(path)
+        rows = spark.read.schema(full).parquet(path).unionByName(
             read_batches(spark, updates, schema).where(F.col("batch_id") > newest))
     return latest_per_key(rows, keys, values)
