@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,24 +40,28 @@ class ChunkEncoder:
         self.encode, self.known = encode, {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        chunks = [cut(t) for t in texts]
         known = self.known
-        new = {c for one in chunks for c in one if c not in known}
+        if len(known) > REMEMBERED:  # forget what was learnt first
+            for chunk in list(islice(known, REMEMBERED // 2)):
+                del known[chunk]
+        chunks = [cut(t) for t in texts]
+        found = [list(map(known.get, one)) for one in chunks]
+        new = {c for one, ids in zip(chunks, found) if None in ids for c, i in zip(one, ids) if i is None}
         if new:
-            # Marks after a letter are a piece of their own, so " end." needs only " end" and ".".
-            parts = {c: _marks_apart(c) for c in new}
-            missing = [p for p in {p for both in parts.values() for p in both} if p not in known]
-            if len(known) + len(new) + len(missing) > REMEMBERED:
-                known = {c: known[c] for one in (*chunks, *parts.values()) for c in one if c in known}
-            known.update(zip(missing, self.encode(missing)))
-            known.update({c: b"".join([known[p] for p in both]) for c, both in parts.items()})
-        out = [b"".join([known[c] for c in one]) for one in chunks]
-        for c in new:
-            if len(c) > LONGEST:
-                for part in (c, *parts[c]):
-                    known.pop(part, None)
-        self.known = known
-        return out
+            self._learn(new)
+            found = [[known[c] for c in one] if None in ids else ids for one, ids in zip(chunks, found)]
+            for chunk in new:
+                if len(chunk) > LONGEST:
+                    del known[chunk]
+        return [b"".join(ids) for ids in found]
+
+    def _learn(self, new: set[str]) -> None:
+        """Marks after a letter are a piece of their own, so " end." needs only " end" and "."."""
+        known, parts = self.known, {c: _marks_apart(c) for c in new}
+        missing = [p for p in {p for both in parts.values() for p in both} if p not in known]
+        ids = dict(zip(missing, self.encode(missing)))
+        known.update({p: i for p, i in ids.items() if len(p) <= LONGEST})
+        known.update({c: b"".join([ids.get(p) or known[p] for p in both]) for c, both in parts.items()})
 
 
 def _marks_apart(chunk: str) -> tuple[str, ...]:

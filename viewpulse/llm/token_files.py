@@ -66,7 +66,7 @@ def _opens_a_word(chunk: str) -> bool:
 
 
 def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int = 0) -> None:
-    """Write ``(key, ids)`` in ascending key order to the new folder ``path``.
+    """Write ``(key, n_tokens, ids)`` in ascending key order to the new folder ``path``.
 
     Every whole text is encoded without special tokens and closed by
     ``end_id``; a null text is empty.  File names sort like the keys in them.
@@ -75,10 +75,11 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str
     def start():
         encoder = _worker_encoder(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
-        return lambda texts: [(np.frombuffer(ids + end, dtype="<u4"),) for ids in encoder(texts)]
+        return lambda texts: [(len(ids) // 4 + 1, np.frombuffer(ids + end, dtype="<u4")) for ids in encoder(texts)]
 
     ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
-    encoded = map_texts(ordered, key, text, start, [pa.field("ids", pa.list_(pa.int32()))], "ids array<int>")
+    encoded = map_texts(ordered, key, text, start, [pa.field("n_tokens", pa.int64()), pa.field("ids", pa.list_(pa.int32()))],
+                        "n_tokens long, ids array<int>")
     (encoded.write.option("orc.bloom.filter.columns", key).option("orc.create.index", "true")
      .option("orc.compress", "ZSTD").orc(path))
 
@@ -105,7 +106,8 @@ def token_spans(spark: SparkSession, path: str, key: str) -> DataFrame:
     spans = rows.mapInArrow(compute, f"key {kind}, file string, n_tokens long, ids_crc32 long")
     # One row per file is summed in file order; documents only within their file.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (spans.groupBy("file").agg(F.sum("n_tokens").alias("_tokens"))
+    counts = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "n_tokens")
+    files = (counts.groupBy("file").agg(F.sum("n_tokens").alias("_tokens"))
              .select("file", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_before")))
     earlier = Window.partitionBy("file").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     return (spans.withColumn("_within", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).join(files, "file")
