@@ -36,9 +36,10 @@ class Placement:
 
 
 def ring_owners(spark, shards: int, points_per_shard: int) -> list[int]:
-    """The shard that owns each cell, walking clockwise to the next point."""
+    """The shard that owns each cell, walking clockwise to the next point.
+    A shard's points stay where they are when others are added."""
     points = (spark.range(shards * points_per_shard)
-              .select((F.col("id") % shards).cast("int").alias("shard"),
+              .select(F.floor(F.col("id") / points_per_shard).cast("int").alias("shard"),
                       F.pmod(F.xxhash64(F.lit("ring point"), "id"), F.lit(CELLS)).cast("int").alias("cell"))
               .groupBy("cell").agg(F.min("shard").alias("shard")).collect())
     at = {p.cell: p.shard for p in points}
