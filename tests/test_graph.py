@@ -75,11 +75,20 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert abs(sum(ranks.values()) - 1) < 1e-9
 
 
-def test_label_propagation_separates_clusters(spark):
-    # Invented: two tight groups joined by one weak link.
-    lines = ["a|u1\tu2\tu3", "b|u1\tu2\tu3", "c|u1\tu2\tu3\tu9", "x|v1\tv2\tv9", "y|v1\tv2", "z|v1\tv2"]
-    edges = A.symmetric(A.common_pairs(A.parse_audiences(lines_df(spark, lines))))
-    labels = {r.node: r.community for r in G.weighted_label_propagation(edges, "ca_id", "other_id", "total").collect()}
+def test_communities_separate_clusters(spark):
+    # Invented: two tight groups joined by one client.
+    lines = ["a|u1\tu2\tu3", "b|u1\tu2\tu3", "c|u1\tu2\tu3\tw", "x|v1\tv2\tw", "y|v1\tv2", "z|v1\tv2"]
+    members = A.listings(A.parse_audiences(lines_df(spark, lines)))
+    labels = {r.node: r.community for r in G.communities(members, "ca_id", "client", "m").collect()}
     assert labels["a"] == labels["b"] == labels["c"]
     assert labels["x"] == labels["y"] == labels["z"]
     assert labels["a"] != labels["x"]
+
+
+def test_rank_flows_only_between_different_ids(spark):
+    # Invented: a and b share a client, c and d share none, and e lists one twice.
+    lines = ["a|u1", "b|u1", "c|u2", "d|u3", "e|u4\tu4"]
+    members = A.listings(A.parse_audiences(lines_df(spark, lines)))
+    ranks = {r.node: r.rank for r in G.pagerank(members, "ca_id", "client", "m").collect()}
+    assert ranks == {"a": 0.5, "b": 0.5}
+    assert G.pagerank(members.limit(0), "ca_id", "client", "m").collect() == []

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators import audience as A
 from viewpulse.operators import models as M
-from viewpulse.plans import model_jobs
+from viewpulse.plans import model_jobs, text_jobs
 from viewpulse.plans.audience_jobs import audiences
 
 
@@ -46,7 +46,37 @@ def test_recommendations_shape(spark, sf001):
     assert recs.join(listed, ["client", "ca_id"]).count() == 0
 
 
-def test_word_embeddings(spark, sf001):
+def test_words_with_equal_neighbours_have_equal_vectors(spark):
+    # Invented sentences: cat and dog stand between the same words, so do oak and elm.
+    lines = ["a cat runs home", "a dog runs home", "old oak grows slowly", "old elm grows slowly", "alone"]
+    sentences = spark.createDataFrame([(line.split(),) for line in lines], "words array<string>")
+    vectors = {r.word: r.vector for r in M.word_vectors(sentences, "words").collect()}
+    assert set(vectors) == {w for line in lines for w in line.split()}
+    near = lambda a, b: sum(x * y for x, y in zip(vectors[a], vectors[b]))
+    assert near("cat", "dog") > 0.999 and near("oak", "elm") > 0.999
+    assert near("cat", "oak") < 0.8
+    assert vectors["alone"] == [0.0] * 32
+
+
+def test_word_vectors_equal_a_plain_count(spark):
+    # Invented line with a word repeated within its own window.
+    words = "x y x z y w v u t s x".split()
+    rows = spark.createDataFrame([(words,)], "words array<string>")
+    got = {r.word: r.vector for r in M.word_vectors(rows, "words", size=8, window=2).collect()}
+    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for w in set(words)], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    sign = lambda w: [(hashes[w] >> d & 1) * 2 - 1 for d in range(8)]
+    near = {w: [] for w in words}
+    for i, w in enumerate(words):
+        near[w] += [sign(words[j]) for j in range(max(i - 2, 0), min(i + 3, len(words))) if j != i]
+    everywhere = [v for found in near.values() for v in found]
+    mean = lambda rows: [sum(column) / len(rows) for column in zip(*rows)]
+    for w, found in near.items():
+        v = [a - b for a, b in zip(mean(found), mean(everywhere))]
+        length = sum(x * x for x in v) ** 0.5
+        assert all(abs(x / length - y) < 1e-9 for x, y in zip(v, got[w]))
+
+
+def test_word_embeddings_keep_all_words(spark, sf001):
     vectors = model_jobs.word_embeddings(spark, sf001)
-    first = vectors.first()
-    assert len(first.vector) == 32 and vectors.count() > 100
+    assert vectors.where("size(vector) != 32").count() == 0
+    assert vectors.count() == text_jobs.word_count(spark, sf001).count()

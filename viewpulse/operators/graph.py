@@ -1,19 +1,18 @@
 """Iterative graph jobs as DataFrame joins and aggregates.
 
 Each iteration is one or two joins of the edge table with a per-node table
-and a grouped aggregate.  The per-node table of every round is
-checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor be recovered from the last round, not the first.
+and a grouped aggregate.  The per-node table of every round is written to the
+shared work folder, which cuts the lineage and lets a lost executor be
+recovered from the last round, not the first.
 Only scalars (a convergence measure) ever reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.sources.workspace import materialize, written
+from viewpulse.sources.workspace import written
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -80,86 +79,71 @@ def component_sizes(labels: DataFrame, node: str) -> DataFrame:
     return labels.join(sizes, "component").select(node, "component", "size")
 
 
-def pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-             tolerance: float = 1e-6, max_iterations: int = 500, check_every: int = 5) -> DataFrame:
-    """``(node, rank)``: weighted PageRank over directed edges.
+def pagerank(members: DataFrame, node: str, via: str, weight: str, damping: float = 0.85,
+             tolerance: float = 1e-6) -> DataFrame:
+    """``(node, rank)``: PageRank over nodes linked by the ``via`` values they
+    share, where a link weighs the sum of the products of both ``weight``.
 
-    A node passes ``damping`` of its rank to its out-neighbours in
-    proportion to edge weight; teleport is uniform over the nodes with
-    out-edges (every node of an undirected graph given in both directions).
+    ``members`` has one row per (node, via).  The links themselves are never
+    built: a node's rank goes to its ``via`` values and from there to their
+    nodes, less what would come back to the node itself.  A round thus costs as
+    much as ``members`` is long, even if every two nodes are linked.
 
-    The transition table (plus a zero-weight self-row per node, so every
-    node receives a sum) is hash-partitioned by source and cached once: a
-    round is one join that moves only the rank table and one aggregate.
-    Each round refers to the previous ranks once, so the plan grows by one
-    join per round; it is checkpointed every ``check_every`` rounds, when the
-    largest relative change since the last checkpoint is compared with
-    ``tolerance`` (the error left is of the same order).
+    Nodes without links are left out.  Teleport is uniform.  The loop ends when
+    no rank changes by more than ``tolerance`` (relative), which damping brings
+    about.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = materialize(edges.select(src, dst, weight))
-    out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
-    moves = edges.join(out_weight, src).select(src, dst, (F.col(weight) / F.col("_out")).alias("_p"))
-    nodes = out_weight.select(F.col(src).alias("node"), "_out").checkpoint(eager=True)
-    n, total_weight = nodes.agg(F.count(F.lit(1)), F.sum("_out")).first()
-    if n == 0:
-        return edges.sparkSession.createDataFrame([], "node string, rank double")
-    stays = nodes.select(F.col("node").alias(src), F.col("node").alias(dst), F.lit(0.0).alias("_p"))
-    transitions = moves.unionByName(stays).repartition(partitions, src).persist(StorageLevel.MEMORY_AND_DISK)
-    # Start from weighted degree: the walk's stationary distribution on an
-    # undirected graph, which PageRank stays close to, so few rounds remain.
-    ranks = nodes.select("node", (F.col("_out") / F.lit(float(total_weight))).alias("rank")).checkpoint(eager=True)
-    previous = ranks
-    try:
-        for iteration in range(1, max_iterations + 1):
-            ranks = (transitions.join(ranks.withColumnRenamed("node", src), src)
-                     .groupBy(F.col(dst).alias("node"))
-                     .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("_p") * F.col("rank"))).alias("rank")))
-            if iteration % check_every == 0:
-                ranks = ranks.checkpoint(eager=True)
-                change = (ranks.join(previous.withColumnRenamed("rank", "_old"), "node")
-                          .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0] or 0.0)
-                previous = ranks
-                if change < tolerance:
-                    break
-        ranks = ranks.checkpoint(eager=True)
-    finally:
-        transitions.unpersist()
-    total = ranks.agg(F.sum("rank")).first()[0]
-    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
-
-
-def weighted_label_propagation(edges: DataFrame, src: str, dst: str, weight: str,
-                               iterations: int = 10) -> DataFrame:
-    """``(node, community)``: weighted label propagation.
-
-    Every node starts with its own id as label and repeatedly adopts the
-    label with the largest total edge weight among its neighbours (ties to
-    the smallest label; a node keeps its label when that is among the best).
-    Runs a fixed number of rounds or until nothing changes.
+    members = written(members.select(node, via, F.col(weight).cast("double").alias("_m")), "pagerank")
+    m, rank, out = F.col("_m"), F.col("rank"), F.col("_out")
+    totals = members.groupBy(via).agg(F.sum(m).alias("_all"))
+    nodes = (members.join(totals, via).groupBy(node)
+             .agg(F.sum(m * (F.col("_all") - m)).alias("_out"), F.sum(m * m).alias("_back")).where("_out > 0"))
+    nodes = written(nodes, "pagerank")
+    n, weights = nodes.agg(F.count(F.lit(1)), F.sum("_out")).first()
+    # Weighted degree is where the walk would settle without teleport, so few rounds remain.
+    ranks, change = nodes.withColumn("rank", out / F.lit(weights or 1.0)), 1.0 if n else 0.0
+    while change > tolerance:
+        passed = (members.join(ranks.select(node, (rank / out).alias("_share")), node)
+                  .groupBy(via).agg(F.sum(m * F.col("_share")).alias("_held")))
+        received = members.join(passed, via).groupBy(node).agg(F.sum(m * F.col("_held")).alias("_received"))
+        fresh = F.lit((1 - damping) / n) + damping * (F.col("_received") - F.col("_back") * rank / out)
+        ranks = written(ranks.join(received, node).select(
+            node, "_out", "_back", fresh.alias("rank"), (F.abs(fresh - rank) / rank).alias("_change")), "pagerank")
+        change = ranks.agg(F.max("_change")).first()[0]
+        ranks = ranks.drop("_change")
+    total = ranks.agg(F.sum("rank")).first()[0] or 1.0
+    return ranks.select(F.col(node).alias("node"), (rank / F.lit(total)).alias("rank"))
+
+
+def communities(members: DataFrame, node: str, via: str, weight: str) -> DataFrame:
+    """``(node, community)``: nodes that mostly share the same ``via`` values.
+
+    Every node starts with its own name as label.  ``via`` values and nodes then
+    take turns in adopting the label that weighs most among their counterparts;
+    they keep their own on ties.  Each change raises the total weight between
+    equal labels, so the loop ends by itself.  A node's weights are scaled to
+    one sum, so that a few nodes with very many members don't absorb the others.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Cached by source: a round's join moves only the label table.
-    edges = edges.select(src, dst, weight).repartition(partitions, src).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = edges.select(F.col(src).alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    try:
-        for _ in range(iterations):
-            votes = (edges.join(labels.withColumnRenamed("node", src), src)
-                     .groupBy(F.col(dst).alias("node"), "label").agg(F.sum(weight).alias("_score")))
-            own = labels.select("node", F.col("label").alias("_own"))
-            best = (votes.join(own, "node")
-                    .withColumn("_key", F.struct(F.negative("_score").alias("s"),
-                                                 (F.col("label") != F.col("_own")).alias("o"), F.col("label").alias("l")))
-                    .groupBy("node").agg(F.min("_key").alias("_best")))
-            fresh = (labels.join(best, "node", "left")
-                     .select("node", F.coalesce(F.col("_best.l"), F.col("label")).alias("label"),
-                             (F.coalesce(F.col("_best.l"), F.col("label")) != F.col("label")).alias("_changed")))
-            fresh = fresh.checkpoint(eager=True)
-            changed = fresh.where("_changed").limit(1).count()
-            labels = fresh.drop("_changed")
-            if changed == 0:
-                break
-    finally:
-        edges.unpersist()
-    return labels.withColumnRenamed("label", "community")
+    sizes = members.groupBy(node).agg(F.sum(weight).alias("_all"))
+    # Whole numbers, so that sums, and with them ties, don't depend on the order of rows.
+    share = F.ceil(F.col(weight) * 1e9 / F.col("_all")).cast("long")
+    members = written(members.join(sizes, node).select(node, via, share.alias("_share")), "communities")
+    labels = written(members.select(node, F.col(node).alias("label")).distinct(), "communities")
+    held, changed = None, True
+    while changed:
+        held = _adopt_labels(members, labels, node, via, held).drop("_changed")
+        labels = _adopt_labels(members, held, via, node, labels)
+        changed = not labels.where("_changed").isEmpty()
+        labels = labels.drop("_changed")
+    return labels.select(F.col(node).alias("node"), F.col("label").alias("community"))
+
+
+def _adopt_labels(members: DataFrame, labels: DataFrame, giver: str, taker: str, own: DataFrame | None) -> DataFrame:
+    votes = members.join(labels, giver).groupBy(taker, "label").agg(F.sum("_share").alias("_votes"))
+    if own is None:
+        votes = votes.withColumn("_own", F.lit(None).cast("string"))
+    else:
+        votes = votes.join(own.withColumnRenamed("label", "_own"), taker)
+    other = ~F.col("label").eqNullSafe(F.col("_own"))
+    best = votes.groupBy(taker).agg(F.min(F.struct(F.negative("_votes"), other.alias("other"), "label")).alias("_best"))
+    return written(best.select(taker, F.col("_best.label").alias("label"), F.col("_best.other").alias("_changed")), "communities")

@@ -5,28 +5,25 @@ k-means is written with DataFrame joins because the device vectors are
 sparse rows ``(device, channel, share)``: one Lloyd round is a join with the
 small centroid table on channel, a grouped sum per (device, cluster) and a
 grouped mean per (cluster, channel), so no per-device dense vector is ever
-built.  ALS and Word2Vec are Spark MLlib's own distributed trainers.
+built.  ALS is Spark MLlib's own distributed trainer.  Word embeddings are one
+grouped sum over neighbouring words.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# ---------------------------------------------------------------- k-means
+from viewpulse.sources.workspace import written
 
 
-# Largest centroid table (clusters x dimensions) that is broadcast to every task.
-BROADCAST_CENTROID_CELLS = 2_000_000
+# ---------------------------------------------------------------- k-means
 
 
 def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
-                  max_iterations: int = 20, tolerance: float = 1e-4, seed: int = 7) -> DataFrame:
+                  tolerance: float = 1e-4, seed: int = 7) -> DataFrame:
     """``(entity, cluster, distance)`` by Lloyd's k-means over sparse vectors
     given as rows ``(entity, dim, value)``.
 
@@ -34,37 +31,32 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
     seeded hash (a reproducible random choice).  Squared distances use
     |x|^2 - 2 x.c + |c|^2; a cluster sharing no dimension with x has x.c = 0,
     so it is covered by the cluster of smallest |c|^2.  Stops when the total
-    cost improves by less than ``tolerance`` (relative).
+    cost, which never rises, improves by less than ``tolerance`` (relative).
 
     The points are hash-partitioned by entity and cached once, so the
     per-entity sums, the assignment and the join back to the points need no
     shuffle; a round moves only the centroid table and the per-cluster sums.
-    The centroid table is broadcast when k x dimensions is at most
-    ``BROADCAST_CENTROID_CELLS`` and joined by a shuffle otherwise.
+    Centroids are written each round, so the planner knows their size.
     """
     spark = points.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = (points.select(entity, dim, F.col(value).cast("double").alias("_x"))
          .repartition(partitions, entity).persist(StorageLevel.MEMORY_AND_DISK))
-    dims = x.select(dim).distinct().count()
-    if dims == 0:
+    if x.isEmpty():
         x.unpersist()
         return spark.createDataFrame([], f"{entity} string, cluster int, distance double")
-    small_centroids = k * dims <= BROADCAST_CENTROID_CELLS
     norms = x.groupBy(entity).agg(F.sum(F.col("_x") * F.col("_x")).alias("_xx"))
     seeds = (norms.select(entity).withColumn("_h", F.xxhash64(F.col(entity), F.lit(seed)))
              .orderBy("_h", entity).limit(k)
              .withColumn("cluster", F.row_number().over(Window.orderBy("_h", entity)) - 1))
-    centroids = (x.join(seeds.select(entity, "cluster"), entity)
-                 .select("cluster", dim, F.col("_x").alias("_c"))).checkpoint(eager=True)
+    centroids = written(x.join(seeds.select(entity, "cluster"), entity)
+                        .select("cluster", dim, F.col("_x").alias("_c")), "clusters")
     previous_cost = None
     assigned = None
     try:
-        for _ in range(max_iterations):
+        while True:
             c_norms = centroids.groupBy("cluster").agg(F.sum(F.col("_c") * F.col("_c")).alias("_cc"))
             table = centroids.join(c_norms, "cluster")
-            if small_centroids:
-                table = F.broadcast(table)
             fallback = c_norms.orderBy("_cc", "cluster").first()
             dots = (x.join(table, dim).groupBy(entity, "cluster")
                     .agg(F.sum(F.col("_x") * F.col("_c")).alias("_dot"), F.first("_cc").alias("_cc"))
@@ -88,7 +80,7 @@ def sparse_kmeans(points: DataFrame, entity: str, dim: str, value: str, k: int,
                      .select("cluster", dim, (F.col("_sum") / F.col("_n")).alias("_c")))
             # A cluster that lost every member keeps its old centroid.
             kept = centroids.join(sizes, "cluster", "left_anti")
-            centroids = moved.unionByName(kept).checkpoint(eager=True)
+            centroids = written(moved.unionByName(kept), "clusters")
             if previous_cost is not None and previous_cost - cost <= tolerance * max(previous_cost, 1e-12):
                 break
             previous_cost = cost
@@ -154,15 +146,28 @@ def recommend_unseen(model, users: DataFrame, seen: DataFrame, user: str, item:
     return first.join(short.select(user), user, "left_anti").unionByName(second)
 
 
-# ---------------------------------------------------------------- Word2Vec
+# ---------------------------------------------------------------- words
 
 
-def word_vectors(sentences: DataFrame, words_col: str, size: int = 32, min_count: int = 5,
-                 window: int = 5, iterations: int = 1, seed: int = 13) -> DataFrame:
-    """``(word, vector)``: skip-gram embeddings learned from word neighbours."""
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iterations, seed=seed,
-                   inputCol=words_col, outputCol="_vec")
-    if sentences.where(F.size(words_col) > 0).limit(1).count() == 0:
-        return sentences.sparkSession.createDataFrame([], "word string, vector array<double>")
-    model = w2v.fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+def word_vectors(sentences: DataFrame, words: str, size: int = 32, window: int = 5) -> DataFrame:
+    """``(word, vector)`` for every word: words with similar neighbours have
+    similar vectors.
+
+    Every word has a signature of ``size`` (at most 64) signs, the bits of its
+    hash.  A word's vector is the mean signature of the words up to ``window``
+    places from it, less the mean over all places, brought to length 1.  A word
+    that never has a neighbour gets a vector of zeros.
+    """
+    place = F.posexplode(words).alias("_at", "word")
+    near = F.slice(words, F.greatest(F.col("_at") + 1 - window, F.lit(1)), F.least("_at", F.lit(window)) + 1 + window)
+    # The word itself stands in the slice too, at its own place.
+    near = F.filter(F.transform(near, lambda w, i: F.when(i != F.least("_at", F.lit(window)), F.xxhash64(w))), F.isnotnull)
+    pairs = sentences.select(words, place).select("word", F.explode_outer(near).alias("_sign"))
+    sums = [F.sum(F.shiftright("_sign", d).bitwiseAND(F.lit(1)) * 2 - 1).alias(f"_{d}") for d in range(size)]
+    found = written(pairs.groupBy("word").agg(F.count("_sign").alias("_n"), *sums), "word_vectors")
+    places, *total = found.agg(F.sum("_n"), *[F.sum(f"_{d}") for d in range(size)]).first()
+    centred = F.array(*[F.col(f"_{d}") / F.col("_n") - F.lit((t or 0) / (places or 1)) for d, t in enumerate(total)])
+    length = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda a, v: a + v * v))
+    unit = F.when(F.col("_length") > 0, F.transform("_v", lambda v: v / F.col("_length")))
+    return (found.withColumn("_v", F.when(F.col("_n") > 0, centred)).withColumn("_length", length)
+            .select("word", F.coalesce(unit, F.array_repeat(F.lit(0.0), size)).alias("vector")))

@@ -99,6 +99,6 @@ def audience_als_recommendations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def word_embeddings(spark: SparkSession, tables: str) -> DataFrame:
-    """Vectors for guide-text words learned from their neighbours (skip-gram)."""
+    """Vectors for all guide-text words, learned from their neighbours."""
     sentences = text_lines(spark, tables).select(T.word_array("value").alias("words")).where(F.size("words") > 0)
     return M.word_vectors(sentences, "words")
