@@ -28,9 +28,9 @@ CASES = [
     (LJ.late_log_lines, LJ.LATE_LOG_LINES_SQL), (LJ.log_line_validation, LJ.LOG_LINE_STATUS_SQL),
     (LD.dataset_copy, LD.DATASET_COPY_SQL), (LD.log_table_load, LD.LOG_TABLE_SQL),
     (LD.export_log_quarantine, LD.EXPORT_QUARANTINE_SQL), (LD.all_sources_channel_report, LD.ALL_SOURCES_CHANNELS_SQL),
-    (LD.incremental_daily_counts, LD.DAILY_COUNTS_SQL), (LD.log_audiences, LD.LOG_AUDIENCES_SQL),
+    (LD.incremental_daily_counts, LD.DAILY_COUNTS_SQL), (LD.channel_audiences, LD.CHANNEL_AUDIENCES_SQL),
     (AJ.common_pairs, AJ.COMMON_PAIRS_SQL), (AJ.pair_job, AJ.PAIR_LINES_SQL),
-    (AJ.audience_edges, AJ.AUDIENCE_EDGES_SQL), (AJ.client_baskets, AJ.CLIENT_BASKETS_SQL),
+    (AJ.audience_edges, AJ.AUDIENCE_EDGES_SQL), (AJ.client_listings, AJ.CLIENT_LISTINGS_SQL),
     (AJ.client_pairs, AJ.CLIENT_PAIRS_SQL), (AJ.distinct_audience_pairs, AJ.DISTINCT_PAIRS_SQL),
     (AJ.jaccard_pairs, AJ.JACCARD_PAIRS_SQL), (AJ.top_similar_ids, AJ.TOP_SIMILAR_IDS_SQL),
     (AJ.audience_sizes, AJ.AUDIENCE_SIZES_SQL), (AJ.client_pair_load, AJ.CLIENT_PAIR_LOAD_SQL),

@@ -75,23 +75,11 @@ def test_client_pairs_group_to_pair_totals(spark):
     assert _pair_lines(grouped) == _pair_lines(A.common_pairs(aud))
 
 
-def test_baskets_sizes_and_jaccard(spark):
+def test_listings_sizes_and_jaccard(spark):
     aud = A.parse_audiences(lines_df(spark, ["A|u1\tu1\tu2", "B|u2", "A|u3", "C|\t"]))
-    baskets = {r.client: r.ca_ids for r in A.client_baskets(aud).collect()}
-    assert baskets == {"u1": ["A", "A"], "u2": ["A", "B"], "u3": ["A"]}
+    listings = {(r.client, r.ca_id): r.m for r in A.listings(aud).collect()}
+    assert listings == {("u1", "A"): 2, ("u2", "A"): 1, ("u2", "B"): 1, ("u3", "A"): 1}
     sizes = {r.ca_id: (r.lines, r.entries, r.clients) for r in A.audience_sizes(aud).collect()}
     assert sizes == {"A": (2, 4, 3), "B": (1, 1, 1), "C": (1, 0, 0)}
     jac = [(r.ca_id_1, r.ca_id_2, r.shared, r.union_size, r.jaccard) for r in A.jaccard_pairs(aud).collect()]
     assert jac == [("A", "B", 1, 3, 1 / 3)]
-
-
-def test_baskets_split_into_bounded_rows_keep_every_listing(spark):
-    lines = ["A|u1\tu1\tu2", "B|u1", "C|u1", "D|u1\tu2", "E|u1"]
-    aud = A.parse_audiences(lines_df(spark, lines))
-    rows = A.client_baskets(aud, max_entries_per_row=2).collect()
-    per_client = {}
-    for r in rows:
-        assert r.ca_ids == sorted(r.ca_ids)
-        per_client.setdefault(r.client, []).extend(r.ca_ids)
-    assert {c: sorted(v) for c, v in per_client.items()} == {"u1": ["A", "A", "B", "C", "D", "E"], "u2": ["A", "D"]}
-    assert sum(1 for r in rows if r.client == "u1") > 1

@@ -105,16 +105,27 @@ def test_audience_validation_splits_lines(spark):
     assert sorted(r.value for r in valid.collect()) == sorted(["A|u1", "A||x", "|u1"])
 
 
-def test_log_audiences_split_lines_give_the_same_pairs(spark, sf001, scratch_dir):
-    whole, split = f"{scratch_dir}/whole", f"{scratch_dir}/split"
-    load_jobs.log_audiences(spark, sf001, output=whole)
-    load_jobs.log_audiences(spark, sf001, output=split, max_entries_per_line=50)
-    assert spark.read.text(split).count() > spark.read.text(whole).count()
-    cli.pair_job(spark, whole, f"{scratch_dir}/pairs-whole")
-    cli.pair_job(spark, split, f"{scratch_dir}/pairs-split")
-    a = spark.read.text(f"{scratch_dir}/pairs-whole")
-    b = spark.read.text(f"{scratch_dir}/pairs-split")
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+def test_channel_audiences_feed_the_pair_job(spark, scratch_dir):
+    # Log lines made up for the test: one device far beyond a line's length on channel 7.
+    views = ["a|p|x|c|7"] * 250 + ["a|p|x|c|8"] * 3 + ["b|p|x|c|8"] * 100 + ["b|p|x|c|7", "|p|x|c|9"]
+    rows = lines_df(spark, [f"2026-03-02 10:00:00|{v}" for v in views])
+    rows.selectExpr("*", "cast(null as timestamp_ntz) AS received_at").write.parquet(f"{scratch_dir}/guide_log_lines.parquet")
+    counted = load_jobs.channel_audiences(spark, scratch_dir, output=f"{scratch_dir}/lines")
+    assert {(r.channel, r.device, r.lines) for r in counted.collect()} == {(7, "a", 250), (8, "a", 3), (8, "b", 100), (7, "b", 1)}
+    written = [r.value for r in spark.read.text(f"{scratch_dir}/lines").collect()]
+    assert len(written) == 6 and max(v.count("\t") for v in written) == 99
+    cli.pair_job(spark, f"{scratch_dir}/lines", f"{scratch_dir}/pairs")
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/pairs").collect()] == ["7,8,850"]
+
+
+def test_report_limit_on_the_command_line(spark, scratch_dir):
+    # Log lines made up for the test.
+    lines_df(spark, ["t|d|p|x|c|7", "t|d|p|x|c|7", "t|d|p|x|c|8"]).write.parquet(f"{scratch_dir}/logs")
+    run = lambda *args: subprocess.run([sys.executable, "-m", "viewpulse", "channel-report", *args], cwd=REPO, capture_output=True, text=True)
+    assert run(f"{scratch_dir}/logs", "--limit", "1").stdout.splitlines() == ["Channel     ,    total  ", "7,2"]
+    for bad in (["--limit"], ["--limit", "few"], ["--limit", "0"]):
+        done = run(f"{scratch_dir}/logs", *bad)
+        assert done.returncode == 1 and "usage" in done.stderr
 
 
 def test_work_root_uses_the_configured_checkpoint_folder(spark):

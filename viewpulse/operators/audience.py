@@ -105,26 +105,6 @@ def symmetric(pairs: DataFrame, total: str = "total") -> DataFrame:
     return pairs.select(F.explode(both).alias("_d"), total).select("_d.ca_id", "_d.other_id", total)
 
 
-def client_baskets(audiences: DataFrame, max_entries_per_row: int = 1_000_000) -> DataFrame:
-    """Per client, every id it is listed under (once per listing), sorted.
-
-    The list is built from one row per distinct (client, id) with its count,
-    so repeated listings never travel through the shuffle.  A client whose
-    list would pass ``max_entries_per_row`` entries (a test box listed
-    everywhere) gets several rows, each a sorted chunk of its ids split by a
-    hash of the id, so no single row or task holds an unbounded list.
-    """
-    counted = listings(audiences)
-    sizes = counted.groupBy("client").agg(F.sum("m").alias("_entries"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_entries") / F.lit(max_entries_per_row))).cast("long")
-    chunked = counted.join(sizes, "client").withColumn("_chunk", F.pmod(F.xxhash64("ca_id"), chunks))
-    grouped = chunked.groupBy("client", "_chunk").agg(
-        F.sort_array(F.collect_list(F.struct("ca_id", "m"))).alias("_ids")
-    )
-    expanded = F.flatten(F.transform("_ids", lambda x: F.array_repeat(x["ca_id"], x["m"].cast("int"))))
-    return grouped.select("client", expanded.alias("ca_ids"))
-
-
 def audience_sizes(audiences: DataFrame) -> DataFrame:
     """Per id: its lines, list entries (repeats kept) and distinct clients."""
     per_line = audiences.groupBy("ca_id").agg(

@@ -83,12 +83,12 @@ def audience_edges(spark: SparkSession, tables: str) -> DataFrame:
 AUDIENCE_EDGES_SQL = AUDIENCE_FIELDS_SQL + "SELECT client, ca_id FROM edges"
 
 
-def client_baskets(spark: SparkSession, tables: str) -> DataFrame:
-    """Per client, its ids sorted, once per listing."""
-    return A.client_baskets(audiences(spark, tables))
+def client_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Per client and id, how often the client is listed under it."""
+    return A.listings(audiences(spark, tables)).withColumnRenamed("m", "listings")
 
 
-CLIENT_BASKETS_SQL = AUDIENCE_FIELDS_SQL + "SELECT client, list_sort(list(ca_id)) AS ca_ids FROM edges GROUP BY 1"
+CLIENT_LISTINGS_SQL = AUDIENCE_FIELDS_SQL + "SELECT client, ca_id, m AS listings FROM weighted"
 
 
 def client_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,9 +6,11 @@
     viewpulse pair-job <lines> <out-dir>    'id1,id2,n' text files in a new folder
     viewpulse word-job <lines> [out-dir]    every 'word:n', written or printed
 
+Reports take ``--limit N`` for another number of rows.
+
 ``<lines>`` is a folder or glob of text files, or a Parquet table with a
-``value`` column.  Reports print at most 1000 rows, so only that bounded
-result reaches the driver; the word job writes files, or streams the
+``value`` column.  Reports print a limited number of rows, and only these
+reach the driver; the word job writes files, or streams the
 vocabulary to stdout one partition at a time.
 """
 
@@ -29,9 +31,9 @@ from viewpulse.plans.text_jobs import word_lines
 from viewpulse.sources.files import read_lines, write_lines
 
 USAGE = {
-    "log-report": "usage: viewpulse log-report <lines>",
-    "channel-report": "usage: viewpulse channel-report <lines>",
-    "hour-report": "usage: viewpulse hour-report <lines>",
+    "log-report": "usage: viewpulse log-report <lines> [--limit N]",
+    "channel-report": "usage: viewpulse channel-report <lines> [--limit N]",
+    "hour-report": "usage: viewpulse hour-report <lines> [--limit N]",
     "pair-job": "usage: viewpulse pair-job <lines> <output-folder>",
     "word-job": "usage: viewpulse word-job <lines> [output-folder]",
 }
@@ -90,23 +92,34 @@ def word_job(spark: SparkSession, path: str, output: str | None = None, out=sys.
         print(row["value"], file=out)
 
 
+def _take_limit(args: list[str]) -> int | None:
+    """Remove ``--limit N`` from ``args``; None when N is no positive number."""
+    if "--limit" not in args:
+        return REPORT_LIMIT
+    at = args.index("--limit")
+    value = "".join(args[at + 1:at + 2])
+    del args[at:at + 2]
+    return int(value) if value.isdecimal() and int(value) > 0 else None
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv or argv[0] not in USAGE:
         print("usage: viewpulse {" + ",".join(USAGE) + "} ...", file=sys.stderr)
         return 1
     command, args = argv[0], argv[1:]
+    limit = _take_limit(args) if command.endswith("-report") else REPORT_LIMIT
     needed = 2 if command == "pair-job" else 1
-    if len(args) < needed:
+    if len(args) < needed or limit is None:
         print(USAGE[command], file=sys.stderr)
         return 1
     spark = _session()
     if command == "log-report":
-        log_report(spark, args[0])
+        log_report(spark, args[0], k=limit)
     elif command == "channel-report":
-        channel_report(spark, args[0])
+        channel_report(spark, args[0], k=limit)
     elif command == "hour-report":
-        hour_report(spark, args[0])
+        hour_report(spark, args[0], k=limit)
     elif command == "pair-job":
         pair_job(spark, args[0], args[1])
     else:

@@ -21,6 +21,8 @@ from viewpulse.sources.workspace import materialize, new_run_dir
 
 LOG_TABLE_COLUMNS = ("file_name", "line_no", "received_at", "created", "device", "page",
                      "provider", "category", "channel", "day")
+#: Views of one device on one channel in a single audience line.
+VIEWS_PER_LINE = 100
 
 
 def dataset_copy(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -167,32 +169,26 @@ DAILY_COUNTS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT substr(created, 1, 10) AS day
                     "FROM logs GROUP BY 1, 2")
 
 
-def log_audiences(spark: SparkSession, tables: str, output: str | None = None,
-                  max_entries_per_line: int = 1_000_000) -> DataFrame:
-    """Audience lines from the logs: per channel, its viewing devices sorted,
-    one entry per view line; written as 'ca_id|client<TAB>...' text lines.
+def channel_audiences(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Per channel and device its view lines, also written as audience lines
+    'channel|device<TAB>device...' that the pair job reads.
 
-    Devices are first counted per (channel, device), so the shuffle moves one
-    row per pair, not per view.  A channel whose list would exceed
-    ``max_entries_per_line`` entries is written as several lines (each sorted,
-    split by a hash of the device), which the pair job reads identically.
+    A text line holds one device, once per view, up to ``VIEWS_PER_LINE`` times;
+    more views go on in further lines.  No row or line grows with the data.
     """
-    output = output or new_run_dir(spark, "log_audiences")
-    views = L.viewing_devices(L.validated_log_fields(guide_lines(spark, tables).select("file_name", "line_no", "value")))
-    counted = views.groupBy("channel", "device").agg(F.count(F.lit(1)).alias("n"))
-    sizes = counted.groupBy("channel").agg(F.sum("n").alias("_entries"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_entries") / F.lit(max_entries_per_line))).cast("long")
-    chunked = counted.join(sizes, "channel").withColumn("_chunk", F.pmod(F.xxhash64("device"), chunks))
-    grouped = chunked.groupBy("channel", "_chunk").agg(F.sort_array(F.collect_list(F.struct("device", "n"))).alias("_d"))
-    clients = F.flatten(F.transform("_d", lambda x: F.array_repeat(x["device"], x["n"].cast("int"))))
+    output = output or new_run_dir(spark, "channel_audiences")
+    views = L.viewing_devices(L.validated_log_fields(guide_lines(spark, tables).select("value")))
     # Written once, then both the text files and the returned rows read it.
-    result = materialize(grouped.select(F.col("channel").cast("string").alias("ca_id"), clients.alias("clients")))
-    write_lines(result, output, F.concat(F.col("ca_id"), F.lit("|"), F.array_join("clients", "\t")))
-    return result
+    counted = materialize(L.count_by(views, "channel", "device", name="lines"))
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lines") - 1, F.lit(VIEWS_PER_LINE).cast("long")))
+    parts = counted.select("channel", "device", "lines", starts.alias("start"))
+    devices = F.array_repeat("device", F.least(F.col("lines") - F.col("start"), F.lit(VIEWS_PER_LINE)).cast("int"))
+    write_lines(parts, output, F.concat(F.col("channel").cast("string"), F.lit("|"), F.array_join(devices, "\t")))
+    return counted
 
 
-LOG_AUDIENCES_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT channel::VARCHAR AS ca_id, list_sort(list(device)) AS clients "
-                     "FROM logs WHERE device <> '' GROUP BY channel")
+CHANNEL_AUDIENCES_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT channel, device, count(*) AS lines "
+                         "FROM logs WHERE device <> '' GROUP BY 1, 2")
 
 
 def export_partner_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -323,8 +323,9 @@ DEDUP_LOG_LINES_SQL = ("SELECT DISTINCT ON (file_name, line_no) file_name, line_
 
 def dedup_channel_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lines per channel after removing copies of repeated file loads."""
-    lines = guide_lines(spark, tables).select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
-    return L.count_by(L.parse_logs(lines), "channel")
+    # Only the channel is shuffled with the key, not the whole line.
+    logs = L.validated_log_fields(guide_lines(spark, tables).select("file_name", "line_no", "value"))
+    return L.count_by(logs.select("file_name", "line_no", "channel").dropDuplicates(["file_name", "line_no"]), "channel")
 
 
 DEDUP_CHANNEL_COUNTS_SQL = GUIDE_LOG_FIELDS_SQL.replace(
@@ -334,10 +335,9 @@ DEDUP_CHANNEL_COUNTS_SQL = GUIDE_LOG_FIELDS_SQL.replace(
 
 
 def line_lateness(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, created, lateness_hours)`` per distinct line:
+    """``(file_name, line_no, created, lateness_hours)`` per line, copies included:
     whole hours from the created hour to the hour of the file it arrived in,
     null when created does not start with 'yyyy-MM-dd HH' (or 'T')."""
-    unique = lines.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
     created = F.get(F.split("value", r"\|", 2), 0)
     line_hour = F.substring(created, 1, 13)
     well_formed = line_hour.rlike(r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3])$")
@@ -345,19 +345,22 @@ def line_lateness(lines: DataFrame) -> DataFrame:
     line_date = F.substring(line_hour, 1, 10).try_cast("date")
     lateness = (F.date_diff(file_date.try_cast("date"), line_date) * 24
                 + file_hh.cast("int") - F.substring(line_hour, 12, 2).cast("int"))
-    return unique.select("file_name", "line_no", created.alias("created"),
-                         F.when(well_formed, lateness).cast("int").alias("lateness_hours"))
+    return lines.select("file_name", "line_no", created.alias("created"),
+                        F.when(well_formed, lateness).cast("int").alias("lateness_hours"))
 
 
 def late_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines filed under a later hour than their created hour, with the delay."""
-    return line_lateness(guide_lines(spark, tables)).where(F.col("lateness_hours") > 0)
+    # Copies of a line are equally late, so only late lines need to be shuffled.
+    late = line_lateness(guide_lines(spark, tables)).where(F.col("lateness_hours") > 0)
+    return late.dropDuplicates(["file_name", "line_no"])
 
 
 def collector_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """Per edge collector: distinct lines, late lines, their share and the
     longest delay in hours, to find collectors that hold files back."""
-    per_line = line_lateness(guide_lines(spark, tables)).withColumn(
+    lateness = line_lateness(guide_lines(spark, tables)).drop("created")
+    per_line = lateness.dropDuplicates(["file_name", "line_no"]).withColumn(
         "collector", F.regexp_extract("file_name", r"([^/]+)\.[^./]+$", 1))
     late = F.col("lateness_hours") > 0
     return per_line.groupBy("collector").agg(
