@@ -112,14 +112,15 @@ def replace_personal_data(docs: DataFrame, text: str, secret: str) -> DataFrame:
     in ``n_replaced``, a column it replaces if there is one.
 
     Null and empty texts stay as they are, with 0 places; repeated rows stay
-    repeated.  Only texts that hold personal data are shuffled.
+    repeated.  Texts are searched once and written with what was found; only
+    those that hold personal data are shuffled.
     """
     names = [c for c in docs.columns if c != "n_replaced"]
     rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(names)])
     value = f"c{names.index(text)}"
-    found = F.regexp_extract_all(value, F.lit(ENTITY), F.lit(0))
-    holds = F.coalesce(F.size(found) > 0, F.lit(False))
-    marked = rows.where(holds).withColumn("_found", found).withColumn("_set", F.array_sort(F.array_distinct("_found")))
+    rows = written(rows.withColumn("_found", F.regexp_extract_all(value, F.lit(ENTITY), F.lit(0))), "surrogates")
+    holds = F.coalesce(F.size("_found") > 0, F.lit(False))
+    marked = rows.where(holds).withColumn("_set", F.array_sort(F.array_distinct("_found")))
 
     sets = written(marked.select("_set").distinct(), "surrogates")
     surrogates = choose_surrogates(sets.select(F.explode("_set").alias("found")).distinct(), secret)
