@@ -8,7 +8,8 @@ added, and no shard exceeds its capacity.
 
 Only the number of rows per cell decides who overflows, so the ring is planned
 over 65,536 counts at most, whatever the size of the data, and rows are placed
-by their rank within their cell.
+by their rank within their cell.  Rows that share a key are counted and ranked
+in many parts, so a key that much of the table shares burdens no single task.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 from viewpulse.sources.workspace import written
 
 CELLS = 1 << 16
+#: Parts that the rows of one key are dealt to for ranking.
+KEY_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -96,8 +99,12 @@ def assign_shards(rows: DataFrame, key: str, shards: int, points_per_shard: int
     if shards < 1 or slack < 0:
         raise ValueError("shards must be positive and slack not negative")
     spark = rows.sparkSession
-    cell = F.pmod(F.xxhash64(F.col(key)), F.lit(CELLS)).cast("int")
-    counts = {r.cell: r["count"] for r in rows.select(cell.alias("cell")).groupBy("cell").count().collect()}
+    # Written, so that the parts stay the same between counting and ranking.
+    rows = written(rows.drop("shard", "slot").select(
+        "*", F.pmod(F.xxhash64(F.col(key)), F.lit(CELLS)).cast("int").alias("_cell"),
+        F.xxhash64(F.col(key), F.lit("rank")).alias("_hash"),
+        F.pmod(F.monotonically_increasing_id(), F.lit(KEY_PARTS)).cast("int").alias("_part")), "sharding")
+    counts = {r["_cell"]: r["count"] for r in rows.groupBy("_cell").count().collect()}
     total = sum(counts.values())
     capacity = [int((total // shards + (s < total % shards)) * (1 + slack)) for s in range(shards)]
     plan = place(counts, ring_owners(spark, shards, points_per_shard), capacity)
@@ -106,11 +113,13 @@ def assign_shards(rows: DataFrame, key: str, shards: int, points_per_shard: int
         ("_cell", T.IntegerType()), ("_first", T.LongType()), ("_last", T.LongType()),
         ("shard", T.IntegerType()), ("_slot", T.LongType()))])
     placements = spark.createDataFrame([(p.cell, p.first, p.last, p.shard, p.slot) for p in plan], schema)
-    order = Window.partitionBy("_cell").orderBy(F.xxhash64(F.col(key), F.lit("rank")), F.col(key))
-    ranked = (rows.drop("shard", "slot").withColumn("_cell", cell)
-              .withColumn("_rank", F.row_number().over(order).cast("long") - 1))
+    part = ["_cell", "_hash", "_part"]
+    earlier = Window.partitionBy("_cell").orderBy("_hash", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(part).count().select(*part, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    ranked = (rows.withColumn("_rank", F.row_number().over(Window.partitionBy(part).orderBy("_part")) - 1)
+              .join(parts, part).withColumn("_rank", F.col("_before") + F.col("_rank")))
     # At most a few placements per cell: bounded by the ring, not by the data.
     return (ranked.join(F.broadcast(placements), "_cell")
             .where(F.col("_rank").between(F.col("_first"), F.col("_last")))
             .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_first"))
-            .drop("_cell", "_rank", "_first", "_last", "_slot"))
+            .drop(*part, "_before", "_rank", "_first", "_last", "_slot"))
