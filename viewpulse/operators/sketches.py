@@ -76,14 +76,11 @@ def minhash_signatures(members: DataFrame, item: str, element: str, functions: i
     """``(item, sig)``: the minimum of each seeded 64-bit hash over the item's
     distinct elements, as an array ordered by hash function.
 
-    The (item, function) minimum is a partial aggregate, so a huge set costs
-    one row per task and function in the shuffle.
+    All minima come from one partial aggregate, so a huge set costs one row per
+    task in the shuffle.
     """
-    per_function = members.select(item, element, F.explode(F.sequence(F.lit(0), F.lit(functions - 1))).alias("_f"))
-    minima = per_function.groupBy(item, "_f").agg(F.min(F.xxhash64(F.col("_f"), F.col(element))).alias("_h"))
-    return minima.groupBy(item).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_f", "_h"))), lambda s: s["_h"]).alias("sig")
-    )
+    minima = [F.min(F.xxhash64(F.lit(f), F.col(element))) for f in range(functions)]
+    return members.groupBy(item).agg(F.array(*minima).alias("sig"))
 
 
 def minhash_candidates(
@@ -117,19 +114,21 @@ def minhash_similar_pairs(
 
     Only pairs that share a band bucket are compared, and each candidate is
     verified against the actual sets (intersection by a join on the element),
-    so the reported similarity is exact and false candidates drop out.
+    so the reported similarity is exact and false candidates drop out.  Pairs
+    whose set sizes alone rule out the threshold drop out before that join.
     """
     first, second = f"{item}_1", f"{item}_2"
     distinct_members = materialize(members.select(item, element).distinct())
     candidates = minhash_candidates(distinct_members, item, element, functions, band_rows)
-    m1 = distinct_members.select(F.col(item).alias(first), element)
-    m2 = distinct_members.select(F.col(item).alias(second), element)
-    shared = (candidates.join(m1, first).join(m2, [second, element])
-              .groupBy(first, second).agg(F.count(F.lit(1)).alias("_shared")))
     sizes = distinct_members.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
     s1 = sizes.select(F.col(item).alias(first), F.col("_n").alias("_n1"))
     s2 = sizes.select(F.col(item).alias(second), F.col("_n").alias("_n2"))
+    fitting = (candidates.join(s1, first).join(s2, second)
+               .where(F.least("_n1", "_n2") / F.greatest("_n1", "_n2") >= threshold))
+    m1 = distinct_members.select(F.col(item).alias(first), element)
+    m2 = distinct_members.select(F.col(item).alias(second), element)
+    shared = (fitting.join(m1, first).join(m2, [second, element])
+              .groupBy(first, second, "_n1", "_n2").agg(F.count(F.lit(1)).alias("_shared")))
     jaccard = F.col("_shared") / (F.col("_n1") + F.col("_n2") - F.col("_shared"))
-    return (shared.join(s1, first).join(s2, second)
-            .select(first, second, jaccard.alias("jaccard_estimate"))
+    return (shared.select(first, second, jaccard.alias("jaccard_estimate"))
             .where(F.col("jaccard_estimate") >= threshold))
