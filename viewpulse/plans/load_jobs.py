@@ -43,11 +43,10 @@ def typed_log_rows(lines: DataFrame) -> DataFrame:
 def write_day_partitions(rows: DataFrame, table: str) -> None:
     """Overwrite only the ``day`` partitions present in ``rows``.
 
-    No shuffle by day: a day holds a 28th of the data, far too much for one
-    task.  Each task writes its own file per day it holds (input files are
-    per collector and hour, so a task sees few days).
+    Rows are gathered by day, so that a small day becomes one file; adaptive
+    execution splits a day too large for one task over several.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
 
 
