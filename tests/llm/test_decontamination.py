@@ -77,6 +77,15 @@ def test_leaks_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({d for d, _, _ in docs if d is not None} - {d for d, _ in expected})
 
 
+def test_capitals_of_any_script_cost_no_edits(spark):
+    items = ["où est né le célèbre général à l'épée dorée", "в каком году была построена эта старая крепость",
+             "welche straße führt über den großen fluß", "ποιος είναι ο μεγαλύτερος ποταμός της χώρας"]
+    docs = spark.createDataFrame([(i, f"12 {t.upper()}? 34") for i, t in enumerate(items)], "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = D.find_leaks(docs, "doc_id", "text", table, "item_id", "text").collect()
+    assert sorted(map(tuple, got)) == [(i, i, 0) for i in range(len(items))]
+
+
 @pytest.mark.parametrize("items", [[], [(1, None)]])
 def test_nothing_to_find(spark, items):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")

@@ -25,12 +25,13 @@ BLOCK_BYTES = 4 << 20
 SEARCH_BYTES = 1 << 20
 _BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: A-Z become lower case and white space a blank, byte by byte, so positions stay.
-_PLAIN = bytes(32 if b in b"\t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: White space becomes a blank.
+_PLAIN = bytes(32 if b in b"\t\n\v\f\r" else b for b in range(256))
 
 
 def plain(text: str | None) -> bytes:
-    return (text or "").encode().translate(_PLAIN)
+    """The text without differences of case, in any script, or of white space."""
+    return (text or "").casefold().encode().translate(_PLAIN)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
