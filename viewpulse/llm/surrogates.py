@@ -18,8 +18,13 @@ from viewpulse.sources.workspace import written
 MEN_TITLES = r"(?:Mr|Herr|Monsieur|Señor|Sr|г-н)\.? "
 WOMEN_TITLES = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа)\.? "
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+#: Numbers of a known length first: a number after them is not theirs.  Others end
+#: with the group that brings them to 11 digits, and before an address or a decimal.
+_DIGIT = r"\d[ .()-]{0,2}"
+PHONE = (r"\+(?:[17][ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{2}[ .-]?\d{2}|(?:4[57]|65|852)(?:[ .-]?\d{2}){4})(?!\d)"
+         rf"|\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:(?:[.-]| (?!{IP}))?\d{{2,4}}){{2}}"
+         rf"(?:(?<!{_DIGIT * 10}\d)" r"(?:[.-]| (?!\d+\.\d))?\d{2,4})?(?!\d)")
 CARD = r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 SECRET = r"(?<=password=)\S+|(?<=token = \")[^\"\s]+"
