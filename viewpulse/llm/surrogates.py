@@ -27,7 +27,10 @@ PHONE = (r"\+(?:[17][ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{2}[ .-]?\d{2}|(?:4[57]|
          rf"(?:(?<!{_DIGIT * 10}\d)" r"(?:[.-]| (?!\d+\.\d))?\d{2,4})?(?!\d)")
 CARD = r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-SECRET = r"(?<=password=)\S+|(?<=token = \")[^\"\s]+"
+#: What follows a label, in any case and spacing; the first look back is the cheap one.
+SECRET = (r"(?<=[=:\s\"'])(?:(?<=(?i:password)[\"']?\s{0,9}[=:]\s{0,9}[\"'])[^\"'\s]+"
+          r"|(?<=(?i:password)[\"']?\s{0,9}[=:]\s{0,9})[^\"'\s]\S*"
+          r"|(?<=(?i:token)[\"']?\s{0,9}[=:]\s{0,9}[\"'])[^\"'\s]+)")
 NAME = rf"(?<!\w)(?:{MEN_TITLES}|{WOMEN_TITLES})\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 ENTITY = "|".join([EMAIL, PHONE, IP, CARD, ACCESS_KEY, SECRET, NAME])
 
@@ -58,13 +61,13 @@ def _surrogate(secret: str) -> Column:
         return F.pmod(F.xxhash64(seed, place), of.cast("long")).cast("int")
 
     def scramble(value: Column, from_place: int = 0) -> Column:
-        letters = F.when(core.rlike("^[0-9a-f]+$"), 6).otherwise(26)
+        letters = F.when(core.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
 
         def character(c: Column, i: Column) -> Column:
             i = i + from_place
             return (F.when(c.between("0", "9"), pick(i, 10).cast("string"))
                     .when(c.between("a", "z"), F.char(pick(i, letters) + 97))
-                    .when(c.between("A", "Z"), F.char(pick(i, 26) + 65)).otherwise(c))
+                    .when(c.between("A", "Z"), F.char(pick(i, letters) + 65)).otherwise(c))
 
         return F.array_join(F.transform(F.split(value, ""), character), "")
 
