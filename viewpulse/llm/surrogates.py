@@ -46,6 +46,8 @@ SYLLABLES = {
     "cyrillic": "ба вел гор да ден зан ка лан лор ма мер нор пал ран рос сел та тор фал",
 }
 
+CYRILLIC = "абвгдежзиклмнопрстуфхцчшэюя"
+
 
 def _array(words: str) -> Column:
     return F.array(*[F.lit(w) for w in words.split()])
@@ -67,7 +69,9 @@ def _surrogate(secret: str) -> Column:
             i = i + from_place
             return (F.when(c.between("0", "9"), pick(i, 10).cast("string"))
                     .when(c.between("a", "z"), F.char(pick(i, letters) + 97))
-                    .when(c.between("A", "Z"), F.char(pick(i, letters) + 65)).otherwise(c))
+                    .when(c.between("A", "Z"), F.char(pick(i, letters) + 65))
+                    .when(c.rlike(r"\p{IsCyrillic}"), F.substring(F.lit(CYRILLIC), pick(i, len(CYRILLIC)) + 1, F.lit(1)))
+                    .when(c.rlike(r"[\p{L}\p{N}]"), F.char(pick(i, 26) + 97)).otherwise(c))
 
         return F.array_join(F.transform(F.split(value, ""), character), "")
 
@@ -81,13 +85,14 @@ def _surrogate(secret: str) -> Column:
     local, domain = F.substring_index(core, "@", 1), F.substring_index(core, "@", -1)
     kept = F.regexp_extract(core, r"^(\+\d{1,3}(?= |\.|-|\()|AKIA)", 1)
     cyrillic = core.rlike(r"\p{IsCyrillic}")
+    # Values with few or no others of their format grow, so there is always room for more.
     more = F.when(F.col("attempt") > 2, pick(500, F.pow(F.lit(10), F.least("attempt", F.lit(9)))).cast("string")).otherwise("")
     return (F.when(F.col("kind") == "email", F.concat(
                 scramble(local), more, F.lit("@"), scramble(F.regexp_replace(domain, r"\.[^.]*$", ""), 1000), F.lit(".example")))
             .when(F.col("kind") == "ip", F.concat_ws(".", *[pick(i, 256).cast("string") for i in range(4)]))
             .when(F.col("kind") == "man", F.when(cyrillic, name("man", "cyrillic")).otherwise(name("man", "latin")))
             .when(F.col("kind") == "woman", F.when(cyrillic, name("woman", "cyrillic")).otherwise(name("woman", "latin")))
-            .otherwise(F.concat(kept, scramble(core.substr(F.length(kept) + 1, F.length(core))))))
+            .otherwise(F.concat(kept, scramble(core.substr(F.length(kept) + 1, F.length(core))), more)))
 
 
 def choose_surrogates(entities: DataFrame, secret: str) -> DataFrame:
