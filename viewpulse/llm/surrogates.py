@@ -32,6 +32,7 @@ SECRET = (r"(?<=[=:\s\"'])(?:(?<=(?i:password)[\"']?\s{0,9}[=:]\s{0,9}[\"'])[^\"
           r"|(?<=(?i:password)[\"']?\s{0,9}[=:]\s{0,9})[^\"'\s]\S*"
           r"|(?<=(?i:token)[\"']?\s{0,9}[=:]\s{0,9}[\"'])[^\"'\s]+)")
 NAME = rf"(?<!\w)(?:{MEN_TITLES}|{WOMEN_TITLES})\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+TITLE = f"^(?:{MEN_TITLES}|{WOMEN_TITLES})"
 ENTITY = "|".join([EMAIL, PHONE, IP, CARD, ACCESS_KEY, SECRET, NAME])
 
 #: Given names by (gender, script), and syllables of surnames by script.
@@ -75,12 +76,18 @@ def _surrogate(secret: str) -> Column:
 
         return F.array_join(F.transform(F.split(value, ""), character), "")
 
+    def syllables(script: str, count: Column) -> Column:
+        known = _array(SYLLABLES[script])
+        return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: F.get(known, pick(i, F.size(known)))), "")
+
+    # Names grow with the attempts, so there is always room for more.
     def name(gender: str, script: str) -> Column:
-        given, syllables = _array(GIVEN_NAMES[gender, script]), _array(SYLLABLES[script])
-        # Surnames grow with the attempts, so there is always room for more.
-        surname = F.transform(F.sequence(F.lit(1), F.col("attempt") + 3), lambda i: F.get(syllables, pick(i, F.size(syllables))))
-        surname = F.initcap(F.array_join(surname, ""))
-        return F.when(core.contains(" "), F.concat(F.get(given, pick(0, F.size(given))), F.lit(" "), surname)).otherwise(surname)
+        given = _array(GIVEN_NAMES[gender, script])
+        more = F.when(F.col("attempt") > 2, syllables(script, F.col("attempt") - 2)).otherwise("")
+        return F.concat(F.get(given, pick(0, F.size(given))), more)
+
+    def surname(script: str) -> Column:
+        return F.initcap(syllables(script, F.col("attempt") + 3))
 
     local, domain = F.substring_index(core, "@", 1), F.substring_index(core, "@", -1)
     kept = F.regexp_extract(core, r"^(\+\d{1,3}(?= |\.|-|\()|AKIA)", 1)
@@ -92,18 +99,26 @@ def _surrogate(secret: str) -> Column:
             .when(F.col("kind") == "ip", F.concat_ws(".", *[pick(i, 256).cast("string") for i in range(4)]))
             .when(F.col("kind") == "man", F.when(cyrillic, name("man", "cyrillic")).otherwise(name("man", "latin")))
             .when(F.col("kind") == "woman", F.when(cyrillic, name("woman", "cyrillic")).otherwise(name("woman", "latin")))
+            .when(F.col("kind") == "surname", F.when(cyrillic, surname("cyrillic")).otherwise(surname("latin")))
             .otherwise(F.concat(kept, scramble(core.substr(F.length(kept) + 1, F.length(core))), more)))
 
 
 def choose_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """``(found, surrogate)`` for distinct strings ``found``, without two
-    entities sharing a surrogate or one having the value of another."""
+    entities sharing a surrogate or one having the value of another.
+
+    Given names and surnames are entities of their own, so a person keeps the
+    surname with and without the given name."""
     found = F.col("found")
-    title = F.regexp_extract(found, f"^(?:{MEN_TITLES}|{WOMEN_TITLES})", 0)
+    title = F.regexp_extract(found, TITLE, 0)
     kind = (F.when(found.rlike(f"^{MEN_TITLES}"), "man").when(found.rlike(f"^{WOMEN_TITLES}"), "woman")
             .when(found.rlike(f"^{EMAIL}$"), "email").when(found.rlike(f"^{IP}$"), "ip").otherwise("code"))
-    named = written(entities.select("found", title.alias("title"), kind.alias("kind"))
-                    .withColumn("core", F.expr("substring(found, length(title) + 1)")), "surrogates")
+    named = (entities.select("found", title.alias("title"), kind.alias("kind"))
+             .withColumn("core", F.expr("substring(found, length(title) + 1)")))
+    parts = F.when(F.col("title") != "", F.split("core", " ")).otherwise(F.array("core"))
+    named = named.withColumn("last", F.size(parts) - 1).select("found", "title", "kind", "last", F.posexplode(parts).alias("place", "core"))
+    is_surname = (F.col("title") != "") & (F.col("place") == F.col("last"))
+    named = written(named.withColumn("kind", F.when(is_surname, "surname").otherwise(F.col("kind"))).drop("last"), "surrogates")
     open_ = named.select("kind", "core").distinct().withColumn("attempt", F.lit(0))
     real = named.select(F.col("core").alias("surrogate")).distinct()
     settled = None
@@ -117,7 +132,20 @@ def choose_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         settled = winners if settled is None else settled.unionByName(winners)
         open_ = drawn.join(winners, ["kind", "core"], "left_anti").select("kind", "core", (F.col("attempt") + 1).alias("attempt"))
         if open_.isEmpty():
-            return named.join(settled, ["kind", "core"]).select("found", F.concat("title", "surrogate").alias("surrogate"))
+            drawn = named.join(settled, ["kind", "core"]).groupBy("found", "title").agg(
+                F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("parts"))
+            return drawn.select("found", F.concat("title", F.array_join("parts.surrogate", " ")).alias("surrogate"))
+
+
+def _name_words(found: Column) -> Column:
+    """Given name and surname, or only the latter, of a name with its title."""
+    return F.split(F.regexp_replace(found, TITLE, ""), " ")
+
+
+def _with_mentions(words: Column) -> Column:
+    """The pattern of all entities and of these names where they stand without a title."""
+    word = F.concat(F.lit("(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}_])"), word, F.lit(f"(?: (?!{EMAIL})"), word, F.lit(")*"))
 
 
 def replace_personal_data(docs: DataFrame, text: str, secret: str) -> DataFrame:
@@ -125,7 +153,8 @@ def replace_personal_data(docs: DataFrame, text: str, secret: str) -> DataFrame:
     in ``n_replaced``, a column it replaces if there is one.
 
     Null and empty texts stay as they are, with 0 places; repeated rows stay
-    repeated.  Texts are searched once and written with what was found; only
+    repeated.  A name found with its title is also replaced where the same text
+    has it, or one of its words, without.  Texts are searched once and written with what was found; only
     those that hold personal data are shuffled.
     """
     names = [c for c in docs.columns if c != "n_replaced"]
@@ -137,15 +166,31 @@ def replace_personal_data(docs: DataFrame, text: str, secret: str) -> DataFrame:
 
     sets = written(marked.select("_set").distinct(), "surrogates")
     surrogates = choose_surrogates(sets.select(F.explode("_set").alias("found")).distinct(), secret)
+    # The words of names get entries of their own; a surname goes before an equal given name.
+    whole = F.array(F.struct(F.lit(0).alias("rank"), "found", "surrogate"))
+    words = F.zip_with(F.reverse(_name_words(F.col("found"))), F.reverse(_name_words(F.col("surrogate"))),
+                       lambda a, b: F.struct(F.lit(1).alias("rank"), a.alias("found"), b.alias("surrogate")))
+    words = F.transform(words, lambda w, i: w.withField("rank", i + 1))
+    entries = F.when(F.col("found").rlike(TITLE), F.concat(whole, words)).otherwise(whole)
     # As many entries as one text has entities.
-    maps = (sets.withColumn("found", F.explode("_set")).join(surrogates, "found").groupBy("_set")
+    maps = (sets.withColumn("found", F.explode("_set")).join(surrogates, "found").select("_set", F.inline(entries))
+            .groupBy("_set", "found").agg(F.min(F.struct("rank", "surrogate"))["surrogate"].alias("surrogate")).groupBy("_set")
             .agg(F.map_from_entries(F.collect_list(F.struct("found", "surrogate"))).alias("_map")))
     maps = written(maps, "surrogates")
 
-    between = F.split(value, ENTITY, -1)
-    rebuilt = F.array_join(F.transform(between, lambda piece, i: F.concat(
-        piece, F.coalesce(F.try_element_at("_map", F.get("_found", i)), F.lit("")))), "")
-    changed = marked.join(maps, "_set").withColumn("n_replaced", F.size("_found")).withColumn(value, rebuilt)
+    names_found = F.array_distinct(F.flatten(F.transform(F.filter("_set", lambda f: f.rlike(TITLE)), _name_words)))
+    named = F.size("_names") > 0
+    changed = marked.join(maps, "_set").withColumn("_names", names_found)
+    changed = changed.withColumn("_pattern", F.when(named, _with_mentions(F.col("_names"))).otherwise(ENTITY))
+    changed = changed.withColumn("_found", F.when(named, F.regexp_extract_all(value, "_pattern", F.lit(0))).otherwise(F.col("_found")))
+
+    def surrogate(found: Column) -> Column:
+        by_word = F.array_join(F.transform(F.split(found, " "), lambda w: F.try_element_at("_map", w)), " ")
+        return F.coalesce(F.try_element_at("_map", found), by_word, F.lit(""))
+
+    between = F.split(value, F.col("_pattern"), -1)
+    rebuilt = F.array_join(F.transform(between, lambda piece, i: F.concat(piece, surrogate(F.get("_found", i)))), "")
+    changed = changed.withColumn("n_replaced", F.size("_found")).withColumn(value, rebuilt)
     same = rows.where(~holds).withColumn("n_replaced", F.lit(0))
     columns = [F.col(f"c{i}").alias(c) for i, c in enumerate(names)]
     return changed.select(*columns, "n_replaced").unionByName(same.select(*columns, "n_replaced"))
