@@ -38,3 +38,18 @@ def test_links_match_brute_force_across_cells_and_blocks(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component) for r in V.near_duplicates(table, "vec_id", "embedding", "label").collect()}
     assert got == _expected(rows)
     assert V.near_duplicates(table.limit(0), "vec_id", "embedding", "label").count() == 0
+
+
+def test_vectors_link_within_every_length(spark, monkeypatch):
+    monkeypatch.setattr(V, "CELL_ROWS", 20)
+    rng = np.random.default_rng(5)
+    rows, expected = [], {}
+    for first, width, n in ((0, 8, 30), (100, 12, 30), (200, 5, 4), (300, 40, 1)):
+        base = rng.normal(size=(n, width))
+        vectors = np.concatenate([base, base * 2 + 0.001]) if n > 1 else base
+        own = [(first + i, [float(np.float32(x)) for x in v], 0) for i, v in enumerate(vectors)]
+        rows += own
+        expected |= _expected(own)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component) for r in V.near_duplicates(table, "vec_id", "embedding", "label").collect()}
+    assert got == expected and got[0][0] and got[100][0] and got[200][0] and got[300] == (0, 300)

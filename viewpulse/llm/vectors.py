@@ -44,24 +44,35 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _show_in_cells(rows: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
-    """Each vector in its own cell and, as guest, in earlier cells within reach."""
+def _show_in_cells(rows: DataFrame, centres: dict[int, np.ndarray], threshold: float) -> DataFrame:
+    """Each vector in its own cell and, as guest, in earlier cells within reach,
+    by the centres of its length; lengths without centres are a single cell."""
     reach = math.sqrt(1 - threshold ** 2) + 1e-9
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    apart = {n: np.linalg.norm(c[:, None] - c[None], axis=2) for n, c in centres.items()}
+
+    def cells(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, cell and whether it is a guest there."""
+        if length not in centres:
+            return np.arange(len(vectors)), np.zeros(len(vectors), dtype=int), np.zeros(len(vectors), dtype=bool)
+        nearness = _unit(vectors) @ centres[length].T
+        home = nearness.argmax(axis=1)
+        behind = nearness.max(axis=1, keepdims=True) - nearness
+        shown = (behind <= reach * apart[length][home]) & (np.arange(len(centres[length])) < home[:, None])
+        shown[np.arange(len(home)), home] = True
+        row, cell = np.nonzero(shown)
+        return row, cell, cell != home[row]
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 4096):
-                batch = whole.slice(start, 4096)
-                nearness = _unit(batch.column("vector")) @ centres.T
-                home = nearness.argmax(axis=1)
-                behind = nearness.max(axis=1, keepdims=True) - nearness
-                shown = (behind <= reach * apart[home]) & (np.arange(len(centres)) < home[:, None])
-                shown[np.arange(len(home)), home] = True
-                row, cell = np.nonzero(shown)
-                out = pa.Table.from_batches([batch]).take(pa.array(row)).combine_chunks()
-                out = out.append_column("cell", pa.array(cell, pa.int32())).append_column("guest", pa.array(cell != home[row]))
-                yield from out.to_batches()
+                part = pa.Table.from_batches([whole.slice(start, 4096)])
+                lengths = part.column("length").to_numpy()
+                for length in np.unique(lengths).tolist():
+                    same = part.take(pa.array(np.flatnonzero(lengths == length))).combine_chunks()
+                    row, cell, guest = cells(same.to_batches()[0].column("vector"), length)
+                    out = same.take(pa.array(row)).combine_chunks()
+                    out = out.append_column("cell", pa.array(cell, pa.int32())).append_column("guest", pa.array(guest))
+                    yield from out.to_batches()
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
     return rows.mapInArrow(compute, f"{schema}, cell int, guest boolean")
@@ -69,7 +80,7 @@ def _show_in_cells(rows: DataFrame, centres: np.ndarray, threshold: float) -> Da
 
 def _compare(threshold: float):
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_runs(batches, ["group", "cell", "tile_a", "tile_b"]):
+        for table, starts in whole_runs(batches, ["group", "length", "cell", "tile_a", "tile_b"]):
             for a, b in zip(starts, starts[1:]):
                 tile = table.slice(a, b - a).combine_chunks()
                 if tile.num_rows < 2:
@@ -98,8 +109,8 @@ def near_duplicates(rows: DataFrame, key: str, vector: str, group: str, threshol
 
     Integer keys and groups.  A vector that is null, empty, zero or holds a null
     or non-finite component links with nothing, and neither does one without a
-    group or of another length than the longest.  Equal vectors are compared
-    once and count as linked.  A null key stays without component unless
+    group.  Vectors link with those of their own length.  Equal vectors are
+    compared once and count as linked.  A null key stays without component unless
     linked to others.
     """
     values = F.col(vector).cast("array<double>")
@@ -107,18 +118,21 @@ def near_duplicates(rows: DataFrame, key: str, vector: str, group: str, threshol
     usable = F.coalesce(F.col(group).isNotNull() & finite & F.exists(values, lambda x: x != 0), F.lit(False))
     rows = rows.select(F.col(key).cast("long").alias("key"), F.when(usable, F.col(group).cast("long")).alias("group"),
                        F.when(usable, F.col(vector)).alias("vector"))
-    length = rows.agg(F.max(F.size("vector"))).first()[0]
-    distinct = (rows.where(F.size("vector") == F.lit(length)).groupBy("group", "vector")
+    distinct = (rows.where(F.col("vector").isNotNull()).groupBy("group", "vector")
                 .agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
-                .withColumn("node", F.xxhash64("group", "vector")))
+                .withColumn("node", F.xxhash64("group", "vector")).withColumn("length", F.size("vector")))
     distinct = written(distinct, "vectors")
-    count = distinct.count()
-    if count:
-        sample = distinct.select("vector").orderBy("node").limit(SAMPLE_ROWS).toArrow().column("vector").combine_chunks()
-        cells = min(math.ceil(count / CELL_ROWS), MOST_CELLS, len(sample))
-        centres = spherical_kmeans(_unit(sample), cells)
-        shown = _show_in_cells(distinct.select("group", "node", "copies", "vector"), centres, threshold)
-        tiles = tile_groups(shown, ["group", "cell"], "node", BLOCK_ROWS)
+    counts = {r["length"]: r["count"] for r in distinct.groupBy("length").count().collect()}
+    if counts:
+        centres = {}
+        for length, count in counts.items():
+            if count > CELL_ROWS:
+                sample = distinct.where(F.col("length") == length).select("vector").orderBy("node").limit(SAMPLE_ROWS)
+                sample = sample.toArrow().column("vector").combine_chunks()
+                cells = min(math.ceil(count / CELL_ROWS), MOST_CELLS, len(sample))
+                centres[length] = spherical_kmeans(_unit(sample), cells)
+        shown = _show_in_cells(distinct.select("group", "length", "node", "copies", "vector"), centres, threshold)
+        tiles = tile_groups(shown, ["group", "length", "cell"], "node", BLOCK_ROWS)
         links = written(tiles.mapInArrow(_compare(threshold), "node long, links long, linked long"), "vectors")
     else:
         links = distinct.select("node", F.col("copies").alias("links"), F.col("node").alias("linked"))
@@ -129,7 +143,7 @@ def near_duplicates(rows: DataFrame, key: str, vector: str, group: str, threshol
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
     named = written(named.join(smallest, "component").select(
         "node", "smallest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "vectors")
-    usable_node = F.when(F.size("vector") == F.lit(length), F.xxhash64("group", "vector"))
+    usable_node = F.when(F.col("vector").isNotNull(), F.xxhash64("group", "vector"))
     # Rows without a usable vector are kept apart: they would all share one null join key.
     rows = rows.select("key", usable_node.alias("node"))
     linked = rows.where(F.col("node").isNotNull()).join(named, "node").select("key", "n_links", F.col("smallest").alias("component"))
