@@ -73,3 +73,9 @@ def test_token_files_hold_every_document_in_order(spark, scratch_dir):
     empty = os.path.join(scratch_dir, "empty")
     token_files.write_tokens(docs.limit(0), "doc_id", "text", token_files.read_tokenizer(), empty)
     assert token_files.token_spans(spark, empty, "doc_id").count() == 0
+
+
+def test_files_are_ordered_by_part_number(spark):
+    names = [f"part-{n:05d}-0a1b-c000.zstd.orc" for n in (0, 9, 99_999, 100_000, 1_000_000)]
+    files = spark.createDataFrame([(n,) for n in reversed(names)], "file string")
+    assert [r.file for r in files.orderBy(token_files._file_order(files.file)).collect()] == names

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.chunks import ChunkEncoder, map_texts
@@ -69,7 +69,7 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str
     """Write ``(key, n_tokens, ids)`` in ascending key order to the new folder ``path``.
 
     Every whole text is encoded without special tokens and closed by
-    ``end_id``; a null text is empty.  File names sort like the keys in them.
+    ``end_id``; a null text is empty.  The part numbers in file names rise with the keys.
     Null keys come first, and repeated keys stand side by side.
     """
     def start():
@@ -88,6 +88,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.orc(path)
 
 
+def _file_order(file: Column) -> Column:
+    """Sorts file names by part number, which has more digits from 100,000 parts on."""
+    return F.struct(F.regexp_extract(file, r"^part-(\d+)", 1).cast("long"), file)
+
+
 def token_spans(spark: SparkSession, path: str, key: str) -> DataFrame:
     """``(key, start, n_tokens, ids_crc32)`` from the files of ``write_tokens``:
     each document's place in the sequence of all ids, and a checksum of its ids
@@ -105,7 +110,7 @@ def token_spans(spark: SparkSession, path: str, key: str) -> DataFrame:
     kind = rows.schema["key"].dataType.simpleString()
     spans = rows.mapInArrow(compute, f"key {kind}, file string, n_tokens long, ids_crc32 long")
     # One row per file is summed in file order; documents only within their file.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(_file_order(F.col("file"))).rowsBetween(Window.unboundedPreceding, -1)
     counts = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "n_tokens")
     files = (counts.groupBy("file").agg(F.sum("n_tokens").alias("_tokens"))
              .select("file", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_before")))
