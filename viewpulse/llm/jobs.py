@@ -8,9 +8,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import bpe, decontamination, quality, sharding, simhash, surrogates, token_files, url_filter, vectors
+from viewpulse.llm import bpe, curriculum, decontamination, filter_audit, quality, sharding, simhash, surrogates, token_files, url_filter, vectors
 from viewpulse.sources.files import read_table
-from viewpulse.sources.workspace import new_run_dir
+from viewpulse.sources.workspace import new_run_dir, written
 
 #: Sections of the example domains with a known verdict.
 URL_RULES = [
@@ -23,6 +23,15 @@ URL_RULES = [
 SHARDS = 40
 #: Documents scored below this are rejected.
 QUALITY_THRESHOLD = 0.3
+#: Words are what stands between blanks, tabs and line ends.
+WORDS = r"[^\x20\x09-\x0D]+"
+#: Sources take these in turn: one fades, one peaks half-way, one grows.  Over
+#: the whole training they weigh 1, 2 and 3.
+MIX_SCHEDULES = [
+    curriculum.Schedule(((0, 1.5), (1, 0.5))),
+    curriculum.Schedule(((0, 1), (0.5, 3), (1, 1))),
+    curriculum.Schedule(((0, 1.5), (1, 4.5))),
+]
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,3 +125,31 @@ def private_texts(spark: SparkSession, tables: str) -> DataFrame:
 def surrogate_key(spark: SparkSession) -> str:
     """The secret that surrogates depend on; one of its own for a run without a setting."""
     return spark.conf.get("viewpulse.surrogates.key", None) or secrets.token_hex(32)
+
+
+def document_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """What a training mix takes from every document, in the order of training:
+    ``doc_id, size, source_size, target, taken, positions``."""
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
+    return curriculum.mix(docs, "doc_id", "source", "size", MIX_SCHEDULES).drop("source")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source, in every order: A short
+    texts, B repetitive ones, C many capitals, D markup, E copies of an earlier
+    document.  ``good_lost`` and ``toxic_lost`` follow the labelled documents."""
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    text, words = F.coalesce("text", F.lit("")), F.col("_words")
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
+        F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)).alias("_words"))
+    judged = written(docs.select(
+        "doc_id", "part", F.sha2("text", 256).alias("digest"),
+        (F.size(words) < 200).alias("A"), (100 * F.size(F.array_distinct(words)) < 50 * F.size(words)).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("C"),
+        F.col("text").rlike(r"[#$%&*|]").alias("D")), "filter-audit")
+    marked = filter_audit.with_copies_marked(judged, "doc_id", "digest", "E").join(labels, "doc_id", "left")
+    return filter_audit.audit(marked, "part", {name: F.col(name) for name in "ABCDE"},
+                              {"good": F.col("good"), "toxic": F.col("toxic")})
