@@ -111,9 +111,10 @@ def mix(rows: DataFrame, key: str, source: str, size: str, schedules: list[Sched
     for number, schedule in enumerate(schedules):
         times = F.when(F.col("schedule") == number, F.transform(demand, schedule.time_of)).otherwise(times)
     positions = F.when(F.col("_uses") > 0, times).otherwise(F.array().cast("array<double>"))
-    mixed = found.withColumns({"taken": F.col("_uses") * F.col("_words"), "positions": positions}).select(
+    mixed = found.withColumns({"taken": F.col("_uses") * F.col("_words"), "positions": positions})
+    # Rows left out share a position; the other keys spread them over tasks.
+    return mixed.orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "_order", "_tie").select(
         *marked.drop("_words", "_order", "_source").columns, "source_size", "target", "taken", "positions")
-    return mixed.orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))))
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
