@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -37,6 +38,8 @@ def _norm(v):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, pd.Timestamp):
         return ("t", v.to_pydatetime().replace(tzinfo=None).isoformat())
+    if isinstance(v, date) and not isinstance(v, datetime):  # DuckDB's frames hold dates as midnights
+        v = datetime(v.year, v.month, v.day)
     if hasattr(v, "isoformat"):
         return ("t", v.isoformat())
     if isinstance(v, bool):

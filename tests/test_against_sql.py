@@ -7,8 +7,10 @@ from tests.compare import assert_same, data_dir
 from viewpulse.plans import audience_jobs as AJ
 from viewpulse.plans import load_jobs as LD
 from viewpulse.plans import log_jobs as LJ
+from viewpulse.plans import search_jobs as SE
 from viewpulse.plans import sketch_jobs as SK
 from viewpulse.plans import text_jobs as TJ
+from viewpulse.plans import viewing_jobs as VJ
 from viewpulse.streaming import jobs as ST
 
 CASES = [
@@ -49,6 +51,9 @@ CASES = [
     (LJ.device_daily_minutes, LJ.DEVICE_DAILY_MINUTES_SQL), (LJ.channel_session_starts, LJ.CHANNEL_SESSION_STARTS_SQL),
     (LJ.provider_name_variants, LJ.PROVIDER_NAME_VARIANTS_SQL), (LJ.category_tag_counts, LJ.CATEGORY_TAG_COUNTS_SQL),
     (LJ.page_path_counts, LJ.PAGE_PATH_COUNTS_SQL), (LJ.search_terms, LJ.SEARCH_TERMS_SQL),
+    (SE.search_term_channels, SE.SEARCH_TERM_CHANNELS_SQL), (VJ.channel_transitions, VJ.CHANNEL_TRANSITIONS_SQL),
+    (VJ.device_retention, VJ.DEVICE_RETENTION_SQL), (VJ.audience_channel_profile, VJ.AUDIENCE_CHANNEL_PROFILE_SQL),
+    (TJ.synopsis_keywords, TJ.SYNOPSIS_KEYWORDS_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import lines_df
 from viewpulse.operators import audience as A
-from viewpulse.plans import audience_jobs, load_jobs, log_jobs, text_jobs
+from viewpulse.plans import audience_jobs, cli, load_jobs, log_jobs, text_jobs
 
 
 def _guide(spark, folder, values):
@@ -47,6 +47,8 @@ def test_heavily_repeated_listings_pair_up(spark):
 def test_pair_job_refuses_an_existing_folder_before_any_work(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         audience_jobs.pair_job(spark, "/no/such/tables", output=scratch_dir)
+    with pytest.raises(FileExistsError):
+        cli.pair_job(spark, "/no/such/lines", scratch_dir)
 
 
 def test_a_load_run_again_replaces_itself(spark, scratch_dir):
@@ -62,6 +64,6 @@ def test_words_end_where_the_token_ends(spark, scratch_dir):
     spark.createDataFrame(rows, "file_name string, line_no int, value string").write.parquet(f"{scratch_dir}/guide_text_lines.parquet")
     found = {r.word: (r.occurrences, r.lines, r.files) for r in text_jobs.word_document_frequency(spark, scratch_dir).collect()}
     assert found == {"one": (3, 2, 2)}
-    assert [r.word for r in text_jobs.top_words(spark, scratch_dir).collect()] == ["one"]
+    assert [tuple(r) for r in text_jobs.top_words(spark, scratch_dir).collect()] == [(1, "one", 3), (2, "two\n", 1)]
     assert [r.token for r in text_jobs.dropped_tokens(spark, scratch_dir).collect()] == ["two\n"]
     assert text_jobs.word_count(spark, scratch_dir).count() == 2

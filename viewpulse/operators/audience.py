@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import java_split, require
 from viewpulse.operators.pairs import item_pairs_within_groups, pair_totals, weighted_items
-from viewpulse.sources.workspace import materialize
+from viewpulse.sources.workspace import materialize, written
 
 
 def with_audience_fields(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -114,3 +114,27 @@ def audience_sizes(audiences: DataFrame) -> DataFrame:
     return per_line.join(distinct, "ca_id", "left").select(
         "ca_id", "lines", "entries", F.coalesce(F.col("clients"), F.lit(0)).cast("bigint").alias("clients")
     )
+
+
+def channel_profile(edges: DataFrame, views: DataFrame, block: int = 10_000) -> DataFrame:
+    """``ca_id, channel, viewers, audience_viewers, affinity`` from edges
+    ``(client, ca_id)`` and views ``(client, channel)``; repeats change nothing.
+
+    ``viewers`` counts the id's clients on the channel, ``audience_viewers``
+    those on any, and ``affinity`` divides their share by the share of all
+    viewing clients who are on the channel.
+    """
+    views = written(views.distinct(), "channel-profile")
+    listed = written(edges.distinct().join(views.select("client").distinct(), "client", "left_semi"), "channel-profile")
+    everyone = views.groupBy("channel").agg(F.count(F.lit(1)).alias("_on_channel"))
+    n_viewers = views.select("client").distinct().agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    viewing = listed.groupBy("ca_id").agg(F.count(F.lit(1)).alias("audience_viewers"))
+    # A client under very many ids meets its channels in several tasks.
+    parts = (listed.groupBy("client").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_parts")).where("_parts > 1"))
+    in_parts = F.coalesce("_parts", F.lit(1))
+    dealt = listed.join(parts, "client", "left").select("client", "ca_id", F.pmod(F.xxhash64("ca_id"), in_parts).cast("int").alias("_part"))
+    shown = views.join(parts, "client", "left").select("client", "channel", F.explode(F.sequence(F.lit(0), in_parts - 1)).alias("_part"))
+    met = dealt.join(shown, ["client", "_part"]).groupBy("ca_id", "channel").agg(F.count(F.lit(1)).alias("viewers"))
+    share = F.col("viewers") / F.col("audience_viewers")
+    return met.join(viewing, "ca_id").join(everyone, "channel").select(
+        "ca_id", "channel", "viewers", "audience_viewers", (share / (F.col("_on_channel") / F.lit(n_viewers))).alias("affinity"))

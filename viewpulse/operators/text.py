@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import STRICT_WORD_PATTERN, WORD_PATTERN, is_word, java_split
+from viewpulse.operators.ranking import top_k_per_group
+from viewpulse.sources.workspace import written
 
 
 def token_array(value: str | Column = "value") -> Column:
@@ -105,3 +107,21 @@ def dropped_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
         toks.where((F.col("token") != "") & ~is_word("token", STRICT_WORD_PATTERN))
         .groupBy("token").agg(F.count(F.lit(1)).alias("total"))
     )
+
+
+def keywords(texts: DataFrame, key: list[str], k: int, value: str = "value") -> DataFrame:
+    """``key, rank, word, score``: the ``k`` words that set each text apart.
+
+    A word scores its occurrences in the text times the logarithm of how many
+    texts there are for each that holds it.  Equal scores rank by word.  Each
+    ``key`` names one text.
+    """
+    found = written(texts.select(*key, F.explode(word_array(value)).alias("word")).groupBy(*key, "word")
+                    .agg(F.count(F.lit(1)).alias("_n")), "keywords")
+    n_texts = texts.count()
+    holding = found.groupBy("word").agg(F.count(F.lit(1)).alias("_texts"))
+    scored = found.join(holding, "word").withColumn("score", F.col("_n") * F.log(F.lit(n_texts) / F.col("_texts")))
+    # Rounded, as the same score may come from different counts.  Each task keeps
+    # k words a text before anything is shuffled by text.
+    best = top_k_per_group(scored, key, k, [F.desc(F.round("score", 9)), F.asc("word")])
+    return best.select(*key, F.col("rank").cast("int"), "word", "score")

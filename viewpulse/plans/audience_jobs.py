@@ -10,7 +10,7 @@ from viewpulse.operators import logs as L
 from viewpulse.operators.pairs import group_pair_load
 from viewpulse.operators.ranking import top_k_per_group
 from viewpulse.plans.log_jobs import GUIDE_LOG_FIELDS_SQL, guide_logs
-from viewpulse.sources.files import path_exists, read_table, write_lines
+from viewpulse.sources.files import read_table, require_new, write_lines
 from viewpulse.sources.workspace import new_run_dir
 
 AUDIENCE_LINES = "audience_lines"
@@ -66,8 +66,7 @@ def pair_job(spark: SparkSession, tables: str, output: str | None = None) -> Dat
     """Write the pair counts as 'id1,id2,n' text files into a new folder; the
     rows returned are the written files read back."""
     output = output or new_run_dir(spark, "pair_job")
-    if path_exists(spark, output):
-        raise FileExistsError(f"the output folder exists: {output}")
+    require_new(spark, output)
     write_lines(pair_lines(common_pairs(spark, tables)), output)
     return spark.read.text(output)
 

@@ -28,7 +28,7 @@ from viewpulse.operators import text as T
 from viewpulse.plans.audience_jobs import pair_lines
 from viewpulse.plans.log_jobs import CHANNEL_HEADER, HOUR_HEADER, REPORT_LIMIT
 from viewpulse.plans.text_jobs import word_lines
-from viewpulse.sources.files import read_lines, write_lines
+from viewpulse.sources.files import read_lines, require_new, write_lines
 
 USAGE = {
     "log-report": "usage: viewpulse log-report <lines> [--limit N]",
@@ -79,11 +79,14 @@ def hour_report(spark: SparkSession, path: str, out=sys.stdout, k: int = REPORT_
 
 
 def pair_job(spark: SparkSession, path: str, output: str) -> None:
+    require_new(spark, output)
     pairs = A.common_pairs(A.parse_audiences(read_lines(spark, path)))
     write_lines(pair_lines(pairs), output)
 
 
 def word_job(spark: SparkSession, path: str, output: str | None = None, out=sys.stdout) -> None:
+    if output:
+        require_new(spark, output)
     lines = word_lines(T.word_count(read_lines(spark, path)))
     if output:
         write_lines(lines, output)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.functions.fields import STRICT_WORD_PATTERN, is_word
 from viewpulse.operators import text as T
 from viewpulse.operators.ranking import top_k
 from viewpulse.sources.files import read_table
 
 GUIDE_TEXT = "guide_text_lines"
 TOP_WORDS = 100
+KEYWORDS = 5
 
 
 def text_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,8 +71,7 @@ WORD_LINES_SQL = TEXT_TOKENS_SQL + "SELECT word || ':' || count(*)::VARCHAR AS v
 
 def top_words(spark: SparkSession, tables: str, k: int = TOP_WORDS) -> DataFrame:
     """The ``k`` most frequent words, ties by word."""
-    counts = word_count(spark, tables).where(is_word("word", STRICT_WORD_PATTERN))
-    ranked = top_k(counts, k, [F.desc("total"), F.asc("word")], rank="rank")
+    ranked = top_k(word_count(spark, tables), k, [F.desc("total"), F.asc("word")], rank="rank")
     return ranked.select(F.col("rank").cast("int"), "word", "total")
 
 
@@ -128,3 +127,19 @@ WORD_BIGRAMS_SQL = (TEXT_TOKENS_SQL + ", adjacent AS (SELECT t[i] AS first, t[i
                     "(SELECT t, unnest(generate_series(1, len(t) - 1)) AS i FROM toks WHERE len(t) > 1)) "
                     "SELECT first, second, count(*) AS total FROM adjacent WHERE regexp_full_match(first, '[A-Za-z0-9_]+') "
                     "AND regexp_full_match(second, '[A-Za-z0-9_]+') GROUP BY 1, 2")
+
+
+def synopsis_keywords(spark: SparkSession, tables: str, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words that set each programme synopsis apart from the others, as tags for the guide."""
+    synopses = text_lines(spark, tables).select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
+    return T.keywords(synopses, ["file_name", "line_no"], k)
+
+
+SYNOPSIS_KEYWORDS_SQL = TEXT_TOKENS_SQL.replace("FROM guide_text_lines", "FROM (SELECT DISTINCT ON (file_name, line_no) * FROM guide_text_lines)").replace(
+    "SELECT rid, file_name, unnest(t)", "SELECT rid, file_name, line_no, unnest(t)").replace(
+    "SELECT rid, file_name, token AS word", "SELECT rid, file_name, line_no, token AS word") + """,
+counts AS (SELECT file_name, line_no, word, count(*) AS n FROM words GROUP BY 1, 2, 3),
+scored AS (SELECT *, n * ln((SELECT count(*) FROM toks) / count(*) OVER (PARTITION BY word)) AS score FROM counts)
+SELECT file_name, line_no, CAST(row_number() OVER (PARTITION BY file_name, line_no ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank,
+       word, score FROM scored QUALIFY rank <= 5
+"""
