@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
+from viewpulse.operators import lookups
 from viewpulse.operators.audience import channel_profile
 from viewpulse.operators.coverage import count_holders, folded_words
 from viewpulse.plans.search_jobs import decoded_term, search_text_coverage
@@ -51,3 +52,11 @@ def test_channel_profile_with_split_clients(spark):
     listed = Counter(ca for client, ca in set(edges) if client in viewers)
     assert {(r.ca_id, r.channel): (r.viewers, r.audience_viewers, round(r.affinity, 9)) for r in got} == {
         (ca, c): (n, listed[ca], round(n / listed[ca] / (on_channel[c] / len(viewers)), 9)) for (ca, c), n in met.items()}
+
+
+def test_look_up_with_common_keys(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MOST_SENT", 3)
+    rows = spark.createDataFrame([("hot", i) for i in range(60)] + [(str(i), i) for i in range(40)] + [("unknown", 0), (None, 0)], "k string, i int")
+    facts = spark.createDataFrame([("hot", 60)] + [(str(i), 1) for i in range(40)], "k string, n long")
+    got = lookups.look_up(rows, facts, "k", "n", 100).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rows.join(facts, "k").collect())) and len(got) == 100

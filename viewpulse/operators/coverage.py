@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from viewpulse.sources.workspace import written
 
+#: Texts of one word that are looked through together.
+TEXTS_TOGETHER = 10_000
+#: Tasks that the texts of any one word are dealt to when words are filtered.
+SLOTS = 64
 LETTERS_AND_DIGITS = r"[\p{L}\p{Nd}]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -30,22 +34,29 @@ def count_holders(sets: DataFrame, words: str, texts: DataFrame, text: str, hold
     word that no text holds, has no holders.
     """
     keyed = sets.withColumn("_set", F.array_join(F.sort_array(words), " "))
-    asked = written(keyed.groupBy("_set").agg(F.first(words).alias("_words"))
-                    .select("_set", F.size("_words").alias("_size"), F.explode("_words").alias("_word")), "coverage")
-    postings = (texts.select(F.monotonically_increasing_id().alias("_text"), folded_words(F.col(text)).alias("_words"))
-                .select("_text", F.explode("_words").alias("_word")))
-    # Written, so that the numbers given to texts stay the same.
-    postings = written(postings.join(asked.select("_word").distinct(), "_word", "left_semi"), "coverage")
-    frequency = postings.groupBy("_word").agg(F.count(F.lit(1)).alias("_texts"))
-    rarest = (asked.join(frequency, "_word", "left").groupBy("_set", "_size")
-              .agg(F.min(F.struct(F.coalesce("_texts", F.lit(0)).alias("texts"), F.col("_word").alias("word"))).alias("_rarest"))
-              .select("_set", "_size", "_rarest.texts", "_rarest.word"))
-    single = rarest.where("_size = 1").select("_set", F.col("texts").alias(holders))
-    several = rarest.where("_size > 1 AND texts > 0").select("_set", "_size", F.col("word").alias("_word"))
-    # Adaptive execution splits the texts of a very common word; those of one
-    # text and word never pile up.
+    asked = (keyed.groupBy("_set").agg(F.first(words).alias("_words"))
+             .select("_set", F.size("_words").alias("_size"), F.explode("_words").alias("_word")))
+    # In two steps, as a number given beside explode() would count words, not texts.
+    each = (texts.select(F.monotonically_increasing_id().alias("_text"), folded_words(F.col(text)).alias("_words"))
+            .select("_text", F.explode("_words").alias("_word")))
+    frequency = each.groupBy("_word").agg(F.count(F.lit(1)).alias("_texts"))
+    asked = written(asked.join(frequency, "_word", "left").fillna(0, "_texts"), "coverage")
+    rarest = (asked.groupBy("_set", "_size").agg(F.min(F.struct("_texts", "_word")).alias("_rarest"))
+              .select("_set", "_size", "_rarest.*"))
+    single = rarest.where("_size = 1").select("_set", F.col("_texts").alias(holders))
+    several = rarest.where("_size > 1 AND _texts > 0")
+
+    # Only words of sets that need a second look are kept, with the number of the
+    # text.  Every word is listed once per slot, so common ones meet their texts in many tasks.
+    slots = F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))
+    wanted = (asked.join(several.select("_set"), "_set", "left_semi").select("_word", "_texts").distinct().withColumn("_slot", slots))
+    postings = written(each.withColumn("_slot", (F.col("_text") % SLOTS).cast("int")).join(wanted, ["_word", "_slot"]).drop("_slot"), "coverage")
+    # The texts of a common word are dealt to several tasks, and each of them gets the sets that start from it.
+    parts = F.ceil(F.col("_texts") / TEXTS_TOGETHER)
+    dealt = postings.select("_text", "_word", F.pmod(F.col("_text"), parts).alias("_part"))
+    starts = several.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("_texts")
     others = asked.join(several.select("_set", F.col("_word").alias("_rare")), "_set").where("_word != _rare").select("_set", "_word")
-    found = (several.join(postings, "_word").select("_set", "_size", "_text").join(others, "_set")
+    found = (starts.join(dealt, ["_word", "_part"]).select("_set", "_size", "_text").join(others, "_set")
              .join(postings, ["_text", "_word"], "left_semi").groupBy("_set", "_size", "_text").count()
              .where(F.col("count") == F.col("_size") - 1).groupBy("_set").agg(F.count(F.lit(1)).alias(holders)))
     return (keyed.join(single.unionByName(found), "_set", "left")

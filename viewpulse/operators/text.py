@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import STRICT_WORD_PATTERN, WORD_PATTERN, is_word, java_split
+from viewpulse.operators.lookups import look_up
 from viewpulse.operators.ranking import top_k_per_group
 from viewpulse.sources.workspace import written
 
@@ -119,8 +120,8 @@ def keywords(texts: DataFrame, key: list[str], k: int, value: str = "value") ->
     found = written(texts.select(*key, F.explode(word_array(value)).alias("word")).groupBy(*key, "word")
                     .agg(F.count(F.lit(1)).alias("_n")), "keywords")
     n_texts = texts.count()
-    holding = found.groupBy("word").agg(F.count(F.lit(1)).alias("_texts"))
-    scored = found.join(holding, "word").withColumn("score", F.col("_n") * F.log(F.lit(n_texts) / F.col("_texts")))
+    holding = written(found.groupBy("word").agg(F.count(F.lit(1)).alias("_texts")), "keywords")
+    scored = look_up(found, holding, "word", "_texts", found.count()).withColumn("score", F.col("_n") * F.log(F.lit(n_texts) / F.col("_texts")))
     # Rounded, as the same score may come from different counts.  Each task keeps
     # k words a text before anything is shuffled by text.
     best = top_k_per_group(scored, key, k, [F.desc(F.round("score", 9)), F.asc("word")])
