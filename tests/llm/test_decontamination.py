@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -98,3 +99,39 @@ def test_grams_are_taken_at_every_position():
     data = b"abcdefghijkl"
     assert [int(g).to_bytes(8, "little") for g in D._grams(data)] == [data[i:i + 8] for i in range(5)]
     assert len(D._grams(b"abc")) == 0 and D._grams(b"").dtype == np.uint64
+
+
+def test_runs_of_one_character_match_brute_force():
+    rng = random.Random(6)
+    blanks, dashes = " " * 30, "-=" * 12
+    items = [_words(rng, 5) + blanks + _words(rng, 5), _words(rng, 6) + " " * 8 + _words(rng, 6), dashes * 3,
+             "x" * 40 + "y" + "x" * 40, _words(rng, 4) + dashes + _words(rng, 4)]
+    index = D.ItemIndex(list(enumerate(items)), 0.05)
+    texts = []
+    for _ in range(80):
+        filler = rng.choice([blanks * 3, dashes * 4, "x" * rng.randint(30, 99), _words(rng, 10)])
+        texts.append((filler + _edited(rng, rng.choice(items), rng.randint(0, 7)) + rng.choice([filler, ""])).encode())
+    ends = np.cumsum([len(t) + D.Q for t in texts])
+    got = {(d, i): e for d, i, e in index.search((b"\0" * D.Q).join(texts), ends)}
+    fewest = {(d, i): _fewest_edits(item.encode(), text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {key: edits for key, edits in fewest.items() if edits <= index.budget[key[1]]} and len(got) > 50
+
+
+def test_long_runs_stay_within_bounded_memory():
+    rng = random.Random(7)
+    items = [_words(rng, 10) + " " * 60 + _words(rng, 10) for _ in range(20)] + [_words(rng, 8) + " " * 9 + _words(rng, 8) for _ in range(50)]
+    text = (" " * 1_000_000 + items[3] + " " * 200_000 + items[30]).encode()
+    index = D.ItemIndex(list(enumerate(items)), 0.05)
+    tracemalloc.start()
+    found = sorted(index.search(text, np.array([len(text) + D.Q])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 3, 0), (0, 30, 0)] and peak < 500 << 20
+
+
+def test_short_items_count_between_word_ends(spark):
+    items = spark.createDataFrame([(1, "Who am I?"), (2, "été"), (3, " a b "), (4, "who am i?"), (5, " \t"), (6, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So: WHO AM\nI?"), (2, "l'étérité"), (3, "x a b"), (4, "xa b"), (5, "Été"), (6, "a bc a b"), (7, "who am i")],
+                                 "doc_id long, text string")
+    got = D.find_leaks(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 0), (1, 4, 0), (3, 3, 0), (5, 2, 0), (6, 3, 0)]
