@@ -52,3 +52,10 @@ def test_canonical_urls(spark):
     table = spark.createDataFrame([(u,) for u in cases], "url string")
     got = table.select("url", R.canonical_url(F.col("url")).alias("c")).collect()
     assert {r.url: r.c for r in got} == cases
+
+
+def test_repeated_rows_do_not_multiply(spark):
+    at = datetime(2026, 3, 1)
+    rows = [(1, "http://a.test/", at, 200, {"etag": "x"}, "page", 1), (2, "http://a.test/", at + timedelta(hours=1), 304, {}, None, 1)]
+    got = R.resolve_revisits(spark.createDataFrame(rows * 3, SCHEMA), ["body"]).collect()
+    assert sorted((r.record_id, r.body, r.refers_to) for r in got if r.record_id == 2) == [(2, "page", 1)] * 3 and len(got) == 6

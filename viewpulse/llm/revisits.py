@@ -47,7 +47,8 @@ def resolve_revisits(captures: DataFrame, carried: list[str]) -> DataFrame:
     the headers of both are merged), ``changed`` (validators differ) or
     ``missing`` (no earlier response, or no address or time); it is null for
     other captures, which stay as they are.  Of responses at the same time the
-    largest ``record_id`` counts, which must be unique among full responses.
+    largest ``record_id`` counts.  Each ``record_id`` names one capture; rows that
+    repeat it are copies and are all kept, each completed alike.
 
     An address's captures are searched day by day, and days are linked by one
     row each, so no task needs the whole history of a busy address.
@@ -68,10 +69,10 @@ def resolve_revisits(captures: DataFrame, carried: list[str]) -> DataFrame:
     days = days.select("_url", "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
     matches = (events.where("_revisit").join(days, ["_url", "_day"])
                .select(F.col("record_id").alias("_id"), F.coalesce("_found", "_carried").alias("_match"))
-               .where("_match IS NOT NULL"))
+               .where("_match IS NOT NULL").dropDuplicates(["_id"]))
     matches = written(matches, "revisits")
 
-    originals = captures.where(full).select(F.col("record_id").alias("_original"), F.struct("headers", *carried).alias("_source"))
+    originals = captures.where(full).select(F.col("record_id").alias("_original"), F.struct("headers", *carried).alias("_source")).dropDuplicates(["_original"])
     matches = matches.join(originals, F.col("_match.id") == F.col("_original")).select("_id", "_match", "_source")
     revisits = captures.where(revisit).join(matches, F.col("record_id") == F.col("_id"), "left")
     agree = _validators_agree(F.col("headers"), F.col("_match"))
