@@ -35,3 +35,10 @@ def test_model_judges_unseen_addresses(spark):
     assert sum((r.verdict == "block") == r.bad for r in held) > 0.95 * len(held)
     one_sided = spark.createDataFrame([("http://a/", True)], "url string, bad boolean")
     assert U.train(one_sided, "url", "bad") is None and U.train(one_sided.limit(0), "url", "bad") is None
+
+
+def test_a_repeated_address_does_not_crowd_out_the_others(spark):
+    rows = [("http://hot.test/", True)] * 500 + [(f"http://{i}.test/win", True) for i in range(40)] + [(f"http://{i}.test/news", False) for i in range(40)]
+    model = U.train(spark.createDataFrame(rows, "url string, bad boolean"), "url", "bad", max_rows=81)
+    seen = spark.createDataFrame([("http://x.test/win",), ("http://x.test/news",)], "url string")
+    assert [r.verdict for r in U.judge(seen, "url", [], model).collect()] == ["block", "allow"]

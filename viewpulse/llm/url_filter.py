@@ -71,11 +71,11 @@ def _character_grams(host: Column, path: Column, sizes: tuple[int, ...]) -> Colu
 
 def train(labelled: DataFrame, url: str, blocked: str, sizes: tuple[int, ...] = (2, 3, 4),
           buckets: int = 1 << 14, max_rows: int = 20_000) -> PipelineModel | None:
-    """A model of ``blocked`` (boolean) from at most ``max_rows`` labelled
-    addresses, picked by hash.  Null labels are left out.  None when the table
-    does not hold both verdicts."""
+    """A model of ``blocked`` (boolean) from at most ``max_rows`` distinct labelled
+    addresses, picked by hash.  Null labels are left out, and an address with
+    both is taken with each once.  None when the table does not hold both verdicts."""
     rows = (labelled.where(F.col(blocked).isNotNull())
-            .select(F.col(url).alias("_url"), F.col(blocked).cast("double").alias("_label"))
+            .select(F.col(url).alias("_url"), F.col(blocked).cast("double").alias("_label")).distinct()
             .orderBy(F.xxhash64("_url"), "_url", "_label").limit(max_rows))
     rows = rows.withColumn("_grams", _character_grams(host_of(F.col("_url")), path_of(F.col("_url")), sizes)).cache()
     try:
