@@ -37,3 +37,12 @@ def test_pairs_by_the_sum_of_squares_equal_the_double_sum():
     pairs = [sum(v[i] @ v[j] * r[i] * r[j] for i in range(6) for j in range(i)) for r in x]
     expected = 1 / (1 + np.exp(-(0.3 + x @ w + np.array(pairs))))
     assert np.allclose(Q.FactorisationMachine(0.3, w, v).score(x), expected)
+
+
+def test_a_repeated_document_is_learned_from_once(spark):
+    rng = random.Random(3)
+    rows = [(i, _text(rng, i % 2 > 0)) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    once, often = (Q.train(spark.createDataFrame(r, "doc_id long, text string"), labels, "doc_id", "text", "quality")
+                   for r in (rows, rows + rows[:1] * 300))
+    assert once.bias == often.bias and np.array_equal(once.weights, often.weights)

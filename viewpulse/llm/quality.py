@@ -101,6 +101,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], names=["label", "vector"])
 
     rows = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text")).join(picked, "_key")
+    # Bounded again, as a repeated document would come once for each of its rows.
+    rows = rows.groupBy("_key", "_label").agg(F.min("_text").alias("_text"))
     found = rows.select("_label", "_text").mapInArrow(compute, "label float, vector binary").toArrow()
     y = found.column("label").to_numpy()
     if len(np.unique(y)) < 2:
