@@ -117,14 +117,14 @@ def bpe_round_trips(spark: SparkSession, tables: str) -> DataFrame:
 def private_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with surrogates for personal data: ``doc_id, text, n_replaced``.
 
-    The session may name the secret key in ``viewpulse.surrogates.key``."""
+    The session may name the secret key in ``viewpulse.surrogates.secret``."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, "text", surrogate_key(spark))
 
 
 def surrogate_key(spark: SparkSession) -> str:
     """The secret that surrogates depend on; one of its own for a run without a setting."""
-    return spark.conf.get("viewpulse.surrogates.key", None) or secrets.token_hex(32)
+    return spark.conf.get("viewpulse.surrogates.secret", None) or secrets.token_hex(32)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

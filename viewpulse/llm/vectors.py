@@ -48,7 +48,8 @@ def _show_in_cells(rows: DataFrame, centres: dict[int, np.ndarray], threshold: f
     """Each vector in its own cell and, as guest, in earlier cells within reach,
     by the centres of its length; lengths without centres are a single cell."""
     reach = math.sqrt(1 - threshold ** 2) + 1e-9
-    apart = {n: np.linalg.norm(c[:, None] - c[None], axis=2) for n, c in centres.items()}
+    # Centres are unit vectors; the margin outweighs the rounding of their products.
+    apart = {n: np.sqrt(np.maximum(2 - 2 * (c @ c.T), 0)) + 1e-7 for n, c in centres.items()}
 
     def cells(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, cell and whether it is a guest there."""
