@@ -100,15 +100,19 @@ EXPORT_LOADED_LOGS_SQL = EXPORT_LOG_FIELDS_SQL + (
     "SELECT created, provider, category, channel FROM logs WHERE channel IS NOT NULL")
 
 
-def all_sources_channel_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def all_sources_channel_report(spark: SparkSession, tables: str, output: str | None = None,
+                               load: str | None = None) -> DataFrame:
     """Views per channel over guide logs and valid partner lines together;
-    the left-out partner lines go to a quarantine table with their reason."""
-    output = output or new_run_dir(spark, "all_sources")
+    the left-out partner lines go to a quarantine table with their reason.
+
+    Running it again under the same ``load`` name replaces what it wrote there.
+    """
+    output, load = output or new_run_dir(spark, "all_sources"), load or uuid.uuid4().hex
     guide = L.count_by(L.parse_logs(guide_lines(spark, tables)), "channel", name="guide_total")
     checked = classify_export_lines(read_table(spark, tables, EXPORT_LOGS))
     (checked.where(F.col("status") != L.STATUS_OK)
      .select("file_name", "line_no", "value", F.col("status").alias("reason"))
-     .write.mode("append").parquet(f"{output}/quarantine"))
+     .write.mode("overwrite").parquet(f"{output}/quarantine/load={load}"))
     export = L.count_by(checked.where(F.col("status") == L.STATUS_OK), "channel", name="export_total")
     both = guide.join(export, "channel", "full")
     g = F.coalesce(F.col("guide_total"), F.lit(0)).cast("bigint")

@@ -9,10 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders made since ``intermediates_removed`` was entered.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def _configured_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -40,7 +47,30 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
-    return f"{work_root(spark)}/viewpulse/{job}/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/viewpulse/{job}/{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """On leaving, also after an error, removes the folders that ``new_run_dir``
+    named inside, and no others.
+
+    Results needed afterwards go to a folder named before entering; frames that
+    read the removed ones no longer work.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
