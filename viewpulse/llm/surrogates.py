@@ -51,7 +51,9 @@ SECRET = (rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,9}}[\"']?)(?:(?<={_LABEL}[\"']?\s{{0,9}
 AFTER_LABEL = rf"(?:{_LABEL}|(?i:token))[\"']?\s*[=:]\s*[\"']?$"
 TITLE = f"(?:{MEN_TITLES}|{WOMEN_TITLES}|{OTHER_TITLES})"
 NAME = rf"(?<!\w){TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
-ENTITY = "|".join([EMAIL, PHONE, NATIONAL_PHONE, SOCIAL_SECURITY, IP, IPV6, CARD, ACCESS_KEY, SECRET, NAME])
+#: None begins inside a word but for numbers; seeing that first spares most places the rest.
+ENTITY = (r"(?:(?<!\w)|(?=[+\d]))(?:"
+          + "|".join([EMAIL, PHONE, NATIONAL_PHONE, SOCIAL_SECURITY, IP, IPV6, CARD, ACCESS_KEY, SECRET, NAME]) + ")")
 #: What a surrogate keeps of a number or key: the country code or the issuer's mark.
 KEPT = r"^(\+\d{1,3}(?= |\.|-|\()|AKIA|sk-|gh[opsur]_)"
 
