@@ -9,7 +9,7 @@ from tests.conftest import lines_df
 from viewpulse.operators import logs as L
 from viewpulse.plans import audience_jobs, cli, load_jobs
 from viewpulse.sources.files import copy_dataset, paths_overlap, write_lines
-from viewpulse.sources.workspace import new_run_dir, work_root
+from viewpulse.sources.workspace import intermediates_removed, new_run_dir, work_root, written
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -133,3 +133,25 @@ def test_work_root_uses_the_configured_checkpoint_folder(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert first != second and first.startswith(root)
+
+
+def test_only_folders_made_inside_are_removed(spark):
+    before, kept = written(spark.range(3), "test"), new_run_dir(spark, "test")
+    with pytest.raises(KeyError), intermediates_removed(spark):
+        inside = written(before, "test")
+        inside.write.parquet(kept)
+        raise KeyError
+    assert before.count() == spark.read.parquet(kept).count() == 3
+    folder = os.path.dirname(inside.inputFiles()[0].removeprefix("file://"))
+    assert not os.path.exists(folder)
+
+
+def test_rerun_of_a_load_replaces_its_bad_lines(spark, scratch_dir):
+    lines_df(spark, ["2026-03-02 10:00:00|d|p|x|c|7"]).write.parquet(f"{scratch_dir}/guide_log_lines.parquet")
+    lines_df(spark, ["a|b|c|d|e|7", "bad"]).write.parquet(f"{scratch_dir}/export_log_lines.parquet")
+    output = f"{scratch_dir}/out"
+    for load in ("monday", "monday", "tuesday"):
+        report = load_jobs.all_sources_channel_report(spark, scratch_dir, output, load)
+        assert [tuple(r) for r in report.collect()] == [(7, 1, 1, 2)]
+    assert spark.read.parquet(f"{output}/quarantine").groupBy("load").count().count() == 2
+    assert spark.read.parquet(f"{output}/quarantine").count() == 2
