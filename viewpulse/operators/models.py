@@ -119,33 +119,6 @@ def train_implicit_als(strengths: DataFrame, user: str, item: str, rating: str,
     return als.fit(strengths)
 
 
-def _unseen_top(model, users: DataFrame, seen: DataFrame, user: str, item: str, n: int, k: int) -> DataFrame:
-    recs = model.recommendForUserSubset(users, n).select(user, F.posexplode("recommendations").alias("_pos", "_r"))
-    recs = recs.select(user, "_pos", F.col("_r")[item].alias(item), F.col("_r.rating").alias("score"))
-    unseen = recs.join(seen, [user, item], "left_anti")
-    window = Window.partitionBy(user).orderBy("_pos")
-    return unseen.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k).drop("_pos")
-
-
-def recommend_unseen(model, users: DataFrame, seen: DataFrame, user: str, item: str, k: int = 10,
-                     headroom: int = 20) -> DataFrame:
-    """``(user, rank, item, score)``: each user's ``k`` best items it has not
-    seen.  A first pass asks the model for ``k + headroom`` items; users whose
-    seen items crowd those out get a second pass sized by their own number of
-    seen items, so the answer is exact for every user."""
-    first = _unseen_top(model, users, seen, user, item, k + headroom, k).checkpoint(eager=True)
-    seen_counts = seen.join(users, user, "left_semi").groupBy(user).agg(F.count(F.lit(1)).alias("_seen"))
-    got = first.groupBy(user).agg(F.count(F.lit(1)).alias("_got"))
-    items_total = model.itemFactors.count()
-    short = (seen_counts.join(got, user, "left").where(
-        (F.coalesce("_got", F.lit(0)) < k) & (F.col("_seen") + F.coalesce("_got", F.lit(0)) < items_total)))
-    widest = short.agg(F.max("_seen")).first()[0]
-    if widest is None:
-        return first
-    second = _unseen_top(model, short.select(user), seen, user, item, min(k + int(widest), items_total), k)
-    return first.join(short.select(user), user, "left_anti").unionByName(second)
-
-
 # ---------------------------------------------------------------- words
 
 

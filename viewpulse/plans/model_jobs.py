@@ -9,6 +9,7 @@ from viewpulse.operators import audience as A
 from viewpulse.operators import logs as L
 from viewpulse.operators import models as M
 from viewpulse.operators import text as T
+from viewpulse.operators.best_matches import best_unseen
 from viewpulse.plans.audience_jobs import audiences
 from viewpulse.plans.log_jobs import guide_logs
 from viewpulse.plans.text_jobs import text_lines
@@ -48,7 +49,8 @@ def _eligible(indexed: DataFrame) -> DataFrame:
 
 def _recommend_indexed(indexed: DataFrame, users: DataFrame, k: int) -> DataFrame:
     model = M.train_implicit_als(indexed, "user", "item", "strength")
-    return M.recommend_unseen(model, users, indexed.select("user", "item"), "user", "item", k)
+    wanted = model.userFactors.join(users, F.col("id") == F.col("user"), "left_semi")
+    return best_unseen(wanted, model.itemFactors, indexed.select("user", "item").join(users, "user", "left_semi"), k)
 
 
 def recommend_audiences(listings: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
