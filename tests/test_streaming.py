@@ -95,3 +95,18 @@ def test_interrupted_snapshot_is_ignored(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/snapshots/upto=1")  # as a stopped write leaves it
     got = current_values(spark, scratch_dir, schema, ["channel"], ["total"], compact_every=20)
     assert [tuple(r) for r in got.collect()] == [(7, 5)]
+
+
+def test_copies_are_dropped_across_batches_and_replays(spark, scratch_dir):
+    # Invented lines: copies of the same file hour, of a file without an hour and of a line without a number.
+    schema = "file_name string, line_no int, received_at timestamp_ntz, value string"
+    hour, other = "pv/2026-03-02/10/a.log", "loose.log"
+    first = spark.createDataFrame([(hour, 1, None, "x"), (hour, 1, None, "x"), (other, 1, None, "y"), (hour, None, None, "z")], schema)
+    second = spark.createDataFrame([(hour, 1, None, "x"), (other, 1, None, "y"), (hour, None, None, "z"), (hour, 2, None, "x"),
+                                    ("pv/2026-03-02/11/a.log", 1, None, "x")], schema)
+    write = S.first_arrivals_writer(f"{scratch_dir}/lines")
+    for batch_id, batch in [(0, first), (0, first), (1, second), (1, second)]:  # each batch is replayed once
+        write(batch, batch_id)
+    got = [(r.file_name, r.line_no, r.batch_id) for r in spark.read.parquet(f"{scratch_dir}/lines").collect()]
+    assert sorted(got, key=str) == sorted([(hour, 1, 0), (other, 1, 0), (hour, None, 0), (hour, 2, 1),
+                                           ("pv/2026-03-02/11/a.log", 1, 1)], key=str)

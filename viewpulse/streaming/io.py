@@ -73,12 +73,13 @@ def run_available(writer, checkpoint: str, spark: SparkSession | None = None) ->
         raise RuntimeError(str(query.exception()))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All batch folders with their ``batch_id``; empty when none was written."""
+def read_batches(spark: SparkSession, folder: str, schema: StructType, parts: Sequence[str] = ()) -> DataFrame:
+    """All batch folders with their ``batch_id``, or those below ``parts`` of
+    ``folder`` alone; empty when none was written."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(folder)
+    return spark.read.schema(full).option("basePath", folder).parquet(*(parts or [folder]))
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str], values: Sequence[str],

@@ -17,6 +17,7 @@ from viewpulse.operators import audience as A
 from viewpulse.operators import logs as L
 from viewpulse.operators import text as T
 from viewpulse.operators.pairs import item_pairs_within_groups
+from viewpulse.sources.files import path_exists
 from viewpulse.sources.workspace import new_run_dir
 from viewpulse.streaming.io import (
     batch_folder_writer,
@@ -109,20 +110,52 @@ def streaming_word_count(spark: SparkSession, tables: str, source: str | None =
     return current_values(spark, output, schema, ["word"], ["total"])
 
 
+_PASSED_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType()),
+                             StructField("received_at", TimestampNTZType()), StructField("value", StringType()),
+                             StructField("file_hour", StringType())])
+# Files without an hour in their name are spread over this many folders.
+NAMELESS_GROUPS = 64
+
+
+def first_arrivals_writer(folder: str):
+    """foreachBatch function adding the lines of a batch that are not in
+    ``folder/file_hour=<hour>/batch_id=<n>`` yet.
+
+    A copy has the file name of the first arrival, so only the folders of the
+    batch's own file hours are read.  A replayed batch ignores what it wrote
+    before and replaces it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        date, hour = L.file_hour_parts("file_name")
+        group = F.pmod(F.xxhash64("file_name"), F.lit(NAMELESS_GROUPS)).cast("string")
+        lines = (batch.select("file_name", "line_no", "received_at", "value")
+                 .withColumn("file_hour", F.coalesce(F.concat(date, F.lit("-"), hour), F.concat(F.lit("other-"), group))))
+        hours = [r[0] for r in lines.select("file_hour").distinct().collect()]  # one short string per hour
+        stored = [path for path in (f"{folder}/file_hour={h}" for h in hours) if path_exists(spark, path)]
+        fresh = lines.dropDuplicates(["file_name", "line_no"])
+        if stored:
+            seen = (read_batches(spark, folder, _PASSED_SCHEMA, stored)
+                    .where(F.col("batch_id") < batch_id).select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line")))
+            fresh = fresh.join(seen, F.col("file_name").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line")),
+                               "left_anti")
+        (fresh.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "file_hour").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_hour", "batch_id").parquet(folder))
+    return write
+
+
 def streaming_dedup_logs(spark: SparkSession, tables: str, source: str | None = None,
                          output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass guide log lines through once, dropping copies of (file_name, line_no).
 
-    Copies can arrive at any time, so the seen keys are kept in the state
-    store (RocksDB, on local disk) for the life of the query; the Parquet
-    file sink commits each batch exactly once.
+    Copies can arrive at any time.  They are recognised by the lines already
+    passed on, which are stored by the hour of their file, so the query keeps no
+    state and a batch costs the same however much has arrived before.
     """
     output = output or new_run_dir(spark, "streaming_dedup")
     lines = stream_table(spark, source or _table(tables, "guide_log_lines"), max_files_per_trigger)
-    unique = lines.select("file_name", "line_no", "received_at", "value").dropDuplicates(["file_name", "line_no"])
-    writer = unique.writeStream.outputMode("append").format("parquet").option("path", f"{output}/lines")
-    run_available(writer, f"{output}/checkpoint", spark)
-    return spark.read.parquet(f"{output}/lines")
+    run_available(lines.writeStream.foreachBatch(first_arrivals_writer(f"{output}/lines")), f"{output}/checkpoint")
+    return read_batches(spark, f"{output}/lines", _PASSED_SCHEMA).drop("file_hour", "batch_id")
 
 
 def _quarantine_batches(folder: str):
