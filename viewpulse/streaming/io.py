@@ -92,7 +92,8 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str], values: Sequence[str
     return batches.groupBy(*keys).agg(latest).select(*keys, *picked)
 
 
-def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` in ``folder``, ascending."""
     if not path_exists(spark, folder):
         return []
     jvm = spark.sparkContext._jvm
@@ -135,7 +136,7 @@ def current_values(spark: SparkSession, output: str, schema: StructType, keys: S
     rows = read_batches(spark, updates, schema).where(F.col("batch_id") > upto)
     if finished:
         rows = spark.read.schema(full).parquet(finished[upto]).unionByName(rows)
-    batch_ids = _numbered_folders(spark, updates, "batch_id=")
+    batch_ids = numbered_folders(spark, updates, "batch_id=")
     if batch_ids and batch_ids[-1] - upto >= compact_every:
         newest = batch_ids[-1]
         snapshot = latest_per_key(rows.where(F.col("batch_id") <= newest), keys, values, keep_batch=True)

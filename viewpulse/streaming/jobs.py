@@ -26,6 +26,7 @@ from viewpulse.streaming.io import (
     run_available,
     stream_table,
 )
+from viewpulse.streaming.levels import batches_stored, read_before, slot, store_batch
 
 LATE_LIMIT_HOURS = 2
 
@@ -187,34 +188,28 @@ def streaming_log_quarantine(spark: SparkSession, tables: str, source: str | Non
 
 
 _LISTING_SCHEMA = StructType([StructField("client", StringType()), StructField("ca_id", StringType()),
-                              StructField("m", LongType()), StructField("bucket", IntegerType())])
-# Stored listings are split into this many client-hash buckets, so a batch
-# reads only the buckets of the clients it touches.
-LISTING_BUCKETS = 64
+                              StructField("m", LongType())])
 _PAIR_SCHEMA = StructType([StructField("ca_id_1", StringType()), StructField("ca_id_2", StringType()),
                            StructField("total", LongType())])
 
 
-def _pair_delta_batches(folder: str):
+def pair_changes_writer(folder: str):
     """foreachBatch function that turns a batch of audience lines into the
     change of every affected pair total.
 
     With m_old the listings stored by earlier batches and d this batch's,
     a pair's total changes by (m_old_a + d_a)(m_old_b + d_b) - m_old_a m_old_b;
     only clients listed in the batch are paired, and pairs where neither
-    side changed are dropped.  Earlier batches are read by ``batch_id < n``,
-    which keeps a replayed batch exact, and only in the client-hash buckets
-    this batch touches.
+    side changed are dropped.  Earlier listings are stored by client, so a batch
+    reads little beyond those of its own clients however many have arrived.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = (A.listings(A.parse_audiences(batch.select("file_name", "line_no", "value")))
-                 .withColumn("bucket", F.pmod(F.xxhash64("client"), F.lit(LISTING_BUCKETS)).cast("int"))
-                 .persist())
+        delta = A.listings(A.parse_audiences(batch.select("file_name", "line_no", "value"))).select(
+            *[F.col(f.name).cast(f.dataType) for f in _LISTING_SCHEMA]).persist()
         try:
-            touched = [r[0] for r in delta.select("bucket").distinct().collect()]  # at most LISTING_BUCKETS
-            stored = (read_batches(spark, f"{folder}/listings", _LISTING_SCHEMA)
-                      .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)))
+            slots = [r[0] for r in delta.select(slot("client")).distinct().collect()]  # at most MOST_BUCKETS numbers
+            stored = read_before(spark, f"{folder}/listings", _LISTING_SCHEMA, batch_id, slots)
             old = (stored.join(delta.select("client").distinct(), "client", "left_semi")
                    .groupBy("client", "ca_id").agg(F.sum("m").alias("m_old")))
             rows = (old.join(delta.withColumnRenamed("m", "d"), ["client", "ca_id"], "full")
@@ -228,8 +223,8 @@ def _pair_delta_batches(folder: str):
             change = (w1["o"] + w1["d"]) * (w2["o"] + w2["d"]) - w1["o"] * w2["o"]
             deltas = (pairs.where((w1["d"] > 0) | (w2["d"] > 0))
                       .groupBy("ca_id_1", "ca_id_2").agg(F.sum(change).cast("bigint").alias("total")))
-            deltas.write.mode("overwrite").parquet(f"{folder}/pair_changes/batch_id={batch_id}")
-            delta.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/listings/batch_id={batch_id}")
+            store_batch(deltas, f"{folder}/pair_changes", batch_id, "total")
+            store_batch(delta, f"{folder}/listings", batch_id, "m", bucket_by="client")
         finally:
             delta.unpersist()
     return write
@@ -241,13 +236,14 @@ def streaming_common_pairs(spark: SparkSession, tables: str, source: str | None
     pairs formed by lines of different batches count."""
     output = output or new_run_dir(spark, "streaming_common_pairs")
     lines = stream_table(spark, source or _table(tables, "audience_lines"), max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(_pair_delta_batches(output))
+    writer = lines.writeStream.foreachBatch(pair_changes_writer(output))
     run_available(writer, f"{output}/checkpoint")
     return current_pair_totals(spark, output)
 
 
 def current_pair_totals(spark: SparkSession, output: str) -> DataFrame:
-    changes = read_batches(spark, f"{output}/pair_changes", _PAIR_SCHEMA)
+    folder = f"{output}/pair_changes"
+    changes = read_before(spark, folder, _PAIR_SCHEMA, batches_stored(spark, folder))
     totals = changes.groupBy("ca_id_1", "ca_id_2").agg(F.sum("total").cast("bigint").alias("total"))
     return totals.where(F.col("total") > 0)
 
