@@ -26,7 +26,7 @@ def duckdb_rows(tables: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return ("",)
     if isinstance(v, float):
         if math.isnan(v):

@@ -53,7 +53,8 @@ CASES = [
     (LJ.page_path_counts, LJ.PAGE_PATH_COUNTS_SQL), (LJ.search_terms, LJ.SEARCH_TERMS_SQL),
     (SE.search_term_channels, SE.SEARCH_TERM_CHANNELS_SQL), (VJ.channel_transitions, VJ.CHANNEL_TRANSITIONS_SQL),
     (VJ.device_retention, VJ.DEVICE_RETENTION_SQL), (VJ.audience_channel_profile, VJ.AUDIENCE_CHANNEL_PROFILE_SQL),
-    (TJ.synopsis_keywords, TJ.SYNOPSIS_KEYWORDS_SQL),
+    (TJ.synopsis_keywords, TJ.SYNOPSIS_KEYWORDS_SQL), (VJ.channel_peak_audience, VJ.CHANNEL_PEAK_AUDIENCE_SQL),
+    (LJ.log_delivery_gaps, LJ.LOG_DELIVERY_GAPS_SQL),
 ]
 
 

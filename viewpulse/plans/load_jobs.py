@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.operators import logs as L
+from viewpulse.operators.erasure import erase_audience_lines, erase_log_lines
 from viewpulse.plans.log_jobs import EXPORT_LOG_FIELDS_SQL, EXPORT_LOGS, GUIDE_LOG_FIELDS_SQL, GUIDE_LOGS, guide_lines
 from viewpulse.sources.files import copy_dataset, path_exists, read_table, write_lines
 from viewpulse.sources.workspace import materialize, new_run_dir
@@ -216,3 +217,21 @@ EXPORT_PARTNER_QUALITY_SQL = EXPORT_LOG_FIELDS_SQL + (
     "count(*) FILTER (WHERE n_fields < 6) AS missing_channel, "
     "count(*) FILTER (WHERE n_fields >= 6 AND channel IS NULL) AS bad_channel, "
     "count(*) FILTER (WHERE channel IS NULL) / count(*) AS bad_share FROM logs GROUP BY 1, 2")
+
+
+def erase_devices(spark: SparkSession, tables: str, requests: DataFrame, output: str | None = None) -> DataFrame:
+    """Erase the devices named in ``requests`` (column ``id``) from view logs,
+    partner exports and audience lists.
+
+    Writes the three cleaned tables below ``output`` with all their columns, and
+    returns their lines with the table's name as ``source``.  The same requests
+    change nothing when they are run again over the result.
+    """
+    output = output or new_run_dir(spark, "erase_devices")
+    cleaned = None
+    for name, erase in ((GUIDE_LOGS, erase_log_lines), (EXPORT_LOGS, erase_log_lines), ("audience_lines", erase_audience_lines)):
+        path = f"{output}/{name}.parquet"
+        erase(read_table(spark, tables, name), requests).write.parquet(path)
+        rows = spark.read.parquet(path).select(F.lit(name).alias("source"), "file_name", "line_no", "value")
+        cleaned = rows if cleaned is None else cleaned.unionByName(rows)
+    return cleaned

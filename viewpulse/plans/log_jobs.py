@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import day_hour, register_functions
 from viewpulse.operators import logs as L
+from viewpulse.operators.delivery import delivery_gaps
 from viewpulse.operators.pairs import pair_totals, weighted_items
 from viewpulse.operators.ranking import top_k, top_k_per_group
 from viewpulse.sources.files import read_table
@@ -543,3 +544,24 @@ def search_terms(spark: SparkSession, tables: str) -> DataFrame:
 SEARCH_TERMS_SQL = (GUIDE_LOG_FIELDS_SQL + "SELECT regexp_extract(page, '[?&]q=([^&]*)', 1) AS term, count(*) AS lines, "
                     "count(DISTINCT CASE WHEN device <> '' THEN device END) AS devices FROM logs "
                     "WHERE starts_with(page, '/search') GROUP BY 1")
+
+
+def log_delivery_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Log files and lines that never arrived, per collector and hour, so that
+    nobody reports on incomplete logs."""
+    return delivery_gaps(guide_lines(spark, tables))
+
+
+LOG_DELIVERY_GAPS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT regexp_extract(file_name, '^pv/([0-9-]{10})/([0-9]{2})/([^/]+)[.]log$', ['day', 'hour', 'collector']) AS f, line_no
+  FROM guide_log_lines WHERE regexp_full_match(file_name, 'pv/[0-9]{4}-[0-9]{2}-[0-9]{2}/([01][0-9]|2[0-3])/[^/]+[.]log')),
+files AS (
+  SELECT f.collector AS collector, TRY_CAST(f.day || ' ' || f.hour || ':00:00' AS TIMESTAMP) AS hour,
+         greatest(max(line_no), 0) - count(CASE WHEN line_no > 0 THEN 1 END) AS missing_lines
+  FROM lines GROUP BY 1, 2),
+span AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM files),
+owed AS (SELECT collector, span.hour FROM (SELECT DISTINCT collector FROM files WHERE hour IS NOT NULL), span)
+SELECT collector, hour, missing_lines IS NULL AS file_missing, CAST(missing_lines AS BIGINT) AS missing_lines
+FROM owed LEFT JOIN files USING (collector, hour) WHERE missing_lines IS NULL OR missing_lines > 0
+"""

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators import audience as A
 from viewpulse.operators import logs as L
-from viewpulse.operators.following import next_in_session
+from viewpulse.operators.concurrency import daily_peaks
+from viewpulse.operators.following import MINUTE, next_in_session
 from viewpulse.plans.audience_jobs import AUDIENCE_FIELDS_SQL, audiences
 from viewpulse.plans.log_jobs import GUIDE_LOG_FIELDS_SQL, guide_logs
 from viewpulse.plans.search_jobs import SESSION_LINES_SQL
 
+#: A device stays on a channel until its next line, but no longer than this.
+LONGEST_STAY_MINUTES = 30
 #: Days whose views fit one 64-bit bitmap.
 BITMAP_DAYS = 64
 
@@ -32,6 +35,26 @@ SELECT from_channel, to_channel, count(*) AS total FROM moves WHERE from_channel
 """
 
 
+def channel_peak_audience(spark: SparkSession, tables: str) -> DataFrame:
+    """Per channel and day: the most devices on it at the same moment, and the
+    first such moment, to size capacity and compare audiences."""
+    views = L.viewing_devices(guide_logs(spark, tables)).select(
+        "device", L.epoch_micros(L.event_time()).alias("time"), "file_name", "line_no", "channel").where("time IS NOT NULL")
+    followed = next_in_session(views, "device", "time", ["file_name", "line_no"], "time", "until", gap_minutes=LONGEST_STAY_MINUTES)
+    return daily_peaks(followed.withColumn("until", F.coalesce("until", F.col("time") + LONGEST_STAY_MINUTES * MINUTE)), "channel", "time", "until")
+
+
+CHANNEL_PEAK_AUDIENCE_SQL = SESSION_LINES_SQL + r""", stays AS (
+  SELECT channel, ts AS here, least(ts + INTERVAL 30 MINUTE, coalesce(lead(ts) OVER (PARTITION BY device ORDER BY ts, file_name, line_no), ts + INTERVAL 30 MINUTE)) AS gone
+  FROM sessions),
+days AS (SELECT channel, CAST(here AS DATE) AS day, here, gone FROM stays WHERE gone > here
+         UNION ALL SELECT channel, CAST(gone AS DATE), CAST(CAST(gone AS DATE) AS TIMESTAMP), gone FROM stays WHERE CAST(gone AS DATE) > CAST(here AS DATE) AND gone > CAST(gone AS DATE)),
+moments AS (SELECT a.channel, a.day, a.here, count(*) AS present FROM (SELECT DISTINCT channel, day, here FROM days) a
+            JOIN days b ON a.channel = b.channel AND a.day = b.day AND b.here <= a.here AND b.gone > a.here GROUP BY 1, 2, 3)
+SELECT channel, day, max(present) AS peak, arg_max(here, (present, -epoch_us(here))) AS peak_at FROM moments GROUP BY 1, 2
+"""
+
+
 def device_retention(spark: SparkSession, tables: str) -> DataFrame:
     """Per day on which devices first viewed and number of days later: how many
     of these devices viewed on that later day, and their share."""
