@@ -32,7 +32,7 @@ def _with_hits(lines: DataFrame, parts: Column, requests: DataFrame) -> DataFram
     least, most = wanted.agg(F.min(F.length("_id")), F.max(F.length("_id"))).first()
     if least is None:
         return lines.withColumn("_hits", F.lit(None).cast("array<int>"))
-    named = (keyed.select(*_KEY, F.posexplode(parts).alias("_at", "_part")).select(*_KEY, "_at", folded_id(F.col("_part")).alias("_id"))
+    named = (keyed.select(*_KEY, F.posexplode(parts).alias("_at", "_part")).where(F.length("_part") >= least).select(*_KEY, "_at", folded_id(F.col("_part")).alias("_id"))
              .where(F.length("_id").between(least, most)))
     hits = named.join(wanted, "_id", "left_semi").groupBy(*_KEY).agg(F.collect_set("_at").alias("_hits"))
     return keyed.join(hits, _KEY, "left").drop(*_KEY)
