@@ -3,6 +3,7 @@ import random
 import xxhash
 
 from viewpulse.llm import simhash as S
+from viewpulse.llm.tiles import tile_groups
 
 
 def _fingerprint(text, k=3):
@@ -75,3 +76,10 @@ def test_no_rows_and_null_keys(spark):
     odd = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d")], "doc_id long, text string")
     assert [r.component for r in S.near_duplicates(odd, "doc_id", "text").collect()] == [4, 4, 4]
     assert S.drop_near_duplicates(odd, "doc_id", "text").count() == 3
+
+
+def test_rows_multiplied_from_a_small_table_are_not_sent_to_every_task(spark):
+    # A fingerprint has up to 32 anchors, of which Spark's size estimate knows nothing.
+    few = spark.range(100).withColumnRenamed("id", "fingerprint")
+    tiles = tile_groups(S.at_anchors(few), ["half", "anchor"], "fingerprint", 1024)
+    assert "Broadcast" not in tiles._jdf.queryExecution().executedPlan().toString()

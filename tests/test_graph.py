@@ -92,3 +92,10 @@ def test_rank_flows_only_between_different_ids(spark):
     ranks = {r.node: r.rank for r in G.pagerank(members, "ca_id", "client", "m").collect()}
     assert ranks == {"a": 0.5, "b": 0.5}
     assert G.pagerank(members.limit(0), "ca_id", "client", "m").collect() == []
+
+
+def test_rounds_send_no_table_to_every_task(spark):
+    # Such tables would add up in the driver's memory, round after round.
+    links = spark.createDataFrame([(2, 1), (3, 2)], "_high long, _low long")
+    for step in (G._pass_up, G._hang_lower):
+        assert "Broadcast" not in step(links)._jdf.queryExecution().executedPlan().toString()

@@ -124,12 +124,12 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: int = 3
     prints = written(fingerprints(docs, key, text, shingle_words), "simhash")
     distinct = written(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), "simhash")
     groups = connected_components(near_links(distinct.select("fingerprint"), max_distance), "fingerprint", "linked")
-    labelled = (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    labelled = (distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
                 .withColumn("component", F.coalesce("component", "fingerprint")))
     labelled = written(labelled, "simhash")
     smallest = written(labelled.groupBy("component").agg(F.min("first").alias("_smallest")), "simhash")
-    named = written(labelled.join(smallest, "component").select("fingerprint", "_smallest"), "simhash")
-    return prints.join(named, "fingerprint").select(
+    named = written(labelled.join(smallest.hint("merge"), "component").select("fingerprint", "_smallest"), "simhash")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col("key").alias(key), "fingerprint", F.col("_smallest").alias("component"))
 
 

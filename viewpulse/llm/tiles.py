@@ -27,10 +27,14 @@ def tile_groups(rows: DataFrame, keys: list[str], member: str, block_rows: int)
     blocks that meet).  A group of up to ``block_rows`` is a single tile.  Two
     rows of different blocks meet in one tile only; rows of the same block
     count as met where ``tile_a = tile_b``.
+
+    ``rows`` may come from a table that is much smaller, from which Spark guesses
+    their size.  The join is therefore told to shuffle: sent to every task, the
+    rows would all pass through the driver's memory.
     """
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     blocks = F.ceil(F.col("_size") / F.lit(block_rows)).cast("int")
-    dealt = (rows.join(sizes, keys)
+    dealt = (rows.join(sizes.hint("merge"), keys)
              .withColumn("_blocks", blocks)
              .withColumn("block", F.pmod(F.xxhash64(member), "_blocks").cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
