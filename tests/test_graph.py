@@ -99,3 +99,23 @@ def test_rounds_send_no_table_to_every_task(spark):
     links = spark.createDataFrame([(2, 1), (3, 2)], "_high long, _low long")
     for step in (G._pass_up, G._hang_lower):
         assert "Broadcast" not in step(links)._jdf.queryExecution().executedPlan().toString()
+
+
+def _plans_of_rounds(spark, monkeypatch, job, column):
+    """Plans of the tables with ``column`` that ``job`` writes, over invented lists."""
+    plans, write = [], G.written
+
+    def watched(df, name):
+        if column in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(G, "written", watched)
+    members = A.listings(A.parse_audiences(lines_df(spark, ["a|u1\tu2", "b|u1", "c|u2"])))
+    job(members, "ca_id", "client", "m").collect()
+    return plans
+
+
+def test_label_rounds_send_no_table_to_every_task(spark, monkeypatch):
+    plans = _plans_of_rounds(spark, monkeypatch, G.communities, "_changed")
+    assert plans and not [p for p in plans if "Broadcast" in p]

@@ -140,11 +140,11 @@ def communities(members: DataFrame, node: str, via: str, weight: str) -> DataFra
 
 
 def _adopt_labels(members: DataFrame, labels: DataFrame, giver: str, taker: str, own: DataFrame | None) -> DataFrame:
-    votes = members.join(labels, giver).groupBy(taker, "label").agg(F.sum("_share").alias("_votes"))
+    votes = members.join(labels.hint("merge"), giver).groupBy(taker, "label").agg(F.sum("_share").alias("_votes"))
     if own is None:
         votes = votes.withColumn("_own", F.lit(None).cast("string"))
     else:
-        votes = votes.join(own.withColumnRenamed("label", "_own"), taker)
+        votes = votes.join(own.withColumnRenamed("label", "_own").hint("merge"), taker)
     other = ~F.col("label").eqNullSafe(F.col("_own"))
     best = votes.groupBy(taker).agg(F.min(F.struct(F.negative("_votes"), other.alias("other"), "label")).alias("_best"))
     return written(best.select(taker, F.col("_best.label").alias("label"), F.col("_best.other").alias("_changed")), "communities")
