@@ -119,3 +119,8 @@ def _plans_of_rounds(spark, monkeypatch, job, column):
 def test_label_rounds_send_no_table_to_every_task(spark, monkeypatch):
     plans = _plans_of_rounds(spark, monkeypatch, G.communities, "_changed")
     assert plans and not [p for p in plans if "Broadcast" in p]
+
+
+def test_rank_rounds_send_no_table_to_every_task(spark, monkeypatch):
+    plans = _plans_of_rounds(spark, monkeypatch, lambda *a: G.pagerank(*a, tolerance=0.1), "_change")
+    assert plans and not [p for p in plans if "Broadcast" in p]
