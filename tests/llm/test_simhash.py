@@ -83,3 +83,10 @@ def test_rows_multiplied_from_a_small_table_are_not_sent_to_every_task(spark):
     few = spark.range(100).withColumnRenamed("id", "fingerprint")
     tiles = tile_groups(S.at_anchors(few), ["half", "anchor"], "fingerprint", 1024)
     assert "Broadcast" not in tiles._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dropped_keys_are_not_sent_to_every_task(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "id long, text string")
+    kept = S.drop_near_duplicates(docs, "id", "text")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in kept.collect()) == [1, 3]

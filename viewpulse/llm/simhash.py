@@ -139,4 +139,4 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: in
     smallest key.  Rows that repeat the kept key stay, and so do null keys."""
     found = near_duplicates(docs, key, text, shingle_words, max_distance)
     dropped = found.where(F.col(key) != F.col("component")).select(key)
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
