@@ -53,3 +53,24 @@ def test_vectors_link_within_every_length(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     got = {r.vec_id: (r.n_links, r.component) for r in V.near_duplicates(table, "vec_id", "embedding", "label").collect()}
     assert got == expected and got[0][0] and got[100][0] and got[200][0] and got[300] == (0, 300)
+
+
+def test_vectors_are_hardly_copied(spark, monkeypatch):
+    """Random vectors of many numbers are near most borders between cells."""
+    sent = []
+    dealt = V.tile_groups
+    monkeypatch.setattr(V, "tile_groups", lambda *a: sent.append(dealt(*a)) or sent[0])
+    vectors = np.random.default_rng(6).normal(size=(6000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert V.near_duplicates(table, "vec_id", "embedding", "label").where("n_links = 0").count() == 6000
+    assert sent[0].count() < 2 * 6000
+
+
+def test_guests_meet_residents_once(spark):
+    rows = [(i, i % 3 == 0, g) for g, n in ((0, 50), (1, 4), (2, 1)) for i in range(n)] + [(i, True, 3) for i in range(5)]
+    tiles = {}
+    for r in V.tile_groups(spark.createDataFrame(rows, "id long, guest boolean, g int"), ["g"], "id", 7, "guest").collect():
+        tiles.setdefault((r.g, r.tile_a, r.tile_b), []).append(r)
+    met = [(g, *sorted((x.id, y.id))) for (g, a, b), t in tiles.items() for i, x in enumerate(t) for y in t[:i]
+           if a == b or x.block != y.block]
+    assert sorted(met) == sorted((g, i, j) for i, v, g in rows for j, w, h in rows if g == h and i < j and not (v and w))

@@ -15,11 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tile_groups(rows: DataFrame, keys: list[str], member: str, block_rows: int) -> DataFrame:
+def tile_groups(rows: DataFrame, keys: list[str], member: str, block_rows: int | Column, guest: str | None = None) -> DataFrame:
     """Rows of groups with two or more members, once per tile they belong to,
     dealt and sorted by tile.
 
@@ -28,19 +28,26 @@ def tile_groups(rows: DataFrame, keys: list[str], member: str, block_rows: int)
     rows of different blocks meet in one tile only; rows of the same block
     count as met where ``tile_a = tile_b``.
 
+    Rows marked by the boolean column ``guest`` meet those of their group that
+    are not, but never each other: they have blocks of their own, numbered last.
+
     ``rows`` may come from a table that is much smaller, from which Spark guesses
     their size.  The join is therefore told to shuffle: sent to every task, the
     rows would all pass through the driver's memory.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    blocks = F.ceil(F.col("_size") / F.lit(block_rows)).cast("int")
+    visiting = F.col(guest) if guest else F.lit(False)
+    sizes = (rows.groupBy(*keys).agg(F.count_if(~visiting).alias("_own"), F.count_if(visiting).alias("_guests"))
+             .where("_own > 0 AND _own + _guests > 1"))
+    own, guests = (F.ceil(F.col(n) / F.lit(block_rows)).cast("int") for n in ("_own", "_guests"))
     dealt = (rows.join(sizes.hint("merge"), keys)
-             .withColumn("_blocks", blocks)
-             .withColumn("block", F.pmod(F.xxhash64(member), "_blocks").cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .withColumn("_own", own).withColumn("_guests", guests)
+             .withColumn("block", F.when(visiting, F.col("_own") + F.pmod(F.xxhash64(member), "_guests"))
+                         .otherwise(F.pmod(F.xxhash64(member), "_own")).cast("int"))
+             .withColumn("_met", F.when(visiting, F.col("_own")).otherwise(F.col("_own") + F.col("_guests")))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_met") - 1)))
              .withColumn("tile_a", F.least("block", "_other"))
              .withColumn("tile_b", F.greatest("block", "_other"))
-             .drop("_size", "_blocks", "_other"))
+             .drop("_own", "_guests", "_met", "_other"))
     order = [*keys, "tile_a", "tile_b"]
     return dealt.repartition(*order).sortWithinPartitions(*order)
 

@@ -4,6 +4,10 @@ Every vector belongs to the cell of the centre it points to most.  Two vectors
 within the threshold's angle may fall on both sides of a border, so a vector
 is also shown, as a guest, in each earlier cell whose border is that near.  No
 linked pair is missed, and each meets in one cell only.
+
+In many dimensions most borders are that near, so every further cell or block
+means further copies of the vectors.  Both are therefore as large as a task's
+memory allows, and a task compares a block in slices.
 """
 
 from __future__ import annotations
@@ -20,10 +24,14 @@ from viewpulse.llm.tiles import spanning_links, tile_groups, whole_runs
 from viewpulse.operators.graph import connected_components
 from viewpulse.sources.workspace import written
 
-#: Vectors per cell aimed at, and the bounds of the centres: number and sample.
-CELL_ROWS, MOST_CELLS, SAMPLE_ROWS = 4096, 1024, 20_000
+#: Vectors of a group per cell aimed at, and the bounds of the centres: number and sample.
+CELL_ROWS, MOST_CELLS, SAMPLE_ROWS = 32_768, 1024, 20_000
 #: Distinct vectors of one cell that a block holds.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 32_768
+#: Vectors of more numbers have smaller cells and blocks, so that a task's memory stays the same.
+USUAL_LENGTH = 64
+#: Cosines that a task holds at once.
+LARGEST_PRODUCT = 2**22
 
 
 def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10, seed: int = 7) -> np.ndarray:
@@ -79,23 +87,36 @@ def _show_in_cells(rows: DataFrame, centres: dict[int, np.ndarray], threshold: f
     return rows.mapInArrow(compute, f"{schema}, cell int, guest boolean")
 
 
+def _near_pairs(left: np.ndarray, right: np.ndarray | None, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``left`` and ``right`` that are near each other, slice by slice;
+    without ``right``, every two rows of ``left``."""
+    others = left if right is None else right
+    step = max(LARGEST_PRODUCT // max(len(others), 1), 1)
+    for start in range(0, len(left), step):
+        first = start if right is None else 0
+        near = left[start:start + step] @ others[first:].T >= threshold
+        x, y = np.nonzero(np.triu(near, 1) if right is None else near)
+        if len(x):
+            yield x + start, y + first
+
+
 def _compare(threshold: float):
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_runs(batches, ["group", "length", "cell", "tile_a", "tile_b"]):
             for a, b in zip(starts, starts[1:]):
                 tile = table.slice(a, b - a).combine_chunks()
-                if tile.num_rows < 2:
-                    continue
-                block, guest, node, copies = (tile.column(c).to_numpy() for c in ("block", "guest", "node", "copies"))
+                block, node, copies = (tile.column(c).to_numpy() for c in ("block", "node", "copies"))
                 unit = _unit(tile.column("vector").combine_chunks())
-                near = np.triu(unit @ unit.T >= threshold, 1) & ~(guest[:, None] & guest[None])
-                if tile.column("tile_a")[0].as_py() != tile.column("tile_b")[0].as_py():
-                    near &= block[:, None] != block[None]
-                x, y = np.nonzero(near)
-                if len(x):
-                    links = np.bincount(x, copies[y], len(node)) + np.bincount(y, copies[x], len(node))
-                    root = spanning_links(len(node), x, y)
-                    on = np.flatnonzero(links)
+                tile_a, tile_b = (tile.column(c)[0].as_py() for c in ("tile_a", "tile_b"))
+                left, right = np.flatnonzero(block == tile_a), np.flatnonzero(block == tile_b)
+                every = np.arange(len(node))
+                links, root = np.zeros(len(node)), every
+                for x, y in _near_pairs(unit[left], None if tile_a == tile_b else unit[right], threshold):
+                    x, y = left[x], right[y]
+                    links += np.bincount(x, copies[y], len(node)) + np.bincount(y, copies[x], len(node))
+                    root = spanning_links(len(node), np.append(x, every), np.append(y, root))
+                on = np.flatnonzero(links)
+                if len(on):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(node[on]), pa.array(links[on].astype(np.int64)), pa.array(node[root[on]])],
                         names=["node", "links", "linked"])
@@ -123,17 +144,20 @@ def near_duplicates(rows: DataFrame, key: str, vector: str, group: str, threshol
                 .agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
                 .withColumn("node", F.xxhash64("group", "vector")).withColumn("length", F.size("vector")))
     distinct = written(distinct, "vectors")
-    counts = {r["length"]: r["count"] for r in distinct.groupBy("length").count().collect()}
+    largest = distinct.groupBy("group", "length").count().groupBy("length").agg(F.max("count").alias("count"))
+    counts = {r["length"]: r["count"] for r in largest.collect()}
     if counts:
         centres = {}
         for length, count in counts.items():
-            if count > CELL_ROWS:
+            cell_rows = max(CELL_ROWS * USUAL_LENGTH // max(length, USUAL_LENGTH), 1)
+            if count > cell_rows:
                 sample = distinct.where(F.col("length") == length).select("vector").orderBy("node").limit(SAMPLE_ROWS)
                 sample = sample.toArrow().column("vector").combine_chunks()
-                cells = min(math.ceil(count / CELL_ROWS), MOST_CELLS, len(sample))
+                cells = min(math.ceil(count / cell_rows), MOST_CELLS, len(sample))
                 centres[length] = spherical_kmeans(_unit(sample), cells)
         shown = _show_in_cells(distinct.select("group", "length", "node", "copies", "vector"), centres, threshold)
-        tiles = tile_groups(shown, ["group", "length", "cell"], "node", BLOCK_ROWS)
+        block_rows = F.ceil(F.lit(BLOCK_ROWS * USUAL_LENGTH) / F.greatest("length", F.lit(USUAL_LENGTH)))
+        tiles = tile_groups(shown, ["group", "length", "cell"], "node", block_rows, "guest")
         links = written(tiles.mapInArrow(_compare(threshold), "node long, links long, linked long"), "vectors")
     else:
         links = distinct.select("node", F.col("copies").alias("links"), F.col("node").alias("linked"))
