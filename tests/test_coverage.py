@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
-from viewpulse.operators import lookups
+from viewpulse.operators import coverage, lookups
 from viewpulse.operators.audience import channel_profile
 from viewpulse.operators.coverage import count_holders, folded_words
 from viewpulse.plans.search_jobs import decoded_term, search_text_coverage
@@ -23,6 +23,16 @@ def test_holders_equal_a_plain_count(spark):
     assert {r.id: r.n for r in got} == {i: sum(set(s) <= h for h in held) if s else 0 for i, s in enumerate(sets)}
 
 
+def test_long_sets_are_kept_once(spark, monkeypatch):
+    kept, write = [], coverage.written
+    monkeypatch.setattr(coverage, "written", lambda *a: kept.append(write(*a)) or kept[-1])
+    words = [f"word{i}" for i in range(500)]
+    got = count_holders(spark.createDataFrame([(0, words)], "id int, words array<string>"), "words",
+                        spark.createDataFrame([(" ".join(words),)] * 3 + [("word1",)], "line string"), "line", "n")
+    assert [r.n for r in got.collect()] == [3]
+    assert sum(len(str(r)) for rows in kept for r in rows.collect()) < 10 * len(" ".join(words))
+
+
 def test_words_and_terms(spark):
     texts = {"A fox, red. RED": ["a", "fox", "red"], "Été ÉTÉ été": ["Été", "ÉtÉ", "été"], "it's 7٣ x_y": ["it", "s", "7٣", "x", "y"], "--": []}
     table = spark.createDataFrame([(t,) for t in texts], "t string")
