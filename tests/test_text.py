@@ -35,3 +35,12 @@ def test_document_frequency(spark):
 def test_dropped_tokens(spark):
     rows = {r.token: r.total for r in T.dropped_tokens(lines_df(spark, LINES)).collect()}
     assert rows == {"cat,": 1, "a\tb": 1, "café": 1, "don't": 1}
+
+
+def test_keywords_are_ranked_without_sorting_stored_files(spark):
+    texts = spark.createDataFrame([(1, "b a b c"), (2, "a"), (3, ""), (4, "c c c")], "id int, value string")
+    best = T.keywords(texts, ["id"], 2)
+    assert [(r.id, r["rank"], r.word, round(r.score, 6)) for r in best.orderBy("id", "rank").collect()] == [
+        (1, 1, "b", 2.772589), (1, 2, "a", 0.693147), (2, 1, "a", 0.693147), (4, 1, "c", 2.079442)]
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") < plan.index("Exchange")

@@ -110,6 +110,17 @@ def dropped_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def _counted_words(texts: DataFrame, key: list[str], value: str) -> DataFrame:
+    """``key, word, _n``: each text's distinct words with their occurrences,
+    counted within the text's row, so that a task holds one text at a time."""
+    sorted_words = texts.select(*key, F.sort_array(word_array(value)).alias("_w"))
+    firsts = F.transform("_w", lambda w, i: F.when((i == 0) | (w != F.get("_w", i - 1)), F.struct(w.alias("word"), i.alias("_at"))))
+    runs = sorted_words.select(*key, F.size("_w").alias("_size"), F.filter(firsts, lambda r: r.isNotNull()).alias("_runs"))
+    counted = F.transform("_runs", lambda r, i: F.struct(
+        r["word"].alias("word"), (F.coalesce(F.get("_runs", i + 1)["_at"], F.col("_size")) - r["_at"]).cast("long").alias("_n")))
+    return runs.select(*key, F.explode(counted).alias("_c")).select(*key, "_c.*")
+
+
 def keywords(texts: DataFrame, key: list[str], k: int, value: str = "value") -> DataFrame:
     """``key, rank, word, score``: the ``k`` words that set each text apart.
 
@@ -117,12 +128,12 @@ def keywords(texts: DataFrame, key: list[str], k: int, value: str = "value") ->
     texts there are for each that holds it.  Equal scores rank by word.  Each
     ``key`` names one text.
     """
-    found = written(texts.select(*key, F.explode(word_array(value)).alias("word")).groupBy(*key, "word")
-                    .agg(F.count(F.lit(1)).alias("_n")), "keywords")
+    found = written(_counted_words(texts, key, value), "keywords")
     n_texts = texts.count()
     holding = written(found.groupBy("word").agg(F.count(F.lit(1)).alias("_texts")), "keywords")
     scored = look_up(found, holding, "word", "_texts", found.count()).withColumn("score", F.col("_n") * F.log(F.lit(n_texts) / F.col("_texts")))
-    # Rounded, as the same score may come from different counts.  Each task keeps
-    # k words a text before anything is shuffled by text.
-    best = top_k_per_group(scored, key, k, [F.desc(F.round("score", 9)), F.asc("word")])
+    # Rounded, as the same score may come from different counts.  Shuffled by text
+    # first: few texts have many more than k words, and a task that reads the stored
+    # words would have to sort all of a large file to leave out the others.
+    best = top_k_per_group(scored.repartition(*key), key, k, [F.desc(F.round("score", 9)), F.asc("word")])
     return best.select(*key, F.col("rank").cast("int"), "word", "score")
