@@ -111,6 +111,15 @@ def test_sessions_chain_across_buckets_and_split_on_long_gaps(spark):
     ]
 
 
+def test_sessions_are_read_off_the_time_order_without_grouping_again(spark):
+    views = spark.sql("SELECT 'lab' AS device, timestamp_ntz'2026-03-02 00:00:00' AS ts, 7 AS channel UNION ALL "
+                      "SELECT 'lab', timestamp_ntz'2026-03-02 00:29:00', 3 UNION ALL SELECT 'lab', timestamp_ntz'2026-03-02 00:31:00', 1")
+    found = L.sessions(views, "device", "ts", first_of=("channel",))
+    assert [(r.session, r.lines, r.channel) for r in found.collect()] == [(1, 3, 7)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Aggregate") and plan.count("Aggregate") == 1
+
+
 def test_partner_quality_and_collector_laws(spark, sf001):
     quality = load_jobs.export_partner_quality(spark, sf001)
     assert quality.where("lines != valid + missing_channel + bad_channel").count() == 0

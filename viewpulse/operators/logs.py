@@ -165,17 +165,28 @@ def sessions(views: DataFrame, entity: str, ts: str, gap_minutes: int = 30,
     Two events in one gap-long stretch of time are never further apart than
     the gap, so events are first reduced to one row per (entity, stretch), which
     also spreads a busy entity.  Only these rows, bounded by the time span
-    rather than the data, are ordered and chained to sessions.
+    rather than the data, are ordered.  A session is then read off its first and
+    last stretch in that order, without another grouping.
     """
     gap = gap_minutes * 60 * 1_000_000
-    events = views.select(entity, ts, *first_of, epoch_micros(F.col(ts)).alias("_us")).where(F.col(ts).isNotNull())
+    events = views.select(entity, ts, *first_of).where(F.col(ts).isNotNull())
     firsts = [F.min(F.struct(F.col(ts), F.col(c))).alias(c) for c in first_of]
-    stretches = events.groupBy(entity, F.floor(F.col("_us") / F.lit(gap)).alias("_b")).agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.min(ts).alias("_start"), F.max(ts).alias("_end"),
-        F.count(F.lit(1)).alias("_lines"), *firsts)
+    stretches = events.groupBy(entity, F.floor(epoch_micros(F.col(ts)) / F.lit(gap)).alias("_b")).agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_lines"), *firsts)
     in_time = Window.partitionBy(entity).orderBy("_b")
-    starts = F.coalesce(F.col("_first") - F.lag("_last").over(in_time) > gap, F.lit(True)).cast("int")
-    numbered = stretches.withColumn("_new", starts).withColumn("session", F.sum("_new").over(in_time).cast("int"))
-    return numbered.groupBy(entity, "session").agg(
-        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"), F.sum("_lines").alias("lines"),
-        *[F.min(c).getField(c).alias(c) for c in first_of])
+    start, end = epoch_micros(F.col("_start")), epoch_micros(F.col("_end"))
+    borders = stretches.withColumns({
+        "_opens": F.coalesce(start - F.lag(end).over(in_time) > gap, F.lit(True)),
+        "_closes": F.coalesce(F.lead(start).over(in_time) - end > gap, F.lit(True)),
+        "_upto": F.sum("_lines").over(in_time),
+    }).where(F.col("_opens") | F.col("_closes"))
+
+    def at_close(column: str) -> Column:
+        return F.when(F.col("_closes"), F.col(column)).otherwise(F.lead(column).over(in_time))
+
+    return borders.withColumns({
+        "session": F.sum(F.col("_opens").cast("int")).over(in_time).cast("int"),
+        "session_end": at_close("_end"),
+        "lines": at_close("_upto") - F.col("_upto") + F.col("_lines"),
+    }).where("_opens").select(entity, "session", F.col("_start").alias("session_start"), "session_end", "lines",
+                              *[F.col(c).getField(c).alias(c) for c in first_of])
