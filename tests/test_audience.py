@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import lines_df
 from viewpulse.operators import audience as A
+from viewpulse.operators import pairs
 from viewpulse.operators.pairs import pair_totals
 
 # Invented audience lists: (lines, expected 'id1,id2,n' pair lines).
@@ -68,6 +69,15 @@ def test_blocked_pairs_equal_brute_force(spark, block):
     assert got == _brute_force(lines)
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_TOGETHER", 500, raising=False)
+    listings = spark.range(200).selectExpr("'hot' AS client", "cast(id AS string) AS ca_id", "1L AS m")
+    found = pairs.item_pairs_within_groups(listings, "client", "ca_id", "m", block=10)
+    made = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(made) == 200 * 199 // 2
+    assert max(made) < 2500
+
+
 def test_client_pairs_group_to_pair_totals(spark):
     lines = CASES["duplicates"][0] + CASES["basic"][0]
     aud = A.parse_audiences(lines_df(spark, lines))

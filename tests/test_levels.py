@@ -35,3 +35,15 @@ def test_sums_over_levels_buckets_and_replays(spark, scratch_dir, monkeypatch):
     apart = V.read_before(spark, scratch_dir, S._LISTING_SCHEMA, 5)
     assert {r[0]: r[1] for r in apart.groupBy("client").sum("m").collect()} == expected
     assert apart.inputFiles() != merged and glob.glob(f"{scratch_dir}/level=2/run=0/_SUCCESS")
+
+
+def test_rows_are_shuffled_before_they_are_added_up(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(V, "SUMMED_TOGETHER", 20, raising=False)
+    for batch_id in range(2):
+        changes = spark.range(1000).selectExpr("cast(id AS string) AS ca_id_1", "'z' AS ca_id_2", f"id + {batch_id} AS total")
+        V.store_batch(changes, f"{scratch_dir}/pair_changes", batch_id, "total")
+    totals = S.current_pair_totals(spark, scratch_dir)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert totals.rdd.getNumPartitions() >= 100
+    assert {r.ca_id_1: r.total for r in totals.collect()} == {str(i): 2 * i + 1 for i in range(1000)}

@@ -18,6 +18,9 @@ groups are blocked explicitly:
   other side, and the self-join runs on ``(group, block_i, block_j)``.  Every
   join key then holds at most about ``block`` rows per side, so a hot group
   spreads over many tasks, while ordinary groups (one block) join as usual;
+* an item row is small but meets up to ``block`` others, so the tasks of the
+  join follow the number of pairs (about ``PAIRS_TOGETHER`` each), not the
+  size of its input, and the totals a task holds stay bounded;
 * the degree table that picks the block counts is an aggregate; Spark's
   adaptive execution broadcasts the hot-group list when it is small and
   falls back to a shuffled join (with skew splitting) when it is not;
@@ -31,9 +34,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.sources.workspace import materialize
+from viewpulse.sources.workspace import materialize, tasks_for
 
 DEFAULT_BLOCK = 256
+#: Pairs that one task of the join makes, about.
+PAIRS_TOGETHER = 1_000_000
 
 
 def weighted_items(edges: DataFrame, group: str, item: str, weight: str = "m") -> DataFrame:
@@ -41,6 +46,13 @@ def weighted_items(edges: DataFrame, group: str, item: str, weight: str = "m") -
     return edges.groupBy(group, item).agg(F.count(F.lit(1)).alias(weight))
 
 
+def _pair_count(weighted: DataFrame, group: str) -> int:
+    """How many pairs the groups hold together."""
+    n = F.col("_degree").cast("double")
+    degree = weighted.groupBy(group).agg(F.count(F.lit(1)).alias("_degree"))
+    return int(degree.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0)
+
+
 def _blocked(weighted: DataFrame, group: str, block: int) -> DataFrame:
     degree = weighted.groupBy(group).agg(F.count(F.lit(1)).alias("_degree"))
     hot = degree.where(F.col("_degree") > block).select(
@@ -67,7 +79,9 @@ def item_pairs_within_groups(
     ``names`` gives the two item column names.
     """
     first, second = names or (f"{item}_1", f"{item}_2")
-    tagged = _blocked(weighted if materialized else materialize(weighted), group, block)
+    weighted = weighted if materialized else materialize(weighted)
+    tasks = tasks_for(weighted.sparkSession, _pair_count(weighted, group), PAIRS_TOGETHER)
+    tagged = _blocked(weighted, group, block)
     own_block = F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = tagged.select(
@@ -78,8 +92,9 @@ def item_pairs_within_groups(
         group, F.col(item).alias(second), F.col(weight).alias(f"{weight}_2"),
         every_block.alias("_bi"), own_block.alias("_bj"),
     )
+    key = [group, "_bi", "_bj"]
     return (
-        left.join(right, [group, "_bi", "_bj"])
+        left.repartition(tasks, *key).join(right.repartition(tasks, *key), key)
         .where(F.col(first) < F.col(second))
         .drop("_bi", "_bj")
     )

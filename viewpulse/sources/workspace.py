@@ -73,6 +73,11 @@ def intermediates_removed(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def tasks_for(spark: SparkSession, rows: int, together: int) -> int:
+    """How many tasks take ``rows`` with about ``together`` each; no fewer than run at once."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // together))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 

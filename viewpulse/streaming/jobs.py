@@ -26,7 +26,7 @@ from viewpulse.streaming.io import (
     run_available,
     stream_table,
 )
-from viewpulse.streaming.levels import batches_stored, read_before, slot, store_batch
+from viewpulse.streaming.levels import batches_stored, read_before, slot, store_batch, summed
 
 LATE_LIMIT_HOURS = 2
 
@@ -244,8 +244,7 @@ def streaming_common_pairs(spark: SparkSession, tables: str, source: str | None
 def current_pair_totals(spark: SparkSession, output: str) -> DataFrame:
     folder = f"{output}/pair_changes"
     changes = read_before(spark, folder, _PAIR_SCHEMA, batches_stored(spark, folder))
-    totals = changes.groupBy("ca_id_1", "ca_id_2").agg(F.sum("total").cast("bigint").alias("total"))
-    return totals.where(F.col("total") > 0)
+    return summed(changes, "total", changes.count()).where(F.col("total") > 0)
 
 
 # DuckDB: counted lines per one-hour event window and channel, too-late lines left out.

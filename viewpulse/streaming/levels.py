@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewpulse.sources.files import path_exists
+from viewpulse.sources.workspace import tasks_for
 from viewpulse.streaming.io import numbered_folders
 
 FAN = 8
 #: Rows of a bucket aimed at, and the most buckets of a run; a power of two.
 BUCKET_ROWS, MOST_BUCKETS = 1_000_000, 65_536
+#: Rows that one task adds up, about.
+SUMMED_TOGETHER = 1_000_000
 
 
 def runs_before(batch_id: int) -> list[tuple[int, int]]:
@@ -81,6 +84,18 @@ def read_before(spark: SparkSession, folder: str, schema: StructType, batch_id:
     return _read(spark, schema, touched)
 
 
+def summed(runs: DataFrame, total: str, count: int) -> DataFrame:
+    """The ``count`` rows of ``runs`` with ``total`` added up over equal other columns.
+
+    A run holds a key once, so there is nothing to add up where it is read: rows
+    are shuffled first, to as many tasks as keep each of them small.
+    """
+    keys = [c for c in runs.columns if c != total]
+    tasks = tasks_for(runs.sparkSession, count, SUMMED_TOGETHER)
+    sums = runs.repartition(tasks, *keys).groupBy(*keys).agg(F.sum(total).cast(runs.schema[total].dataType).alias(total))
+    return sums.select(*runs.columns)
+
+
 def batches_stored(spark: SparkSession, folder: str) -> int:
     """How many batches have a complete run."""
     runs = numbered_folders(spark, f"{folder}/level=0", "run=")
@@ -111,6 +126,5 @@ def store_batch(rows: DataFrame, folder: str, batch_id: int, total: str, bucket_
         parts = _complete_runs(spark, folder, [(level, number - FAN + i) for i in range(FAN)])
         level, number = level + 1, number // FAN
         merged = _read(spark, schema, parts)
-        count = merged.count() if bucket_by else 0  # from the files' footers
-        summed = merged.groupBy(*[c for c in schema.names if c != total]).agg(F.sum(total).cast(schema[total].dataType).alias(total))
-        _write(summed.select(*schema.names), _run(folder, level, number - 1), count, bucket_by)
+        count = merged.count()  # from the files' footers
+        _write(summed(merged, total, count), _run(folder, level, number - 1), count, bucket_by)
