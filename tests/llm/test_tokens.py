@@ -5,11 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
 from viewpulse.llm import bpe, token_files
 from viewpulse.llm.chunks import ChunkEncoder, cut
+from viewpulse.llm.pieces import PieceEncoder, groups_of_texts
 
 TEXTS = ["", " ", "a", "Hello world's  end.\n\n  Next\tline \n x", "trailing  ", "\n  b c", "\x1c x\x1f  y \x85 z",
          "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaab", "über 12 345 ½ 中文字符 🙂🙃 don't 'll",
@@ -75,6 +77,44 @@ def test_token_files_hold_every_document_in_order(spark, scratch_dir):
     assert token_files.token_spans(spark, empty, "doc_id").count() == 0
 
 
+def test_each_different_word_is_encoded_once():
+    encoded = []
+
+    def encode(pieces):
+        encoded.extend(pieces)
+        return [np.array([len(p)], dtype="<u4").tobytes() for p in pieces]
+
+    encoder = PieceEncoder(encode)
+    texts = pa.array(["An été, an\nété. An", None, "", "été.\nAn an! an\nAn"])
+    assert encoder(texts, 0).to_pylist() == [[2, 4, 1, 3, 1, 3, 1, 3, 0], [0], [0], [3, 1, 1, 2, 3, 1, 3, 1, 2, 0]]
+    encoder(texts, 0)
+    assert sorted(encoded) == sorted(["An", " An", " an", " été", "été", ",", ".", "!", "\n"])
+
+
+def test_ids_of_pieces_equal_those_of_whole_texts():
+    definition = token_files.read_tokenizer()
+    model = Tokenizer.from_str(definition)
+    model.encode_special_tokens = True
+    rng = random.Random(7)
+    alphabets = ["ab'sltrevmd'' 'S", "  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e ab1.", "éß×÷ÿĀɿʀЀѿҀ҂ 'a1.\n", "a1.' \n\xa0é€²½٣🙂αβ·中ー"]
+    texts = TEXTS + _random_texts() + ["".join(rng.choices(a, k=rng.randint(0, 30))) for a in alphabets for _ in range(500)]
+    column = pa.array(["not read", *texts]).slice(1)
+    found = [ids for group in groups_of_texts(column) for ids in token_files._worker_encoder(definition)(group, 7).to_pylist()]
+    for text, ids in zip(texts, found, strict=True):
+        assert ids == [*model.encode(text, add_special_tokens=False).ids, 7], text
+
+
+def test_tokenizers_that_split_otherwise_encode_whole_texts(spark, scratch_dir):
+    definition = token_files.read_tokenizer(name="word_bpe_49k.json")
+    model = Tokenizer.from_str(definition)
+    model.encode_special_tokens = True
+    texts = ["Two  words, and\nmore.", "", "Don't"]
+    path = os.path.join(scratch_dir, "words")
+    token_files.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", definition, path)
+    assert sorted((r.doc_id, list(r.ids)) for r in token_files.read_tokens(spark, path).collect()) == [
+        (i, [*model.encode(t, add_special_tokens=False).ids, 0]) for i, t in enumerate(texts)]
+
+
 def test_files_are_ordered_by_part_number(spark):
     names = [f"part-{n:05d}-0a1b-c000.zstd.orc" for n in (0, 9, 99_999, 100_000, 1_000_000)]
     files = spark.createDataFrame([(n,) for n in reversed(names)], "file string")

@@ -7,17 +7,20 @@ documents skip the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.chunks import ChunkEncoder, map_texts
+from viewpulse.llm.pieces import PieceEncoder, groups_of_texts, is_word
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -30,39 +33,58 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER) -> str:
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(tokenizer: str) -> ChunkEncoder:
+def _worker_encoder(tokenizer: str) -> Callable[[pa.StringArray, int], pa.ListArray]:
     """Built once in a Python worker, which keeps it and its memory for later tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True  # their names in a text are ordinary text
+    if not _splits_into_pieces(json.loads(tokenizer)):
+        def encode_whole(texts: pa.StringArray, end_id: int) -> pa.ListArray:
+            found = model.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
+            return pa.array([[*one.ids, end_id] for one in found], pa.list_(pa.int32()))
+
+        return encode_whole
+
+    merger = Tokenizer.from_str(tokenizer)  # for words that need no more splitting
+    merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+    letters = _byte_letters()
+    letters[ord("\n")] = ord("\n")
     width = np.zeros(model.get_vocab_size(), dtype=np.int64)  # a token's name has a character per byte
     for token, i in model.get_vocab().items():
         width[i] = len(token)
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        """Chunks that start with a blank and a word are encoded as one text and told apart by their bytes."""
-        order = sorted(range(len(chunks)), key=lambda n: _opens_a_word(chunks[n]))
-        alone = sum(not _opens_a_word(c) for c in chunks)
-        texts = [chunks[n] for n in order]
-        parts = model.encode_batch_fast([*texts[:alone], "".join(texts[alone:])], add_special_tokens=False)
-        out = [b""] * len(chunks)
-        for n, part in zip(order[:alone], parts):
-            out[n] = np.array(part.ids, dtype="<u4").tobytes()
-        ids = np.array(parts[-1].ids, dtype="<u4")
-        ends = np.cumsum([len(t.encode()) for t in texts[alone:]])
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Encoded as lines of one text and told apart by their bytes."""
+        lines = np.frombuffer("".join([w + "\n" for w in words]).encode(), dtype=np.uint8)
+        found = merger.encode_batch_fast([letters[lines].tobytes().decode("utf-32-le")], add_special_tokens=False)
+        ids = np.array(found[0].ids, dtype="<u4")
+        ends = np.flatnonzero(lines == ord("\n")) - np.arange(len(words))
         stops = (4 * np.searchsorted(np.cumsum(width[ids]), ends, "right")).tolist()
         data = ids.tobytes()
-        for n, start, stop in zip(order[alone:], [0, *stops], stops):
-            out[n] = data[start:stop]
-        return out
+        return [data[start:stop] for start, stop in zip([0, *stops], stops)]
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        simple = [is_word(p) is not None for p in pieces]
+        words = iter(encode_words(list(compress(pieces, simple))))
+        others = iter(model.encode_batch_fast([p for p, s in zip(pieces, simple) if not s], add_special_tokens=False))
+        return [next(words) if s else np.array(next(others).ids, dtype="<u4").tobytes() for s in simple]
+
+    return PieceEncoder(encode)
 
-    return ChunkEncoder(encode)
 
+def _splits_into_pieces(definition: dict) -> bool:
+    """Whether texts are split as ``pieces`` expects, with nothing changed or set apart before."""
+    split = definition["pre_tokenizer"] or {}
+    return (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+            and definition["normalizer"] is None and all(t["special"] for t in definition["added_tokens"]))
 
-def _opens_a_word(chunk: str) -> bool:
-    return chunk[:1] == " " and not chunk[1:2].isspace() and len(chunk) > 1
+
+def _byte_letters() -> np.ndarray:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    shown = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+    return np.where(shown, np.arange(256), 255 + np.cumsum(~shown)).astype("<u4")
 
 
 def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int = 0) -> None:
@@ -72,14 +94,20 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, path: str
     ``end_id``; a null text is empty.  The part numbers in file names rise with the keys.
     Null keys come first, and repeated keys stand side by side.
     """
-    def start():
-        encoder = _worker_encoder(tokenizer)
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return lambda texts: [(len(ids) // 4 + 1, np.frombuffer(ids + end, dtype="<u4")) for ids in encoder(texts)]
-
-    ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
-    encoded = map_texts(ordered, key, text, start, [pa.field("n_tokens", pa.int64()), pa.field("ids", pa.list_(pa.int32()))],
-                        "n_tokens long, ids array<int>")
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _worker_encoder(tokenizer)
+        for batch in batches:
+            at = 0
+            for texts in groups_of_texts(batch.column(1).cast(pa.string())):
+                ids = encode(texts, end_id)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pc.list_value_length(ids).cast(pa.int64()), ids],
+                                                 names=["key", "n_tokens", "ids"])
+                at += len(texts)
+
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
+    encoded = (ordered.mapInArrow(compute, f"key {rows.schema['key'].dataType.simpleString()}, n_tokens long, ids array<int>")
+               .withColumnRenamed("key", key))
     (encoded.write.option("orc.bloom.filter.columns", key).option("orc.create.index", "true")
      .option("orc.compress", "ZSTD").orc(path))
 
