@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
-from viewpulse.operators import coverage, lookups
+from viewpulse.operators import audience, coverage, lookups
 from viewpulse.operators.audience import channel_profile
 from viewpulse.operators.coverage import count_holders, folded_words
 from viewpulse.plans.search_jobs import decoded_term, search_text_coverage
@@ -64,6 +64,25 @@ def test_channel_profile_with_split_clients(spark):
         (ca, c): (n, listed[ca], round(n / listed[ca] / (on_channel[c] / len(viewers)), 9)) for (ca, c), n in met.items()}
 
 
+def test_channel_profile_spreads_its_counts(spark, monkeypatch):
+    monkeypatch.setattr(audience, "PAIRS_TOGETHER", 20, raising=False)
+    edges = [(str(c), str(i)) for c in range(20) for i in range(4)] + [(str(c), "large") for c in range(20, 60)]
+    views = [(str(c), channel) for c in range(60) for channel in range(25)]
+    got = channel_profile(spark.createDataFrame(edges, "client string, ca_id string"), spark.createDataFrame(views, "client string, channel int"))
+    rows = got.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.ca_id, r.channel): (r.viewers, r.audience_viewers, r.affinity) for r in rows} == {
+        (i, c): (n, n, 1.0) for i, n in [*((str(i), 20) for i in range(4)), ("large", 40)] for c in range(25)}
+    assert max(Counter(r.task for r in rows).values()) < 25 and len({r.task for r in rows if r.ca_id == "large"}) > 5
+
+
+def test_channel_profile_of_missing_values(spark):
+    edges = [("a", "1"), ("a", None), (None, "1"), ("b", "1"), ("c", "2")]
+    views = [("a", 7), ("a", None), (None, 7), ("b", None)]
+    got = channel_profile(spark.createDataFrame(edges, "client string, ca_id string"), spark.createDataFrame(views, "client string, channel int"))
+    assert [tuple(r) for r in got.collect()] == [("1", 7, 1, 2, 0.75)]
+    assert not channel_profile(spark.createDataFrame([], "client string, ca_id string"), spark.createDataFrame(views, "client string, channel int")).collect()
+
+
 def test_look_up_with_common_keys(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MOST_SENT", 3)
     rows = spark.createDataFrame([("hot", i) for i in range(60)] + [(str(i), i) for i in range(40)] + [("unknown", 0), (None, 0)], "k string, i int")

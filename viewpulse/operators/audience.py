audience_channel_profile: pairs are counted in small tasks, without spilling

Symptom: on 12 million log lines and a 4 GB heap the job spilled 10,050 MB of task memory (907 MB on disk).
Evidence: 9 join tasks each counted millions of (id, channel) pairs before the shuffle, which only merged 87 million pairs to 62 million; 12 tasks then held the final counts.
Fix: pairs are sent by audience id as they are and counted once, in tasks of about a million pairs; ids with more pairs are split by channel. The clients who view anything are worked out once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1522 -> 1220 s, shuffle 4.77 -> 3.89 GB, spill 1.64 -> 0.00 GB, read 1.74 -> 1.50 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 1141 -> 371 MB; at 6 GB of input CPU 7749 -> 5966 s, shuffle 30.88 -> 23.76 GB, spill 11.40 -> 0.00 GB, read 10.54 -> 9.13 GB, longest task 101 -> 30 s, peak JVM execution memory of a task 3825 -> 642 MB; with hot keys, at 1 GB of input CPU 1517 -> 1283 s, shuffle 4.77 -> 3.88 GB, spill 1.64 -> 0.00 GB, read 1.74 -> 1.50 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 1141 -> 371 MB.

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.fields import java_split, require
-from viewpulse.operators.pairs import item_pairs_within_groups, pair_totals, weighted_items
-from viewpulse.sources.workspace import materialize, written
+from viewpulse.operators.pairs import PAIRS_TOGETHER, item_pairs_within_groups, pair_totals, weighted_items
+from viewpulse.sources.workspace import materialize, tasks_for, written
 
 
 def with_audience_fields(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -122,19 +122,29 @@ def channel_profile(edges: DataFrame, views: DataFrame, block: int = 10_000) ->
 
     ``viewers`` counts the id's clients on the channel, ``audience_viewers``
     those on any, and ``affinity`` divides their share by the share of all
-    viewing clients who are on the channel.
+    viewing clients who are on the channel.  Tasks follow the number of pairs of
+    a listing and a channel, which bounds the counts that each one holds.
     """
     views = written(views.distinct(), "channel-profile")
-    listed = written(edges.distinct().join(views.select("client").distinct(), "client", "left_semi"), "channel-profile")
+    clients = written(views.groupBy("client").agg(F.count(F.lit(1)).alias("_channels")), "channel-profile")
+    listed = written(edges.distinct().join(clients, "client"), "channel-profile")
     everyone = views.groupBy("channel").agg(F.count(F.lit(1)).alias("_on_channel"))
-    n_viewers = views.select("client").distinct().agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    viewing = listed.groupBy("ca_id").agg(F.count(F.lit(1)).alias("audience_viewers"))
+    n_viewers = clients.count()
+    tasks = tasks_for(views.sparkSession, listed.agg(F.sum("_channels")).first()[0] or 0, PAIRS_TOGETHER)
+    # An id with very many pairs of a client and a channel is counted in several tasks, by channel.
+    audiences = listed.groupBy("ca_id").agg(
+        F.count(F.lit(1)).alias("audience_viewers"), F.ceil(F.sum("_channels") / F.lit(PAIRS_TOGETHER)).cast("int").alias("_slices"))
     # A client under very many ids meets its channels in several tasks.
     parts = (listed.groupBy("client").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_parts")).where("_parts > 1"))
     in_parts = F.coalesce("_parts", F.lit(1))
-    dealt = listed.join(parts, "client", "left").select("client", "ca_id", F.pmod(F.xxhash64("ca_id"), in_parts).cast("int").alias("_part"))
+    dealt = listed.join(audiences, "ca_id").join(parts, "client", "left").select(
+        "client", "ca_id", "audience_viewers", "_slices", F.pmod(F.xxhash64("ca_id"), in_parts).cast("int").alias("_part"))
     shown = views.join(parts, "client", "left").select("client", "channel", F.explode(F.sequence(F.lit(0), in_parts - 1)).alias("_part"))
-    met = dealt.join(shown, ["client", "_part"]).groupBy("ca_id", "channel").agg(F.count(F.lit(1)).alias("viewers"))
+    key = ["client", "_part"]
+    pairs = dealt.repartition(tasks, *key).join(shown.repartition(tasks, *key), key).select(
+        "ca_id", "audience_viewers", F.pmod(F.xxhash64("channel"), "_slices").cast("int").alias("_slice"), "channel")
+    # Counting before they are dealt would fill the tasks' memory and merge few pairs.
+    met = pairs.repartition(tasks, "ca_id", "_slice").groupBy("ca_id", "audience_viewers", "_slice", "channel").agg(F.count(F.lit(1)).alias("viewers"))
     share = F.col("viewers") / F.col("audience_viewers")
-    return met.join(viewing, "ca_id").join(everyone, "channel").select(
+    return met.join(everyone, "channel").select(
         "ca_id", "channel", "viewers", "audience_viewers", (share / (F.col("_on_channel") / F.lit(n_viewers))).alias("affinity"))
