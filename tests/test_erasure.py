@@ -1,7 +1,10 @@
 """Erasing requested devices from lines, by hand."""
 
+from pyspark.sql import functions as F
+
 from tests.conftest import lines_df
 from viewpulse.operators.erasure import erase_audience_lines, erase_log_lines
+from viewpulse.plans.load_jobs import erase_devices
 
 TABLE = "file_name string, line_no int, value string"
 
@@ -35,3 +38,20 @@ def test_lines_without_name_or_number_are_erased_too(spark):
     lines = spark.createDataFrame([(None, None, "t|box-7|p"), (None, 1, "t|b|p"), (None, None, None)], TABLE)
     requests = spark.createDataFrame([("box-7",)], "id string")
     assert {r.value for r in erase_log_lines(lines, requests).collect()} == {"t|b|p", None}
+
+
+def test_requests_are_worked_out_once_for_all_tables(spark, scratch_dir):
+    # Device numbers made up for the test.
+    tables = {"guide_log_lines": ["t|box-7|p", "t|b|p"], "export_log_lines": ["t|BOX-7|p", "t|c|p"], "audience_lines": ["id|a\tbox-7", "id|box-7"]}
+    for name, lines in tables.items():
+        lines_df(spark, lines).write.parquet(f"{scratch_dir}/{name}.parquet")
+    asked, kept = spark.sparkContext.accumulator(0), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def counted(device):
+        asked.add(1)
+        return device
+
+    requests = spark.createDataFrame([("box-7",), (" Box-7",), (None,)], "id string").select(F.udf(counted)("id").alias("id"))
+    got = erase_devices(spark, scratch_dir, requests)
+    assert {(r.source, r.value) for r in got.collect()} == {("guide_log_lines", "t|b|p"), ("export_log_lines", "t|c|p"), ("audience_lines", "id|a")}
+    assert asked.value == 3 and spark.sparkContext._jsc.getPersistentRDDs().size() == kept

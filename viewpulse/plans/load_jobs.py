@@ -228,10 +228,15 @@ def erase_devices(spark: SparkSession, tables: str, requests: DataFrame, output:
     change nothing when they are run again over the result.
     """
     output = output or new_run_dir(spark, "erase_devices")
+    # Worked out once for the three tables.  Spark's storage holds them until the end, as no file of the job may name them.
+    wanted = requests.select("id").distinct().persist()
     cleaned = None
-    for name, erase in ((GUIDE_LOGS, erase_log_lines), (EXPORT_LOGS, erase_log_lines), ("audience_lines", erase_audience_lines)):
-        path = f"{output}/{name}.parquet"
-        erase(read_table(spark, tables, name), requests).write.parquet(path)
-        rows = spark.read.parquet(path).select(F.lit(name).alias("source"), "file_name", "line_no", "value")
-        cleaned = rows if cleaned is None else cleaned.unionByName(rows)
+    try:
+        for name, erase in ((GUIDE_LOGS, erase_log_lines), (EXPORT_LOGS, erase_log_lines), ("audience_lines", erase_audience_lines)):
+            path = f"{output}/{name}.parquet"
+            erase(read_table(spark, tables, name), wanted).write.parquet(path)
+            rows = spark.read.parquet(path).select(F.lit(name).alias("source"), "file_name", "line_no", "value")
+            cleaned = rows if cleaned is None else cleaned.unionByName(rows)
+    finally:
+        wanted.unpersist()
     return cleaned
