@@ -78,6 +78,36 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert max(made) < 2500
 
 
+def test_both_sides_of_the_pairs_share_a_shuffle(spark):
+    listings = spark.range(600).selectExpr("cast(id % 20 AS string) AS client", "cast(id % 59 AS string) AS ca_id", "1L AS m")
+    found = pairs.item_pairs_within_groups(listings, "client", "ca_id", "m", block=10)
+    plan = found._jdf.queryExecution()
+    plan.executedPlan().executeCollect()
+    final = plan.executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in final.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1, final
+
+
+def test_few_items_are_paired_in_larger_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_TOGETHER", 50)
+    monkeypatch.setattr(pairs, "REPEATED_PAIRS_TOGETHER", 1000, raising=False)
+    tasks, count = [], pairs.tasks_for
+    monkeypatch.setattr(pairs, "tasks_for", lambda *a: tasks.append(-(-a[1] // a[2])) or count(*a))
+    for items, most in ((10, 5), (12, 200)):
+        listings = spark.range(100 * items).selectExpr(f"cast(id div {items} AS string) AS g", f"cast(id % {items} AS int) AS i", "2L AS m")
+        tasks.clear()
+        got = pair_totals(listings, "g", "i", "m").collect()
+        assert {tuple(r) for r in got} == {(a, b, 400) for a, b in itertools.combinations(range(items), 2)}
+        assert most / 2 < max(tasks) <= most
+
+
+def test_pairs_of_missing_values(spark):
+    rows = [("g", "a", 2), ("g", "b", 3), ("g", None, 1), (None, "a", 1), (None, "b", 1), ("h", "a", 1)]
+    for block in (1, 256):
+        got = pair_totals(spark.createDataFrame(rows, "g string, i string, m long"), "g", "i", "m", block=block)
+        assert [tuple(r) for r in got.collect()] == [("a", "b", 6)]
+
+
 def test_client_pairs_group_to_pair_totals(spark):
     lines = CASES["duplicates"][0] + CASES["basic"][0]
     aud = A.parse_audiences(lines_df(spark, lines))

log_audience_pairs: the views are shuffled once for the pairs, not three times

Symptom: on 67 MB of input the job shuffled 276 MB and read 342 MB back.
Evidence: the views per device and channel were shuffled once to mark busy devices and once more for each side of the join, and counted per device twice; 43 join tasks then each sent a total for nearly every two channels.
Fix: the two sides share one shuffle, the list of busy devices is written first so that it is broadcast only if it is small, and where items are few each task makes more pairs. A task joins about 150,000 rows, by hash, without sorting.
Effect: at 1 GB of input CPU 1085 -> 892 s, shuffle 2.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 478 -> 302 MB; at 6 GB of input CPU 4872 -> 4357 s, shuffle 17.53 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.92 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 411 -> 370 MB; with hot keys, at 1 GB of input CPU 1044 -> 928 s, shuffle 2.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 478 -> 302 MB.

@@ -14,19 +14,19 @@ groups are blocked explicitly:
 * weights are first collapsed to one row per (group, item), so repeated
   listings never multiply the pair work;
 * a group with ``d`` distinct items is split into ``ceil(d / block)`` blocks
-  by a hash of the item; each item row is replicated once per block of the
-  other side, and the self-join runs on ``(group, block_i, block_j)``.  Every
-  join key then holds at most about ``block`` rows per side, so a hot group
-  spreads over many tasks, while ordinary groups (one block) join as usual;
+  by a hash of the item; each item row is replicated once per block, and the
+  self-join runs on ``(group, lower block, higher block)``.  Every join key
+  then holds at most about two blocks of rows, so a hot group spreads over
+  many tasks, while ordinary groups (one block) join as usual;
+* both sides of the join are the same rows, so they are shuffled once;
 * an item row is small but meets up to ``block`` others, so the tasks of the
   join follow the number of pairs (about ``PAIRS_TOGETHER`` each), not the
-  size of its input, and the totals a task holds stay bounded;
-* the degree table that picks the block counts is an aggregate; Spark's
-  adaptive execution broadcasts the hot-group list when it is small and
-  falls back to a shuffled join (with skew splitting) when it is not;
-* the weighted table feeds the degrees and both join sides, so it is
-  written once to the checkpoint folder instead of being recomputed from
-  the raw input for each of them.
+  size of its input, and the totals a task holds stay bounded.  Where items
+  are few these totals repeat from task to task, so tasks are larger there;
+* the list of hot groups is written first, so the planner knows its size: it
+  is broadcast when it is small and joined by a shuffle when it is not;
+* the weighted table feeds the degrees and the join, so it is written once to
+  the checkpoint folder instead of being recomputed from the raw input.
 """
 
 from __future__ import annotations
@@ -34,11 +34,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.sources.workspace import materialize, tasks_for
+from viewpulse.sources.workspace import materialize, tasks_for, written
 
 DEFAULT_BLOCK = 256
-#: Pairs that one task of the join makes, about.
+#: Pairs that one task of the join makes, about, and totals that it holds at most.
 PAIRS_TOGETHER = 1_000_000
+#: The same where items are so few that all their totals fit one task.
+REPEATED_PAIRS_TOGETHER = 4_000_000
+#: Items that one task of the join reads, about.
+ITEMS_TOGETHER = 150_000
 
 
 def weighted_items(edges: DataFrame, group: str, item: str, weight: str = "m") -> DataFrame:
@@ -46,22 +50,6 @@ def weighted_items(edges: DataFrame, group: str, item: str, weight: str = "m") -
     return edges.groupBy(group, item).agg(F.count(F.lit(1)).alias(weight))
 
 
-def _pair_count(weighted: DataFrame, group: str) -> int:
-    """How many pairs the groups hold together."""
-    n = F.col("_degree").cast("double")
-    degree = weighted.groupBy(group).agg(F.count(F.lit(1)).alias("_degree"))
-    return int(degree.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0)
-
-
-def _blocked(weighted: DataFrame, group: str, block: int) -> DataFrame:
-    degree = weighted.groupBy(group).agg(F.count(F.lit(1)).alias("_degree"))
-    hot = degree.where(F.col("_degree") > block).select(
-        group, F.ceil(F.col("_degree") / F.lit(block)).cast("int").alias("_blocks")
-    )
-    tagged = weighted.join(hot, group, "left").withColumn("_blocks", F.coalesce(F.col("_blocks"), F.lit(1)))
-    return tagged
-
-
 def item_pairs_within_groups(
     weighted: DataFrame,
     group: str,
@@ -70,6 +58,7 @@ def item_pairs_within_groups(
     block: int = DEFAULT_BLOCK,
     names: tuple[str, str] | None = None,
     materialized: bool = False,
+    pairs_together: int | None = None,
 ) -> DataFrame:
     """Rows ``(group, item_1, item_2, weight_1, weight_2)`` for item_1 < item_2.
 
@@ -80,24 +69,28 @@ def item_pairs_within_groups(
     """
     first, second = names or (f"{item}_1", f"{item}_2")
     weighted = weighted if materialized else materialize(weighted)
-    tasks = tasks_for(weighted.sparkSession, _pair_count(weighted, group), PAIRS_TOGETHER)
-    tagged = _blocked(weighted, group, block)
-    own_block = F.pmod(F.xxhash64(F.col(item)), F.col("_blocks")).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = tagged.select(
-        group, F.col(item).alias(first), F.col(weight).alias(f"{weight}_1"),
-        own_block.alias("_bi"), every_block.alias("_bj"),
-    )
-    right = tagged.select(
-        group, F.col(item).alias(second), F.col(weight).alias(f"{weight}_2"),
-        every_block.alias("_bi"), own_block.alias("_bj"),
-    )
-    key = [group, "_bi", "_bj"]
-    return (
-        left.repartition(tasks, *key).join(right.repartition(tasks, *key), key)
-        .where(F.col(first) < F.col(second))
-        .drop("_bi", "_bj")
-    )
+    degree = written(weighted.groupBy(group).agg(F.count(F.lit(1)).alias("_degree")), "pair-groups")
+    n = F.col("_degree").cast("double")
+    n_pairs, n_items = (int(total or 0) for total in degree.agg(F.sum(n * (n - 1) / 2), F.sum(n)).first())
+    spark = weighted.sparkSession
+    tasks = max(tasks_for(spark, n_pairs, pairs_together or PAIRS_TOGETHER), tasks_for(spark, n_items, ITEMS_TOGETHER))
+    hot = written(degree.where(F.col("_degree") > block).select(
+        group, F.ceil(F.col("_degree") / F.lit(block)).cast("int").alias("_blocks")), "pair-groups")
+    blocks = F.coalesce("_blocks", F.lit(1))
+    tagged = weighted.join(hot, group, "left").select(
+        group, item, weight, F.pmod(F.xxhash64(item), blocks).cast("int").alias("_own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"))
+    key = [group, "_low", "_high"]
+    # Both sides of the join read this one shuffle, so they only differ in names.
+    dealt = tagged.select(
+        group, item, weight, "_own", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")
+    ).repartition(tasks, *key)
+    left = dealt.select(*key, F.col(item).alias(first), F.col(weight).alias(f"{weight}_1"), F.col("_own").alias("_own_1"))
+    right = dealt.select(*key, F.col(item).alias(second), F.col(weight).alias(f"{weight}_2"), F.col("_own").alias("_own_2"))
+    # Two items of one block meet where both blocks are theirs, not again beside every other block.
+    once = (F.col("_low") == F.col("_high")) | (F.col("_own_1") != F.col("_own_2"))
+    # A task reads at most about ``ITEMS_TOGETHER`` rows, so one side fits its memory and neither is sorted.
+    return left.join(right.hint("shuffle_hash"), key).where((F.col(first) < F.col(second)) & once).select(group, first, second, f"{weight}_1", f"{weight}_2")
 
 
 def pair_totals(
@@ -112,7 +105,11 @@ def pair_totals(
 ) -> DataFrame:
     """``(item_1, item_2, total)`` with total = sum over groups of w1 * w2."""
     first, second = names or (f"{item}_1", f"{item}_2")
-    pairs = item_pairs_within_groups(weighted, group, item, weight, block, (first, second), materialized)
+    weighted = weighted if materialized else materialize(weighted)
+    # Each task sends a total for every two items it met, so with few items fewer tasks send less.
+    n_items = weighted.select(item).distinct().count()
+    together = REPEATED_PAIRS_TOGETHER if n_items * (n_items - 1) // 2 <= PAIRS_TOGETHER else PAIRS_TOGETHER
+    pairs = item_pairs_within_groups(weighted, group, item, weight, block, (first, second), materialized=True, pairs_together=together)
     return pairs.groupBy(first, second).agg(
         F.sum(F.col(f"{weight}_1") * F.col(f"{weight}_2")).cast("bigint").alias(total)
     )
